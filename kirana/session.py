@@ -51,23 +51,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting.  Jobs that cut lineage or keep streaming
-    progress need it; it must be storage every executor can reach.
+    ``spark.checkpoint.dir`` setting.  Only when neither is set does it fall
+    back to a folder under the SQL warehouse, which on a cluster is shared
+    storage as well.  Jobs that cut lineage or keep streaming progress need
+    it; it must be storage every executor can reach.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: point it at shared storage "
-        "(for example an HDFS or object-store folder) before running this job"
-    )
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
