@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
-from kirana.plans import operational, reports, views
+from kirana.operators import quality
+from kirana.plans import maintenance, operational, reports, views
+from kirana.sources import loader
 from kirana.sources.tables import ShopTables
 
 
@@ -18,7 +20,6 @@ def _tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables.read(spark, root)
 
 
-
 def run_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """views.order_summary over the tables in ``root``."""
     return views.order_summary(_tables(spark, root))
@@ -217,3 +218,63 @@ def run_fulfilment_status(spark: SparkSession, root: str) -> DataFrame:
 def run_seller_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
     """operational.seller_revenue_ranking over the tables in ``root``."""
     return operational.seller_revenue_ranking(_tables(spark, root))
+
+
+def run_check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_primary_keys over the tables in ``root``."""
+    return quality.check_primary_keys(_tables(spark, root))
+
+
+def run_check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_unique_keys over the tables in ``root``."""
+    return quality.check_unique_keys(_tables(spark, root))
+
+
+def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_not_null over the tables in ``root``."""
+    return quality.check_not_null(_tables(spark, root))
+
+
+def run_check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_ranges over the tables in ``root``."""
+    return quality.check_ranges(_tables(spark, root))
+
+
+def run_check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_domains over the tables in ``root``."""
+    return quality.check_domains(_tables(spark, root))
+
+
+def run_check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_foreign_keys over the tables in ``root``."""
+    return quality.check_foreign_keys(_tables(spark, root))
+
+
+def run_check_widths(spark: SparkSession, root: str) -> DataFrame:
+    """quality.check_widths over the tables in ``root``."""
+    return quality.check_widths(_tables(spark, root))
+
+
+def run_restricted_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """quality.restricted_deletes over the tables in ``root``."""
+    return quality.restricted_deletes(_tables(spark, root))
+
+
+def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """quality.quality_report over the tables in ``root``."""
+    return quality.quality_report(_tables(spark, root))
+
+
+def run_cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed per table when users without orders are deleted."""
+    return maintenance.cascade_delete_users(_tables(spark, root)).report
+
+
+def run_quarantine_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined change-feed rows with their reason."""
+    return loader.quarantine_change_feed(_tables(spark, root).change_feed).report
+
+
+def run_load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per-table load counts (read, quarantined, written) of the raw exports."""
+    return loader.load_shop_tables(_tables(spark, root)).report
