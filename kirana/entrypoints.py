@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import maintenance, operational, reports, views
+from kirana.plans import changes, maintenance, operational, reports, stock, views
 from kirana.sources import loader
 from kirana.sources.tables import ShopTables
 
@@ -278,3 +278,98 @@ def run_quarantine_change_feed(spark: SparkSession, root: str) -> DataFrame:
 def run_load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per-table load counts (read, quarantined, written) of the raw exports."""
     return loader.load_shop_tables(_tables(spark, root)).report
+
+
+def run_adjust_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock adjustments applied in seq order, with outcome per request."""
+    return stock.adjust_stock(_tables(spark, root)).report
+
+
+def run_restock_with_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Stock adjustments with an upper cap of 200, outcome per request."""
+    return stock.restock_with_cap(_tables(spark, root)).report
+
+
+def run_top_up_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's stock raised to at least 20."""
+    return stock.top_up_stock(_tables(spark, root)).report
+
+
+def run_order_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """One order-placed notification per order."""
+    return changes.order_notifications(_tables(spark, root))
+
+
+def run_validate_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total is more than a cent off their lines."""
+    return changes.validate_order_totals(_tables(spark, root))
+
+
+def run_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of price changes that alter a price."""
+    return changes.price_audit(_tables(spark, root)).report
+
+
+def run_preview_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of the pending price changes, nothing written."""
+    return changes.preview_price_changes(_tables(spark, root))
+
+
+def run_touch_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product updated_at after accepted price changes."""
+    return changes.touch_products(_tables(spark, root))
+
+
+def run_reprice_category(spark: SparkSession, root: str) -> DataFrame:
+    """Electronics prices raised by 10%, rounded to cents."""
+    return changes.reprice_category(_tables(spark, root)).report
+
+
+def run_recent_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The five latest audited price changes of each product."""
+    return changes.recent_price_changes(_tables(spark, root))
+
+
+def run_apply_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment changes that complete a payment, with the order status after."""
+    return changes.apply_payments(_tables(spark, root)).report
+
+
+def run_settle_latest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Pending payment of each user's newest order settled."""
+    return changes.settle_latest_payments(_tables(spark, root)).report
+
+
+def run_dispatch_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Pending shipments dispatched, with their notifications."""
+    return changes.dispatch_shipments(_tables(spark, root)).report
+
+
+def run_apply_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment changes into delivered, with the delivery date."""
+    return changes.apply_deliveries(_tables(spark, root)).report
+
+
+def run_notification_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's notifications in time order."""
+    return changes.notification_timeline(_tables(spark, root))
+
+
+def run_merge_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    """Stored lines and cart additions merged per cart and product."""
+    return changes.merge_cart_items(_tables(spark, root)).report
+
+
+def run_touch_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Cart updated_at after line changes."""
+    return changes.touch_carts(_tables(spark, root))
+
+
+def run_register_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups accepted or refused, with new user and cart ids."""
+    return changes.register_users(_tables(spark, root)).report
+
+
+def run_add_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review submissions accepted or refused with a reason."""
+    return changes.add_reviews(_tables(spark, root)).report

@@ -39,8 +39,8 @@ def _fold_batches(keys: Sequence[str], lower: int, cap: int | None):
         for pdf in batch_iter(batches):
             n = len(pdf)
             key_cols = [pdf[k].tolist() for k in keys]
-            changes = pdf["__change"].tolist()
-            starts = pdf["__start"].tolist()
+            changes = pdf["__fold_change"].tolist()
+            starts = pdf["__fold_start"].tolist()
             old = [0] * n
             new = [0] * n
             ok = [False] * n
@@ -61,7 +61,7 @@ def _fold_batches(keys: Sequence[str], lower: int, cap: int | None):
                     ok[i] = True
                     balance = proposed
                 new[i] = balance
-            out = pdf.drop(columns=["__change", "__start"])
+            out = pdf.drop(columns=["__fold_change", "__fold_start"])
             out["__old"] = old
             out["__new"] = new
             out["__accepted"] = ok
@@ -89,14 +89,14 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
     ``accepted`` and ``reason``.  ``change`` must not be null.
     """
     keys = list(keys)
-    base = events.withColumn("__change", F.col(change).cast("long")).withColumn("__start", F.col(start).cast("long"))
-    scanned = ordered_scan(base, keys, order, [Prefix("__run", "sum", F.col("__change"), inclusive=True)],
+    base = events.withColumn("__fold_change", F.col(change).cast("long")).withColumn("__fold_start", F.col(start).cast("long"))
+    scanned = ordered_scan(base, keys, order, [Prefix("__run", "sum", F.col("__fold_change"), inclusive=True)],
                            bucket_width)
-    scanned = scanned.withColumn("__bal", F.col("__start") + F.col("__run")).withColumn(
-        "__prev", F.col("__bal") - F.col("__change"))
+    scanned = scanned.withColumn("__bal", F.col("__fold_start") + F.col("__run")).withColumn(
+        "__prev", F.col("__bal") - F.col("__fold_change"))
     breaks = F.col("__bal") < F.lit(lower)
     if cap is not None:
-        breaks = breaks | ((F.col("__change") > 0) & (F.col("__bal") > F.lit(cap)))
+        breaks = breaks | ((F.col("__fold_change") > 0) & (F.col("__bal") > F.lit(cap)))
     firsts = scanned.filter(breaks).groupBy(*keys).agg(
         F.min(order).alias("__first_break"), F.min_by("__prev", F.col(order)).alias("__break_start"))
     marked = scanned.join(firsts, keys, "left")
@@ -107,7 +107,7 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
         F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
     )
     contested = marked.filter(F.col("__first_break").isNotNull() & (F.col(order) >= F.col("__first_break"))).select(
-        *events.columns, "__change", F.col("__break_start").alias("__start"))
+        *events.columns, "__fold_change", F.col("__break_start").alias("__fold_start"))
     out_schema = T.StructType(
         [f for f in events.schema.fields]
         + [T.StructField("__old", T.LongType()), T.StructField("__new", T.LongType()),

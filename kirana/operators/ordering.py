@@ -37,18 +37,18 @@ def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "posi
     ordered = df.orderBy(*order_by).withColumn(_MID, F.monotonically_increasing_id())
     ordered = ordered.withColumn(_PART, F.shiftright(F.col(_MID), 33))
     slices = ordered.groupBy(_PART).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first")
+        F.count(F.lit(1)).alias("__gp_n"), F.min(_MID).alias("__gp_first")
     )
     offsets = slices.select(
         _PART,
-        "__first",
-        (F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
+        "__gp_first",
+        (F.sum("__gp_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__gp_offset"),
+    ).fillna(0, subset=["__gp_offset"])
     # One row per partition of the sort: a bounded table, safe to broadcast.
     out = ordered.join(F.broadcast(offsets), _PART).withColumn(
-        name, F.col("__offset") + (F.col(_MID) - F.col("__first")) + F.lit(1)
+        name, F.col("__gp_offset") + (F.col(_MID) - F.col("__gp_first")) + F.lit(1)
     )
-    return out.drop(_MID, _PART, "__first", "__offset")
+    return out.drop(_MID, _PART, "__gp_first", "__gp_offset")
 
 
 def _join_on_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
