@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import changes, maintenance, operational, reports, stock, views
+from kirana.plans import changes, checkout, maintenance, operational, reports, stock, views
 from kirana.sources import loader
 from kirana.sources.tables import ShopTables
 
@@ -373,3 +373,8 @@ def run_register_users(spark: SparkSession, root: str) -> DataFrame:
 def run_add_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review submissions accepted or refused with a reason."""
     return changes.add_reviews(_tables(spark, root)).report
+
+
+def run_place_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout requests decided in seq order, with the new order id and total of accepted ones."""
+    return checkout.place_orders(_tables(spark, root)).report
