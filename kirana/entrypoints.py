@@ -13,7 +13,9 @@ from kirana.functions import metrics
 from kirana.operators import quality
 from kirana.plans import changes, checkout, maintenance, operational, reports, stock, views
 from kirana.sources import loader
+from kirana.session import scratch_path
 from kirana.sources.tables import ShopTables
+from kirana.streaming import feeds
 
 
 def _tables(spark: SparkSession, root: str) -> ShopTables:
@@ -378,3 +380,48 @@ def run_add_reviews(spark: SparkSession, root: str) -> DataFrame:
 def run_place_orders(spark: SparkSession, root: str) -> DataFrame:
     """Checkout requests decided in seq order, with the new order id and total of accepted ones."""
     return checkout.place_orders(_tables(spark, root)).report
+
+
+def run_notification_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Payment and delivery notifications emitted from the change feed read as a stream.
+
+    The stream's sink and progress live in a fresh folder under the
+    session's checkpoint folder.
+    """
+    return feeds.notification_stream(spark, root, _tables(spark, root), scratch_path(spark, "notification_stream"))
+
+
+def run_order_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Final order states maintained from the change feed read as a stream.
+
+    The stream's sink and progress live in a fresh folder under the
+    session's checkpoint folder.
+    """
+    return feeds.order_status_stream(spark, root, _tables(spark, root), scratch_path(spark, "order_status_stream"))
+
+
+def run_price_audit_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Price audit rows emitted from the change feed read as a stream.
+
+    The stream's sink and progress live in a fresh folder under the
+    session's checkpoint folder.
+    """
+    return feeds.price_audit_stream(spark, root, _tables(spark, root), scratch_path(spark, "price_audit_stream"))
+
+
+def run_cart_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Cart lines merged from the change feed read as a stream.
+
+    The stream's sink and progress live in a fresh folder under the
+    session's checkpoint folder.
+    """
+    return feeds.cart_stream(spark, root, _tables(spark, root), scratch_path(spark, "cart_stream"))
+
+
+def run_stock_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stock balances kept from the change feed read as a stream.
+
+    The stream's sink and progress live in a fresh folder under the
+    session's checkpoint folder.
+    """
+    return feeds.stock_stream(spark, root, _tables(spark, root), scratch_path(spark, "stock_stream"))

@@ -30,6 +30,7 @@ from kirana.operators.scan import DEFAULT_BUCKET_WIDTH, Prefix, ordered_scan
 
 BELOW = "below_lower"
 ABOVE = "above_cap"
+MISSING = "missing_change"
 
 
 def _fold_batches(keys: Sequence[str], lower: int, cap: int | None):
@@ -45,14 +46,19 @@ def _fold_batches(keys: Sequence[str], lower: int, cap: int | None):
             new = [0] * n
             ok = [False] * n
             why = [None] * n
+            missing = pdf["__fold_missing"].tolist()
             for i in range(n):
                 key = tuple(col[i] for col in key_cols)
                 if key != current:
                     current = key
                     balance = int(starts[i])
+                old[i] = balance
+                if missing[i]:
+                    why[i] = MISSING
+                    new[i] = balance
+                    continue
                 c = int(changes[i])
                 proposed = balance + c
-                old[i] = balance
                 if proposed < lower:
                     why[i] = BELOW
                 elif cap is not None and c > 0 and proposed > cap:
@@ -61,7 +67,7 @@ def _fold_batches(keys: Sequence[str], lower: int, cap: int | None):
                     ok[i] = True
                     balance = proposed
                 new[i] = balance
-            out = pdf.drop(columns=["__fold_change", "__fold_start"])
+            out = pdf.drop(columns=["__fold_change", "__fold_start", "__fold_missing"])
             out["__old"] = old
             out["__new"] = new
             out["__accepted"] = ok
@@ -86,10 +92,13 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
     lower``, or with ``above_cap`` when ``change > 0`` and ``balance + change
     > cap``.  ``start`` must be the same on every row of a key.  Adds
     ``old_balance``, ``new_balance`` (balance before and after the request),
-    ``accepted`` and ``reason``.  ``change`` must not be null.
+    ``accepted`` and ``reason``.  A request with a null ``change`` is refused
+    with ``missing_change`` and leaves the balance as it is.
     """
     keys = list(keys)
-    base = events.withColumn("__fold_change", F.col(change).cast("long")).withColumn("__fold_start", F.col(start).cast("long"))
+    base = (events.withColumn("__fold_missing", F.col(change).isNull())
+            .withColumn("__fold_change", F.coalesce(F.col(change).cast("long"), F.lit(0)))
+            .withColumn("__fold_start", F.col(start).cast("long")))
     scanned = ordered_scan(base, keys, order, [Prefix("__run", "sum", F.col("__fold_change"), inclusive=True)],
                            bucket_width)
     scanned = scanned.withColumn("__bal", F.col("__fold_start") + F.col("__run")).withColumn(
@@ -104,10 +113,11 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
     settled = settled_rows.select(
         *events.columns,
         F.col("__prev").alias("old_balance"), F.col("__bal").alias("new_balance"),
-        F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
+        (~F.col("__fold_missing")).alias("accepted"),
+        F.when(F.col("__fold_missing"), F.lit(MISSING)).alias("reason"),
     )
     contested = marked.filter(F.col("__first_break").isNotNull() & (F.col(order) >= F.col("__first_break"))).select(
-        *events.columns, "__fold_change", F.col("__break_start").alias("__fold_start"))
+        *events.columns, "__fold_change", F.col("__break_start").alias("__fold_start"), "__fold_missing")
     out_schema = T.StructType(
         [f for f in events.schema.fields]
         + [T.StructField("__old", T.LongType()), T.StructField("__new", T.LongType()),

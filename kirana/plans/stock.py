@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kirana.operators.fold import ABOVE, BELOW, bounded_fold
+from kirana.operators.fold import ABOVE, BELOW, MISSING, bounded_fold
 from kirana.plans.results import JobResult
 from kirana.sources.tables import ShopTables
 
@@ -42,26 +42,22 @@ def apply_stock_changes(requests: DataFrame, stock: DataFrame, cap: int | None =
     """
     joined = requests.join(stock, "product_id", "left")
     unknown = joined.filter(F.col("stored_stock").isNull())
-    missing = joined.filter(F.col("stored_stock").isNotNull() & F.col("quantity").isNull())
-    valid = joined.filter(F.col("stored_stock").isNotNull() & F.col("quantity").isNotNull())
-    folded = bounded_fold(valid, ["product_id"], "seq", "quantity", "stored_stock", lower=0, cap=cap)
-    reason = F.when(F.col("reason") == F.lit(BELOW), F.lit(NEGATIVE_STOCK)).when(
-        F.col("reason") == F.lit(ABOVE), F.lit(ABOVE_CAP))
+    known = joined.filter(F.col("stored_stock").isNotNull())
+    folded = bounded_fold(known, ["product_id"], "seq", "quantity", "stored_stock", lower=0, cap=cap)
+    reason = (F.when(F.col("reason") == F.lit(BELOW), F.lit(NEGATIVE_STOCK))
+              .when(F.col("reason") == F.lit(ABOVE), F.lit(ABOVE_CAP))
+              .when(F.col("reason") == F.lit(MISSING), F.lit(MISSING_QUANTITY)))
     applied = folded.select(
         "seq", "ts", "product_id", "quantity",
         F.col("old_balance").cast("int").alias("old_stock"), F.col("new_balance").cast("int").alias("new_stock"),
         "accepted", reason.alias("reason"),
     )
-    rejected_static = unknown.select(
+    rejected_unknown = unknown.select(
         "seq", "ts", "product_id", "quantity", F.lit(None).cast("int").alias("old_stock"),
         F.lit(None).cast("int").alias("new_stock"), F.lit(False).alias("accepted"),
         F.lit(UNKNOWN_PRODUCT).alias("reason"),
-    ).unionByName(missing.select(
-        "seq", "ts", "product_id", "quantity", F.col("stored_stock").alias("old_stock"),
-        F.col("stored_stock").alias("new_stock"), F.lit(False).alias("accepted"),
-        F.lit(MISSING_QUANTITY).alias("reason"),
-    ))
-    return applied.unionByName(rejected_static)
+    )
+    return applied.unionByName(rejected_unknown)
 
 
 def _final_products(t: ShopTables, outcomes: DataFrame) -> DataFrame:
@@ -109,27 +105,28 @@ stock AS (SELECT product_id, MIN(stock_quantity) AS stock FROM product GROUP BY
 known AS (
   SELECT r.seq, r.product_id, r.quantity, s.stock,
          ROW_NUMBER() OVER (PARTITION BY r.product_id ORDER BY r.seq) AS rn
-  FROM req r JOIN stock s ON s.product_id = r.product_id WHERE r.quantity IS NOT NULL),
+  FROM req r JOIN stock s ON s.product_id = r.product_id),
 walk AS (
   SELECT product_id, rn, seq, stock AS old_stock,
-         CASE WHEN stock + quantity < 0 OR {cap_reject0} THEN stock ELSE stock + quantity END AS new_stock,
-         NOT (stock + quantity < 0 OR {cap_reject0}) AS accepted,
-         CASE WHEN stock + quantity < 0 THEN 'negative_stock' WHEN {cap_reject0} THEN 'above_cap' END AS reason
+         CASE WHEN quantity IS NULL OR stock + quantity < 0 OR {cap_reject0} THEN stock
+              ELSE stock + quantity END AS new_stock,
+         NOT (quantity IS NULL OR stock + quantity < 0 OR {cap_reject0}) AS accepted,
+         CASE WHEN quantity IS NULL THEN 'missing_quantity' WHEN stock + quantity < 0 THEN 'negative_stock'
+              WHEN {cap_reject0} THEN 'above_cap' END AS reason
   FROM known WHERE rn = 1
   UNION ALL
   SELECT k.product_id, k.rn, k.seq, w.new_stock,
-         CASE WHEN w.new_stock + k.quantity < 0 OR {cap_reject} THEN w.new_stock ELSE w.new_stock + k.quantity END,
-         NOT (w.new_stock + k.quantity < 0 OR {cap_reject}),
-         CASE WHEN w.new_stock + k.quantity < 0 THEN 'negative_stock' WHEN {cap_reject} THEN 'above_cap' END
+         CASE WHEN k.quantity IS NULL OR w.new_stock + k.quantity < 0 OR {cap_reject} THEN w.new_stock
+              ELSE w.new_stock + k.quantity END,
+         NOT (k.quantity IS NULL OR w.new_stock + k.quantity < 0 OR {cap_reject}),
+         CASE WHEN k.quantity IS NULL THEN 'missing_quantity' WHEN w.new_stock + k.quantity < 0 THEN 'negative_stock'
+              WHEN {cap_reject} THEN 'above_cap' END
   FROM walk w JOIN known k ON k.product_id = w.product_id AND k.rn = w.rn + 1)
 SELECT seq, product_id, CAST(old_stock AS INTEGER) AS old_stock, CAST(new_stock AS INTEGER) AS new_stock,
        accepted, reason FROM walk
 UNION ALL
 SELECT r.seq, r.product_id, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), FALSE, 'unknown_product'
 FROM req r WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE s.product_id = r.product_id)
-UNION ALL
-SELECT r.seq, r.product_id, s.stock, s.stock, FALSE, 'missing_quantity'
-FROM req r JOIN stock s ON s.product_id = r.product_id WHERE r.quantity IS NULL
 """
 
 
