@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import changes, checkout, maintenance, operational, reports, stock, views
+from kirana.plans import batches, changes, checkout, maintenance, operational, reports, stock, views
 from kirana.sources import loader
 from kirana.session import scratch_path
 from kirana.sources.tables import ShopTables
@@ -425,3 +425,27 @@ def run_stock_stream(spark: SparkSession, root: str) -> DataFrame:
     session's checkpoint folder.
     """
     return feeds.stock_stream(spark, root, _tables(spark, root), scratch_path(spark, "stock_stream"))
+
+
+def run_replay_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per step when the whole change feed is applied to the tables.
+
+    Outputs go to a fresh folder under the session's checkpoint folder.
+    """
+    return batches.replay_change_feed(spark, _tables(spark, root), scratch_path(spark, "replay_change_feed"))
+
+
+def run_end_to_end_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per step of the dated order-lifecycle batch.
+
+    Outputs go to a fresh folder under the session's checkpoint folder.
+    """
+    return batches.order_lifecycle(spark, _tables(spark, root), scratch_path(spark, "end_to_end_order_lifecycle"))
+
+
+def run_daily_fulfilment_close(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per step of the end-of-day fulfilment close.
+
+    Outputs go to a fresh folder under the session's checkpoint folder.
+    """
+    return batches.daily_fulfilment_close(spark, _tables(spark, root), scratch_path(spark, "daily_fulfilment_close"))

@@ -15,12 +15,8 @@ same short stock).  In each round, for every undecided candidate:
 * if some line does not fit even when only the earlier accepted ones
   succeed, it is refused.
 
-The earliest undecided candidate is always settled, so the rounds end with
-exactly the sequential result.  Each round is a handful of shuffles over the
-undecided candidates and the products they touch, with per-product running
-sums from the skew-safe ``ordered_scan``; the decision table is
-checkpointed between rounds so plans stay short.  When the rounds run out
-the job fails rather than approximate.
+The rounds live in ``kirana.operators.allocation``; they end with exactly
+the sequential result.
 """
 
 from __future__ import annotations
@@ -29,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.expressions import placed_message, tracking_number, wide_money
+from kirana.operators.allocation import allocate_in_order
 from kirana.operators.ordering import global_position
 from kirana.operators.scan import Prefix, ordered_scan
 from kirana.plans.results import JobResult
@@ -43,13 +40,6 @@ INSUFFICIENT_STOCK = "insufficient_stock"
 INVALID_ORDER = "invalid_order"
 INVALID_PAYMENT_METHOD = "invalid_payment_method"
 
-ACCEPTED, REFUSED, OPEN = "A", "R", "U"
-
-
-class AllocationDidNotSettle(RuntimeError):
-    """Raised when the allocation rounds hit their limit before settling."""
-
-
 def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(user's cart, per-cart product needs, per-cart line stats).
 
@@ -81,34 +71,6 @@ def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return user_cart, needs, stats
 
 
-def _allocate(candidate_rows: DataFrame, max_rounds: int) -> DataFrame:
-    """Decide candidates (seq, product_id, need, total, stock rows) in rounds; returns seq, state."""
-    state = candidate_rows.select("seq").distinct().withColumn("state", F.lit(OPEN))
-    state = cut_lineage(state)
-    for _ in range(max_rounds):
-        open_seqs = state.filter(F.col("state") == OPEN).select("seq")
-        if open_seqs.isEmpty():
-            return state
-        live = candidate_rows.join(state.filter(F.col("state") != REFUSED), "seq")
-        touched = live.join(open_seqs, "seq", "left_semi").select("product_id").distinct()
-        rows = live.join(touched, "product_id", "left_semi")
-        scanned = ordered_scan(rows, ["product_id"], "seq", [
-            Prefix("__pess", "sum", F.col("total")),
-            Prefix("__opt", "sum", F.when(F.col("state") == ACCEPTED, F.col("total")).otherwise(F.lit(0))),
-        ])
-        verdict = scanned.filter(F.col("state") == OPEN).groupBy("seq").agg(
-            F.min((F.col("need") <= F.col("stock") - F.col("__pess")).cast("int")).alias("__fits"),
-            F.max((F.col("need") > F.col("stock") - F.col("__opt")).cast("int")).alias("__fails"),
-        ).select("seq", F.when(F.col("__fits") == 1, F.lit(ACCEPTED))
-                 .when(F.col("__fails") == 1, F.lit(REFUSED)).alias("__new"))
-        state = state.join(verdict, "seq", "left").select(
-            "seq", F.coalesce(F.col("__new"), F.col("state")).alias("state"))
-        state = cut_lineage(state)
-    if state.filter(F.col("state") == OPEN).isEmpty():
-        return state
-    raise AllocationDidNotSettle(f"stock allocation did not settle within {max_rounds} rounds")
-
-
 def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
     """Decide every checkout request and build the orders of the accepted ones."""
     requests = feed_events(t.change_feed, "checkout", "user_id", "payment_method", "courier_name")
@@ -120,8 +82,7 @@ def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
     candidates = req.filter("__viable").groupBy("user_id").agg(F.min("seq").alias("seq"))
     candidate_rows = candidates.join(req.select("seq", "cart_id"), "seq").join(needs, "cart_id").select(
         "seq", "product_id", "need", "total", "stock")
-    state = _allocate(candidate_rows, max_rounds)
-    accepted_seqs = state.filter(F.col("state") == ACCEPTED).select("seq")
+    accepted_seqs = allocate_in_order(candidate_rows, "seq", max_rounds)
 
     # Reasons for every request, given the accepted set.
     with_cart = req.filter(F.col("cart_id").isNotNull() & F.col("n_lines").isNotNull())
