@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,36 @@ def drain(stream: DataFrame, sink: str, checkpoint: str, query_name: str | None
         raise query.exception()
 
 
-def _sorted_events(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
+def _sorted_rows(pdfs: Iterator[pd.DataFrame], cols: tuple[str, ...]) -> list[tuple]:
+    """The group's events as plain tuples of ``cols`` (``seq`` first), sorted by seq, one per seq.
+
+    Groups are usually a handful of rows, so plain Python lists are much
+    cheaper here than pandas operations on tiny frames.
+    """
+    rows: list[tuple] = []
+    for pdf in pdfs:
+        if len(pdf):
+            rows.extend(zip(*(pdf[c].tolist() for c in cols)))
+    rows.sort(key=lambda r: r[0])
+    out, last = [], None
+    for r in rows:
+        if r[0] != last:
+            out.append(r)
+            last = r[0]
+    return out
+
+
+def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    """Rows as one object block: far cheaper to build than typed columns for a few rows.
+
+    Spark converts each column to the declared Arrow type when it reads the
+    frame back.
+    """
+    names = schema.fieldNames()
+    block = np.empty((len(rows), len(names)), dtype=object)
+    for i, r in enumerate(rows):
+        block[i, :] = r
+    return pd.DataFrame(block, columns=names, dtype=object, copy=False)
 
 
 def _none(v):
@@ -99,49 +124,52 @@ ORDER_OUTPUT = T.StructType([
 _VALID_SHIPMENT = set(SHIPMENT_STATUSES)
 
 
+_ORDER_COLS = ("seq", "ts", "kind", "payment_status", "shipment_status", "delivery_date", "__has_pay",
+               "__pay_status", "__has_ship", "__ship_status", "__ship_date", "__has_order", "__user_id",
+               "__order_status", "__order_updated")
+
+
 def _order_rules(key, pdfs, state: GroupState):
     (order_id,) = key
-    events = _sorted_events(pdfs)
-    if events.empty:
+    events = _sorted_rows(pdfs, _ORDER_COLS)
+    if not events:
         return
     if state.exists:
         s = dict(zip(ORDER_STATE.fieldNames(), state.get))
     else:
-        first = events.iloc[0]
+        f = events[0]
         s = {
             "last_seq": -1,
-            "has_pay": bool(first["__has_pay"]), "pay_status": _none(first["__pay_status"]),
-            "has_ship": bool(first["__has_ship"]), "ship_status": _none(first["__ship_status"]),
-            "ship_date": _none(first["__ship_date"]),
-            "has_order": bool(first["__has_order"]), "user_id": _int_or_none(first["__user_id"]),
-            "order_status": _none(first["__order_status"]), "updated_at": _none(first["__order_updated"]),
+            "has_pay": bool(f[6]), "pay_status": _none(f[7]),
+            "has_ship": bool(f[8]), "ship_status": _none(f[9]), "ship_date": _none(f[10]),
+            "has_order": bool(f[11]), "user_id": _int_or_none(f[12]),
+            "order_status": _none(f[13]), "updated_at": _none(f[14]),
             "changed": False,
         }
     out = []
-    for e in events.itertuples(index=False):
-        if e.seq <= s["last_seq"]:
+    for seq, ts, kind, pay_status, ship_status, delivery_date, *_ in events:
+        if seq <= s["last_seq"]:
             continue
-        s["last_seq"] = e.seq
-        ts = e.ts
-        if e.kind == "payment_update":
-            status = _none(e.payment_status)
+        s["last_seq"] = seq
+        if kind == "payment_update":
+            status = _none(pay_status)
             if not s["has_pay"] or status is None:
                 continue
             if status == "completed" and s["pay_status"] != "completed":
                 if s["order_status"] == "pending":
                     s["order_status"], s["updated_at"], s["changed"] = "confirmed", ts, True
-                out.append(("notification", e.seq, order_id, s["user_id"], "payment_received",
+                out.append(("notification", seq, order_id, s["user_id"], "payment_received",
                             f"Payment received for order #{order_id}", ts, None, None, None, None))
             s["pay_status"] = status
-        elif e.kind == "shipment_update":
-            status = _none(e.shipment_status)
+        elif kind == "shipment_update":
+            status = _none(ship_status)
             if not s["has_ship"] or status not in _VALID_SHIPMENT:
                 continue
-            date = _none(e.delivery_date)
+            date = _none(delivery_date)
             if status == "delivered" and s["ship_status"] != "delivered":
                 s["ship_date"] = date or s["ship_date"] or ts
                 s["order_status"], s["updated_at"], s["changed"] = "delivered", ts, True
-                out.append(("notification", e.seq, order_id, s["user_id"], "order_delivered",
+                out.append(("notification", seq, order_id, s["user_id"], "order_delivered",
                             f"Your order #{order_id} has been delivered.", ts, None, None, None, None))
             elif date is not None:
                 s["ship_date"] = date
@@ -149,7 +177,7 @@ def _order_rules(key, pdfs, state: GroupState):
     out.append(("order", s["last_seq"], order_id, s["user_id"], None, None, None, s["order_status"],
                 s["updated_at"], s["changed"], s["has_order"]))
     state.update(tuple(s[f] for f in ORDER_STATE.fieldNames()))
-    yield pd.DataFrame(out, columns=ORDER_OUTPUT.fieldNames())
+    yield _frame(out, ORDER_OUTPUT)
 
 
 def _order_start(t: ShopTables) -> DataFrame:
@@ -212,23 +240,23 @@ PRICE_OUTPUT = T.StructType([
 
 def _price_rules(key, pdfs, state: GroupState):
     (product_id,) = key
-    events = _sorted_events(pdfs)
-    if events.empty:
+    events = _sorted_rows(pdfs, ("seq", "ts", "price", "changed_by", "__stored_price"))
+    if not events:
         return
-    last_seq, price = state.get if state.exists else (-1, events.iloc[0]["__stored_price"])
+    last_seq, price = state.get if state.exists else (-1, events[0][4])
     out = []
-    for e in events.itertuples(index=False):
-        if e.seq <= last_seq:
+    for seq, ts, new, changed_by, _ in events:
+        if seq <= last_seq:
             continue
-        last_seq = e.seq
-        new = _none(e.price)
+        last_seq = seq
+        new = _none(new)
         if new is None or new <= 0:
             continue
         if new != price:
-            out.append((e.seq, product_id, price, new, _none(e.changed_by), e.ts))
+            out.append((seq, product_id, price, new, _none(changed_by), ts))
         price = new
     state.update((last_seq, price))
-    yield pd.DataFrame(out, columns=PRICE_OUTPUT.fieldNames())
+    yield _frame(out, PRICE_OUTPUT)
 
 
 def price_audit_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
@@ -258,31 +286,31 @@ STOCK_OUTPUT = T.StructType([
 
 def _stock_rules(key, pdfs, state: GroupState):
     (product_id,) = key
-    events = _sorted_events(pdfs)
-    if events.empty:
+    events = _sorted_rows(pdfs, ("seq", "quantity", "__stored_stock"))
+    if not events:
         return
     if state.exists:
         last_seq, stock, accepted, rejected = state.get
     else:
-        last_seq, stock, accepted, rejected = -1, int(events.iloc[0]["__stored_stock"]), 0, 0
+        last_seq, stock, accepted, rejected = -1, int(events[0][2]), 0, 0
     out = []
-    for e in events.itertuples(index=False):
-        if e.seq <= last_seq:
+    for seq, q, _ in events:
+        if seq <= last_seq:
             continue
-        last_seq = e.seq
-        q = _none(e.quantity)
+        last_seq = seq
+        q = _none(q)
         if q is None:
             rejected += 1
-            out.append(("rejected", e.seq, product_id, stock, None, None, None, "missing_quantity"))
+            out.append(("rejected", seq, product_id, stock, None, None, None, "missing_quantity"))
         elif stock + int(q) < 0:
             rejected += 1
-            out.append(("rejected", e.seq, product_id, stock, None, None, int(q), "negative_stock"))
+            out.append(("rejected", seq, product_id, stock, None, None, int(q), "negative_stock"))
         else:
             stock += int(q)
             accepted += 1
     out.append(("balance", last_seq, product_id, stock, accepted, rejected, None, None))
     state.update((last_seq, stock, accepted, rejected))
-    yield pd.DataFrame(out, columns=STOCK_OUTPUT.fieldNames())
+    yield _frame(out, STOCK_OUTPUT)
 
 
 def stock_updates(events: DataFrame, t: ShopTables) -> DataFrame:
@@ -316,28 +344,28 @@ CART_OUTPUT = T.StructType([
 
 def _cart_rules(key, pdfs, state: GroupState):
     cart_id, product_id = key
-    events = _sorted_events(pdfs)
-    if events.empty:
+    events = _sorted_rows(pdfs, ("seq", "ts", "quantity", "__stored_qty", "__known"))
+    if not events:
         return
     if state.exists:
         last_seq, qty, touched, last_ts = state.get
     else:
-        stored = _none(events.iloc[0]["__stored_qty"])
+        stored = _none(events[0][3])
         last_seq, qty, touched, last_ts = -1, int(stored) if stored is not None else 0, False, None
-    valid_pair = bool(events.iloc[0]["__known"])
-    for e in events.itertuples(index=False):
-        if e.seq <= last_seq:
+    valid_pair = bool(events[0][4])
+    for seq, ts, q, _, _ in events:
+        if seq <= last_seq:
             continue
-        last_seq = e.seq
-        last_ts = e.ts if last_ts is None or e.ts > last_ts else last_ts
-        q = _none(e.quantity)
+        last_seq = seq
+        last_ts = ts if last_ts is None or ts > last_ts else last_ts
+        q = _none(q)
         if not valid_pair or q is None:
             continue
         if qty + int(q) > 0:
             qty += int(q)
             touched = True
     state.update((last_seq, qty, touched, last_ts))
-    yield pd.DataFrame([(cart_id, product_id, last_seq, qty, touched, last_ts)], columns=CART_OUTPUT.fieldNames())
+    yield _frame([(cart_id, product_id, last_seq, qty, touched, last_ts)], CART_OUTPUT)
 
 
 def cart_updates(events: DataFrame, t: ShopTables) -> DataFrame:
