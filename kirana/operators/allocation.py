@@ -20,7 +20,9 @@ one-at-a-time result.  A round is a few shuffles over the undecided
 requests and the products they touch; per-product running sums come from
 the skew-safe ``ordered_scan``, so a hot product does not gather in one
 task.  The decision table is checkpointed between rounds to keep plans
-short.  If ``max_rounds`` is reached the job fails instead of guessing.
+short; the request rows themselves are materialised once, before the
+first round.  If ``max_rounds`` is reached the job fails instead of
+guessing.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def allocate_in_order(rows: DataFrame, order: str, max_rounds: int = 500) -> Dat
     A request fits a product when ``need <= stock - consumed by earlier
     accepted requests``; on acceptance it consumes ``total``.
     """
-    rows = rows.select(order, "product_id", "need", "total", "stock")
+    rows = cut_lineage(rows.select(order, "product_id", "need", "total", "stock"))
     state = cut_lineage(rows.select(order).distinct().withColumn("state", F.lit(OPEN)))
     for _ in range(max_rounds):
         open_ids = state.filter(F.col("state") == OPEN).select(order)

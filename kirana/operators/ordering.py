@@ -8,8 +8,9 @@ range-partitioned sort instead:
 1. ``orderBy`` range-partitions the rows, so every task holds one contiguous
    slice of the order.
 2. ``monotonically_increasing_id`` numbers rows inside each slice in order.
-3. A per-slice count (one row per partition, so its size is bounded by the
-   partition count, not by the data) gives each slice its offset.
+3. The numbered rows are checkpointed once, and a per-slice count (one row
+   per partition, so its size is bounded by the partition count, not by the
+   data) gives each slice its offset.
 
 Ranks with ties and per-key numbering are derived from global positions with
 ordinary aggregations, which Spark combines map-side, so no key is ever
@@ -23,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.session import cut_lineage
+
 _MID = "__mid"
 _PART = "__part"
 
@@ -35,7 +38,10 @@ def global_position(df: DataFrame, order_by: Sequence[Column], name: str = "posi
     executor.
     """
     ordered = df.orderBy(*order_by).withColumn(_MID, F.monotonically_increasing_id())
-    ordered = ordered.withColumn(_PART, F.shiftright(F.col(_MID), 33))
+    # Materialise the numbered rows once: the per-slice offsets and the rows
+    # must come from the same physical partitioning, which two separate
+    # evaluations of the sort (and adaptive coalescing) do not guarantee.
+    ordered = cut_lineage(ordered.withColumn(_PART, F.shiftright(F.col(_MID), 33)))
     slices = ordered.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("__gp_n"), F.min(_MID).alias("__gp_first")
     )

@@ -78,7 +78,8 @@ def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
     req = requests.join(user_cart, "user_id", "left").join(stats, "cart_id", "left")
     method_ok = F.col("payment_method").isin(*PAYMENT_METHODS)
     viable = F.col("cart_id").isNotNull() & F.col("n_lines").isNotNull() & ~F.col("invalid_line") & method_ok
-    req = req.withColumn("__viable", F.coalesce(viable, F.lit(False)))
+    req = cut_lineage(req.withColumn("__viable", F.coalesce(viable, F.lit(False))))
+    needs = cut_lineage(needs)
     candidates = req.filter("__viable").groupBy("user_id").agg(F.min("seq").alias("seq"))
     candidate_rows = candidates.join(req.select("seq", "cart_id"), "seq").join(needs, "cart_id").select(
         "seq", "product_id", "need", "total", "stock")

@@ -54,6 +54,7 @@ def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame, max_round
         F.when(F.col("__lines").isNull(), F.lit(NO_LINES))
         .when(F.col("__unknown") == 1, F.lit(UNKNOWN_PRODUCT))
         .when(F.col("__bad") == 1, F.lit(INVALID_LINE)))
+    judged = cut_lineage(judged)
     valid = judged.filter(F.col("__static").isNull()).select("request_id", "__rank")
     running = ordered_scan(checked.join(valid, "request_id"), ["request_id", "product_id"], "line_no",
                            [Prefix("__cum", "sum", F.col("quantity"), inclusive=True)])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.plans.results import JobResult
+from kirana.session import cut_lineage
 from kirana.sources.schemas import FEED_KINDS, SHOP_SCHEMAS
 from kirana.sources.tables import ShopTables
 
@@ -108,9 +109,10 @@ def quarantine_change_feed(feed: DataFrame) -> JobResult:
     'missing_field'; every later copy is 'redelivered'.  Copies of a seq are
     identical, so which physical row counts as first does not change any
     output value.  Copies are told apart with a per-row id and a map-side
-    ``min`` per seq, never by gathering a seq's rows in one task.
+    ``min`` per seq, never by gathering a seq's rows in one task; the ids
+    are materialised once so both uses see the same ids.
     """
-    rows = feed.withColumn("__rid", F.monotonically_increasing_id())
+    rows = cut_lineage(feed.withColumn("__rid", F.monotonically_increasing_id()))
     firsts = rows.groupBy("seq").agg(F.min("__rid").alias("__first"))
     marked = rows.join(firsts, "seq")
     is_first = F.col("__rid") == F.col("__first")
