@@ -111,3 +111,40 @@ def test_refused_request_consumes_nothing(spark):
     assert sorted(r.cart_id for r in res["cart_item"].collect()) == [20]
     tracking = sorted(r.tracking_number for r in res["new_shipments"].collect())
     assert tracking == ["TRK17919", "TRK25838"]
+
+
+def test_random_contested_checkouts_match_model(spark):
+    """A made-up, heavily contested shop: few products, low stock, multi-product carts, dirty rows."""
+    import random
+
+    rnd = random.Random(5)
+    products = [(p, 1, 1, f"P{p}", None, Decimal(rnd.choice(["0.00", "1.50", "2.00", "9.99"])),
+                 rnd.randint(-2, 12), None, T0, T0) for p in range(1, 9)]
+    carts, items, item_id = [], [], 0
+    for u in range(1, 61):
+        if rnd.random() < 0.1:
+            continue
+        for extra in range(1 if rnd.random() < 0.9 else 2):
+            cid = u * 10 + extra
+            carts.append((cid, u, T0, None))
+            for _ in range(rnd.randint(0, 4)):
+                item_id += 1
+                items.append((item_id, cid, rnd.randint(1, 9), rnd.choice([1, 1, 2, 3, 0, -1]), T0))
+    feed = []
+    for seq in range(1, 181):
+        method = rnd.choice(["upi", "upi", "credit_card", "UPI", "cheque"])
+        row = _checkout(seq, rnd.randint(1, 62), method)
+        feed.append(row)
+        if rnd.random() < 0.05:
+            feed.append(row)
+    t = ShopTables.of(
+        spark, product=spark.createDataFrame(products, PRODUCT), cart=spark.createDataFrame(carts, CART),
+        cart_item=spark.createDataFrame(items, CART_ITEM), change_feed=spark.createDataFrame(feed, CHANGE_FEED))
+    got = {r.seq: (r.accepted, r.reason) for r in checkout.place_orders(t).report.collect()}
+    def names(schema, rows):
+        return [dict(zip(schema.fieldNames(), r)) for r in rows]
+
+    want = checkout_model(names(CART, carts), names(CART_ITEM, items), names(PRODUCT, products),
+                          names(CHANGE_FEED, feed))
+    assert got == want
+    assert sum(1 for a, _ in got.values() if a) > 0
