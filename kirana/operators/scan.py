@@ -107,7 +107,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, prefixes: Seque
         local_cols.append(_window_agg(p, upto if p.inclusive else before).alias(f"__local_{p.name}"))
     local = staged.select("*", *local_cols)
 
-    summary = staged.groupBy(*part).agg(*[_bucket_agg(p, order).alias(f"__sum_{p.name}") for p in prefixes])
+    # The summary is taken from ``local``, which is already partitioned by
+    # (keys, bucket): the aggregation needs no shuffle of its own and the
+    # input is scanned once (the two uses share one exchange).
+    summary = local.groupBy(*part).agg(*[_bucket_agg(p, order).alias(f"__sum_{p.name}") for p in prefixes])
     over_buckets = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for p in prefixes:
