@@ -131,3 +131,29 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
                 F.col("__accepted").alias("accepted"), F.col("__reason").alias("reason"))
     )
     return settled.unionByName(folded)
+
+
+def streamed_fold(events: DataFrame, keys: Sequence[str], order: str, change: str, start: str,
+                  lower: int, cap: int | None = None) -> DataFrame:
+    """Phase B of ``bounded_fold`` alone: fold every row of every key in order.
+
+    For callers that already know all rows are contested (or are few), this
+    skips the prefix-sum phase.  Adds the same four columns.
+    """
+    keys = list(keys)
+    base = (events.withColumn("__fold_missing", F.col(change).isNull())
+            .withColumn("__fold_change", F.coalesce(F.col(change).cast("long"), F.lit(0)))
+            .withColumn("__fold_start", F.col(start).cast("long")))
+    out_schema = T.StructType(
+        [f for f in events.schema.fields]
+        + [T.StructField("__old", T.LongType()), T.StructField("__new", T.LongType()),
+           T.StructField("__accepted", T.BooleanType()), T.StructField("__reason", T.StringType())]
+    )
+    return (
+        base.select(*events.columns, "__fold_change", "__fold_start", "__fold_missing")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, order)
+        .mapInPandas(_fold_batches(keys, lower, cap), out_schema)
+        .select(*events.columns, F.col("__old").alias("old_balance"), F.col("__new").alias("new_balance"),
+                F.col("__accepted").alias("accepted"), F.col("__reason").alias("reason"))
+    )
