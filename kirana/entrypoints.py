@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import batches, changes, checkout, maintenance, operational, reports, stock, views
+from kirana.plans import batches, changes, checkout, feed_reports, maintenance, operational, reports, stock, views
 from kirana.sources import loader
 from kirana.session import scratch_path
 from kirana.sources.tables import ShopTables
@@ -449,3 +449,13 @@ def run_daily_fulfilment_close(spark: SparkSession, root: str) -> DataFrame:
     Outputs go to a fresh folder under the session's checkpoint folder.
     """
     return batches.daily_fulfilment_close(spark, _tables(spark, root), scratch_path(spark, "daily_fulfilment_close"))
+
+
+def run_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stock ledger per product from the ordered stock adjustments."""
+    return feed_reports.stock_ledger(_tables(spark, root))
+
+
+def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Change-feed events that arrived after a later-stamped event, with their lag."""
+    return feed_reports.late_event_report(_tables(spark, root))

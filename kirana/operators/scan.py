@@ -36,7 +36,7 @@ class Prefix:
     """One prefix value to compute.
 
     ``op`` is one of ``last`` (value of the previous event, nulls included),
-    ``last_non_null``, ``first_non_null``, ``sum`` or ``count_true``.  With
+    ``last_non_null``, ``first_non_null``, ``sum``, ``max`` or ``count_true``.  With
     ``inclusive`` the current event is part of the prefix.
     """
 
@@ -56,6 +56,8 @@ def _bucket_agg(p: Prefix, order: str) -> Column:
         return F.min_by(v, F.when(v.isNotNull(), F.col(order)))
     if p.op == "sum":
         return F.sum(v)
+    if p.op == "max":
+        return F.max(v)
     if p.op == "count_true":
         return F.count_if(v)
     raise ValueError(p.op)
@@ -71,6 +73,8 @@ def _window_agg(p: Prefix, w: Window) -> Column:
         return F.first(v, ignorenulls=True).over(w)
     if p.op == "sum":
         return F.sum(v).over(w)
+    if p.op == "max":
+        return F.max(v).over(w)
     if p.op == "count_true":
         return F.count_if(v).over(w)
     raise ValueError(p.op)
@@ -85,6 +89,8 @@ def _combine(p: Prefix, carry: Column, local: Column, local_rows: Column) -> Col
         return F.coalesce(carry, local)
     if p.op in ("sum", "count_true"):
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if p.op == "max":
+        return F.greatest(carry, local)
     raise ValueError(p.op)
 
 
@@ -93,7 +99,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, prefixes: Seque
     """Add one column per ``Prefix``: the value over the key's events in ``order``.
 
     ``order`` must be a non-null integral column unique within a key (such
-    as ``seq``).
+    as ``seq``).  With no ``keys`` the scan runs over the whole table; the
+    carry between buckets then covers one row per bucket, a table bounded by
+    the range of ``order`` divided by ``bucket_width``.
     """
     keys = list(keys)
     staged = df.withColumn("__bucket", F.floor(F.col(order) / F.lit(bucket_width)))
@@ -121,6 +129,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, prefixes: Seque
             c = F.last(s, ignorenulls=True).over(over_buckets)
         elif p.op == "first_non_null":
             c = F.first(s, ignorenulls=True).over(over_buckets)
+        elif p.op == "max":
+            c = F.max(s).over(over_buckets)
         else:
             c = F.sum(s).over(over_buckets)
         carry_cols.append(c.alias(f"__carry_{p.name}"))
