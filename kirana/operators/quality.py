@@ -358,27 +358,51 @@ RESTRICTED_DELETES_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _row_rule_flags(table: str) -> list[tuple[str, Column]]:
+    """(check, condition) for every row-level rule of ``table``: required, range, domain, width."""
+    flags: list[tuple[str, Column]] = [("not_null", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, ())]
+    flags += [("range", _range_condition(column, low, high, inclusive))
+              for tbl, column, low, high, inclusive in RANGE_RULES if tbl == table]
+    flags += [("domain", F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+              for tbl, column, allowed in DOMAIN_RULES if tbl == table]
+    flags += [("width", F.char_length(F.col(column)) > F.lit(width))
+              for tbl, column, width in WIDTH_RULES if tbl == table]
+    return flags
+
+
 def quality_report(t: ShopTables) -> DataFrame:
-    """Violation counts per table and check, over every rule above."""
-    table_of_rule = F.split(F.col("rule"), r"\.").getItem(0)
-    parts = [
+    """Violation counts per table and check, over every rule above.
+
+    All row-level rules of a table (required columns, ranges, domains and
+    widths) are counted in one scan of that table; keys and references need
+    their own aggregation or anti join.
+    """
+    parts = []
+    for table in SHOP_SCHEMAS:
+        flags = _row_rule_flags(table)
+        if not flags:
+            continue
+        checks = sorted({check for check, _ in flags})
+        counts = t[table].agg(*[
+            F.sum(sum((F.coalesce(cond, F.lit(False)).cast("long") for c, cond in flags if c == check),
+                      F.lit(0).cast("long"))).alias(check)
+            for check in checks
+        ])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(check).alias("check"), F.col(check).alias("violations")) for check in checks
+        ])).alias("x")).select(F.lit(table).alias("table_name"), "x.check", "x.violations")
+        parts.append(stacked)
+    parts += [
         check_primary_keys(t).groupBy("table_name").agg(F.sum("occurrences").alias("violations"))
         .withColumn("check", F.lit("primary_key")),
-        check_unique_keys(t).groupBy(table_of_rule.alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("unique")),
-        check_not_null(t).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("not_null")),
-        check_ranges(t).groupBy(table_of_rule.alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("range")),
-        check_domains(t).groupBy(table_of_rule.alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("domain")),
+        check_unique_keys(t).groupBy(F.split(F.col("rule"), r"\.").getItem(0).alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("violations")).withColumn("check", F.lit("unique")),
         check_foreign_keys(t).groupBy(F.split(F.col("reference"), r"\.").getItem(0).alias("table_name"))
         .agg(F.count(F.lit(1)).alias("violations")).withColumn("check", F.lit("foreign_key")),
-        check_widths(t).groupBy(table_of_rule.alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-        .withColumn("check", F.lit("width")),
     ]
-    return _union([p.select("table_name", "check", F.col("violations").cast("bigint").alias("violations"))
-                   for p in parts])
+    out = _union([p.select("table_name", "check", F.col("violations").cast("bigint").alias("violations"))
+                  for p in parts])
+    return out.filter(F.col("violations") > 0)
 
 
 def _count_by_table(sql: str, table_expr: str, check: str, measure: str = "COUNT(*)") -> str:
