@@ -17,7 +17,8 @@ one or more per delivery) and each rule keeps its per-key state with
 
 Per-key state is small (a status, a price, a balance, a last seq).  A key's
 rows within one micro-batch are handed to Python together, which
-``maxFilesPerTrigger`` bounds.
+``maxFilesPerTrigger`` bounds; only the columns a rule reads cross into
+Python.
 
 The ``*_stream`` functions run a stream to the end of the available files
 and return the final result as a DataFrame.
@@ -200,7 +201,7 @@ def order_rule_updates(events: DataFrame, t: ShopTables) -> DataFrame:
     """Streaming notifications and order states from payment and shipment updates."""
     relevant = events.filter(F.col("kind").isin("payment_update", "shipment_update") & F.col("order_id").isNotNull())
     joined = relevant.join(_order_start(t), "order_id", "left").fillna(
-        False, subset=["__has_pay", "__has_ship", "__has_order"])
+        False, subset=["__has_pay", "__has_ship", "__has_order"]).select("order_id", *_ORDER_COLS)
     return joined.groupBy("order_id").applyInPandasWithState(
         _order_rules, ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -264,7 +265,7 @@ def price_audit_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_d
     """Audit rows of price changes that alter a product's price, as a stream."""
     stored = t.product.groupBy("product_id").agg(F.min("price").alias("__stored_price"))
     events = feed_stream(spark, feed_dir, max_files_per_trigger).filter(F.col("kind") == "price_change").join(
-        stored, "product_id")
+        stored, "product_id").select("product_id", "seq", "ts", "price", "changed_by", "__stored_price")
     audited = events.groupBy("product_id").applyInPandasWithState(
         _price_rules, PRICE_OUTPUT, PRICE_STATE, "append", GroupStateTimeout.NoTimeout)
     return _run(spark, audited, work_dir)
@@ -315,7 +316,8 @@ def _stock_rules(key, pdfs, state: GroupState):
 
 def stock_updates(events: DataFrame, t: ShopTables) -> DataFrame:
     stored = t.product.groupBy("product_id").agg(F.min("stock_quantity").alias("__stored_stock"))
-    adjusts = events.filter(F.col("kind") == "stock_adjust").join(stored, "product_id")
+    adjusts = events.filter(F.col("kind") == "stock_adjust").join(stored, "product_id").select(
+        "product_id", "seq", "quantity", "__stored_stock")
     return adjusts.groupBy("product_id").applyInPandasWithState(
         _stock_rules, STOCK_OUTPUT, STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -375,7 +377,8 @@ def cart_updates(events: DataFrame, t: ShopTables) -> DataFrame:
     products = t.product.select("product_id").distinct().withColumn("__product", F.lit(True))
     joined = (adds.join(stored, ["cart_id", "product_id"], "left").join(carts, "cart_id", "left")
               .join(products, "product_id", "left")
-              .withColumn("__known", F.coalesce(F.col("__cart") & F.col("__product"), F.lit(False))))
+              .withColumn("__known", F.coalesce(F.col("__cart") & F.col("__product"), F.lit(False)))
+              .select("cart_id", "product_id", "seq", "ts", "quantity", "__stored_qty", "__known"))
     return joined.groupBy("cart_id", "product_id").applyInPandasWithState(
         _cart_rules, CART_OUTPUT, CART_STATE, "append", GroupStateTimeout.NoTimeout)
 
