@@ -459,3 +459,8 @@ def run_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
 def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Change-feed events that arrived after a later-stamped event, with their lag."""
     return feed_reports.late_event_report(_tables(spark, root))
+
+
+def run_seller_fulfilment_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and courier, delivered orders and the share delivered within three days."""
+    return reports.seller_fulfilment_sla(_tables(spark, root))

@@ -51,8 +51,8 @@ def rating_means(t: ShopTables) -> DataFrame:
 def product_avg_ratings(t: ShopTables) -> DataFrame:
     """Mean rating of every product to 2 places; 0.00 if unreviewed.
 
-    A rounded mean of 10.00 or more does not fit ``decimal(3,2)``; like the
-    reference's error path it becomes 0.00.
+    A rounded mean of 10.00 or more does not fit ``decimal(3,2)`` and is
+    reported as 0.00, the value for "no valid rating".
     """
     return (
         t.product.select("product_id")

@@ -34,6 +34,7 @@ CASES = [
     (reports.cart_abandonment, reports.CART_ABANDONMENT_SQL),
     (reports.product_profitability, reports.PRODUCT_PROFITABILITY_SQL),
     (reports.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
+    (reports.seller_fulfilment_sla, reports.SELLER_FULFILMENT_SLA_SQL),
 ]
 
 
