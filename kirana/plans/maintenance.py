@@ -26,9 +26,9 @@ def cascade_delete_users(t: ShopTables) -> JobResult:
     reviews_left = t.review.join(doomed, "user_id", "left_anti")
 
     def removed(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-        return before.agg(F.count(F.lit(1)).alias("b")).join(
-            after.agg(F.count(F.lit(1)).alias("a")), how="inner", on=F.lit(True)
-        ).select(F.lit(name).alias("table_name"), (F.col("b") - F.col("a")).cast("bigint").alias("rows_deleted"))
+        remaining = after.agg(F.count(F.lit(1))).scalar()
+        return before.agg(F.count(F.lit(1)).alias("b")).select(
+            F.lit(name).alias("table_name"), (F.col("b") - remaining).cast("bigint").alias("rows_deleted"))
 
     report = (
         removed("users", t.users, users_left)

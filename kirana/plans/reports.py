@@ -237,13 +237,13 @@ def above_average_customers(t: ShopTables) -> DataFrame:
     (``sum_u * N > S * n_u``), so no rounding can flip it.
     """
     live = t.shop_order.filter(is_live()).select("user_id", "total_amount")
-    overall = live.agg(F.sum("total_amount").alias("__all_sum"), F.count("total_amount").alias("__all_n"))
+    all_sum = live.agg(F.sum("total_amount")).scalar()
+    all_n = live.agg(F.count("total_amount")).scalar()
     per_user = live.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("__sum"),
         F.count("total_amount").alias("__n"),
     )
-    # ``overall`` is a single aggregate row; broadcasting it is a scalar subquery.
-    joined = per_user.join(F.broadcast(overall), how="inner", on=F.lit(True))
+    joined = per_user.withColumn("__all_sum", all_sum).withColumn("__all_n", all_n)
     above = joined.filter(
         F.col("__sum").cast("decimal(24,2)") * F.col("__all_n").cast("decimal(19,0)")
         > F.col("__all_sum").cast("decimal(24,2)") * F.col("__n").cast("decimal(19,0)")
@@ -409,8 +409,7 @@ def customer_lifetime_value(t: ShopTables) -> DataFrame:
     )
     positioned = global_position(per_user, [F.col("lifetime_value").desc(), F.col("user_id").asc()], "__pos")
     ranked = tie_rank(positioned, "__pos", ["lifetime_value"], "__rank")
-    total = per_user.agg(F.count(F.lit(1)).alias("__total"))
-    ranked = ranked.join(F.broadcast(total), how="inner", on=F.lit(True))
+    ranked = ranked.withColumn("__total", per_user.agg(F.count(F.lit(1))).scalar())
     return ranked.select(
         "user_id", "name", "email", "total_orders", "lifetime_value",
         F.col("__rank").cast("int").alias("customer_rank"),

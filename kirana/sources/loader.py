@@ -70,9 +70,9 @@ def load_shop_tables(t: ShopTables) -> JobResult:
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(_first_null(LOAD_REQUIRED[name]).isNotNull()).alias("rows_quarantined"),
         )
-        written = loadable.agg(F.count(F.lit(1)).alias("rows_written"))
-        reports.append(read.join(written, how="inner", on=F.lit(True)).select(
-            F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", "rows_written"
+        written = loadable.agg(F.count(F.lit(1))).scalar()
+        reports.append(read.select(
+            F.lit(name).alias("table_name"), "rows_read", "rows_quarantined", written.alias("rows_written")
         ))
     report = reports[0]
     for r in reports[1:]:
