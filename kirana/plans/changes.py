@@ -88,6 +88,30 @@ def _replace(df: DataFrame, key: str, changes: DataFrame, cols: dict[str, str])
     ])
 
 
+def guard_stock(changes: DataFrame, new_stock: str = "new_stock") -> tuple[DataFrame, DataFrame]:
+    """Split stock changes into those that keep stock at 0 or more and those that do not.
+
+    ``changes`` carries the proposed ``new_stock``; the refused part gets
+    ``reason = 'negative_stock'``.  A null proposal is neither (it is kept).
+    """
+    bad = F.col(new_stock) < 0
+    return (changes.filter(~bad | F.col(new_stock).isNull()),
+            changes.filter(bad).withColumn("reason", F.lit("negative_stock")))
+
+
+def validate_total_changes(t: ShopTables, proposals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split proposed order totals (order_id, total_amount) into accepted and refused.
+
+    A proposed total more than 0.01 away from the order's line total is
+    refused with reason 'total_mismatch'; a gap of exactly 0.01 passes.
+    """
+    checked = proposals.join(line_totals(t), "order_id", "left").withColumn(
+        "line_total", F.coalesce("line_total", wide_money(F.lit(0))))
+    bad = F.abs(F.col("total_amount") - F.col("line_total")) > F.lit(Decimal("0.01"))
+    return (checked.filter(~bad).drop("line_total"),
+            checked.filter(bad).withColumn("reason", F.lit("total_mismatch")))
+
+
 # --------------------------------------------------------------------------- orders
 
 

@@ -11,9 +11,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.quality import PRIMARY_KEYS, RESTRICT_EDGES
 from kirana.plans.results import JobResult
 from kirana.sources.tables import ShopTables
 
+# References that delete the child with its parent (ON DELETE CASCADE), in dependency order.
+CASCADE_EDGES: tuple[tuple[str, str, str], ...] = (
+    ("cart", "user_id", "users"),
+    ("review", "user_id", "users"),
+    ("review", "product_id", "product"),
+    ("order_item", "order_id", "shop_order"),
+    ("cart_item", "cart_id", "cart"),
+)
+
+
+def blocked_keys(t: ShopTables, table: str, keys: DataFrame) -> DataFrame:
+    """Keys of ``table`` (column named like its key) still referenced through a blocking edge.
+
+    One row per key and blocking edge with the number of referencing rows.
+    """
+    key = PRIMARY_KEYS[table]
+    frames = []
+    for child, column, parent in RESTRICT_EDGES:
+        if parent != table:
+            continue
+        refs = t[child].groupBy(F.col(column).alias(key)).agg(F.count(F.lit(1)).alias("blocking_rows"))
+        frames.append(keys.select(key).distinct().join(refs, key).withColumn("edge", F.lit(f"{child}.{column}")))
+    if not frames:
+        return keys.select(key).limit(0).withColumn("blocking_rows", F.lit(0).cast("bigint")).withColumn(
+            "edge", F.lit(None).cast("string"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def cascade_delete(t: ShopTables, table: str, keys: DataFrame) -> JobResult:
+    """Delete ``keys`` of ``table`` unless a blocking reference holds them, cascading to children.
+
+    Blocked keys are not deleted and are reported in ``blocked``.  Deleted
+    rows follow the cascade edges in dependency order (users to carts to
+    cart lines, users and products to reviews, orders to their lines).
+    """
+    key = PRIMARY_KEYS[table]
+    blocked = blocked_keys(t, table, keys)
+    doomed = {table: keys.select(key).distinct().join(blocked.select(key), key, "left_anti")}
+    for child, column, parent in CASCADE_EDGES:
+        if parent in doomed:
+            gone = t[child].join(doomed[parent].withColumnRenamed(PRIMARY_KEYS[parent], column), column,
+                                 "left_semi").select(PRIMARY_KEYS[child])
+            doomed[child] = gone if child not in doomed else doomed[child].unionByName(gone).distinct()
+    kept = {name: t[name].join(ids, PRIMARY_KEYS[name], "left_anti") for name, ids in doomed.items()}
+    report = None
+    for name, ids in doomed.items():
+        one = ids.agg(F.count(F.lit(1)).alias("rows_deleted")).select(F.lit(name).alias("table_name"), "rows_deleted")
+        report = one if report is None else report.unionByName(one)
+    return JobResult(report, {**kept, "blocked": blocked})
+
 
 def cascade_delete_users(t: ShopTables) -> JobResult:
     """Delete every user without an order, with their carts, cart lines and reviews."""

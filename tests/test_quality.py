@@ -88,3 +88,50 @@ def test_loader_writes_and_reruns_identically(spark, odd_dir, scratch):
     for name, r in rep.items():
         assert r.rows_written <= r.rows_read - r.rows_quarantined
         assert spark.read.parquet(f"{scratch}/a/{name}").count() == r.rows_written
+
+
+def test_cascade_delete_respects_blocks(spark, tiny_dir):
+    from kirana.plans import maintenance
+
+    t = ShopTables.read(spark, tiny_dir)
+    buyers = t.shop_order.select("user_id").distinct().orderBy("user_id").limit(2)
+    idle = t.users.join(t.shop_order.select("user_id"), "user_id", "left_anti").select("user_id").orderBy("user_id").limit(2)
+    res = maintenance.cascade_delete(t, "users", buyers.unionByName(idle))
+    blocked = {r.user_id for r in res["blocked"].collect()}
+    assert blocked == {r.user_id for r in buyers.collect()}
+    deleted = {r.table_name: r.rows_deleted for r in res.report.collect()}
+    assert deleted["users"] == idle.count()
+    left = {r.user_id for r in res["users"].collect()}
+    assert not ({r.user_id for r in idle.collect()} & left)
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kirana.sources.defaults import with_defaults
+
+    df = spark.createDataFrame([(1, 2, None)], "order_id long, user_id long, order_status string")
+    now = dt.datetime(2024, 6, 15, 12)
+    row = with_defaults(df, "shop_order", F.lit(now)).first()
+    assert row.order_status is None and row.order_date == now and row.updated_at == now
+    assert row.total_amount is None
+
+
+def test_guard_stock_and_total_changes(spark, tiny_dir):
+    from decimal import Decimal
+
+    from kirana.functions.metrics import order_totals
+    from kirana.plans import changes
+
+    kept, refused = changes.guard_stock(spark.createDataFrame([(1, 0), (2, -1), (3, None)], "product_id long, new_stock int"))
+    assert sorted(r.product_id for r in kept.collect()) == [1, 3]
+    assert [r.reason for r in refused.collect()] == ["negative_stock"]
+    t = ShopTables.read(spark, tiny_dir)
+    first = order_totals(t).orderBy("order_id").first()
+    props = spark.createDataFrame([(first.order_id, first.order_total + Decimal("0.01")),
+                                   (first.order_id, first.order_total + Decimal("0.02"))],
+                                  "order_id long, total_amount decimal(18,2)")
+    ok, bad = changes.validate_total_changes(t, props)
+    assert ok.count() == 1 and bad.count() == 1
