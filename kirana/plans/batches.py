@@ -6,7 +6,8 @@ outputs under one folder; a step whose outputs are complete (marked by a
 ``_DONE`` file of its own) is not run again, so a job stopped half-way
 resumes at the first unfinished step and produces the same tables.
 Between steps the tables are re-read from what was written, which also cuts
-the lineage of the plans.
+the lineage of the plans.  The feed itself is de-duplicated once, in the
+first step, and every later step reads that copy.
 
 Policy for the whole feed: events of one kind are applied in seq order per
 key, and kinds are applied in dependency order (sign-ups, cart additions,
@@ -107,6 +108,13 @@ class StepRunner:
         return self.spark.read.schema(EVENT_TABLES[name]).parquet(*paths)
 
 
+def _feed_step(t: ShopTables) -> JobResult:
+    """The feed with redelivered copies dropped, written once for every later step."""
+    usable = t.change_feed.dropDuplicates(["seq"])
+    counts = usable.groupBy("kind").agg(F.count(F.lit(1)).alias("events"))
+    return JobResult(counts, {"change_feed": usable})
+
+
 def replay_change_feed(spark: SparkSession, t: ShopTables, out_dir: str) -> DataFrame:
     """Apply the whole change feed to the stored tables; returns rows written per step and output.
 
@@ -115,6 +123,7 @@ def replay_change_feed(spark: SparkSession, t: ShopTables, out_dir: str) -> Data
     step.
     """
     steps = StepRunner(spark, t, out_dir)
+    steps.run("feed", _feed_step, keep=("change_feed",))
     steps.run("signups", changes.register_users, keep=("users", "cart", "rejected"))
     steps.run("cart_additions", changes.merge_cart_items, keep=("cart_item", "rejected"))
     steps.run("price_changes", _price_step, keep=("product",))
@@ -135,6 +144,7 @@ def order_lifecycle(spark: SparkSession, t: ShopTables, out_dir: str, as_of: dt.
                     reprice_category: str = "Electronics") -> DataFrame:
     """Sign-up, cart merge, checkout, payment, dispatch, delivery, review and repricing as one dated batch."""
     steps = StepRunner(spark, t, out_dir)
+    steps.run("feed", _feed_step, keep=("change_feed",))
     steps.run("signups", changes.register_users, keep=("users", "cart", "rejected"))
     steps.run("cart_merge", changes.merge_cart_items, keep=("cart_item", "rejected"))
     steps.run("checkout", checkout.place_orders,

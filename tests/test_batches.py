@@ -14,7 +14,7 @@ def test_replay_runs_and_resumes(spark, tiny_dir, scratch):
     t = ShopTables.read(spark, tiny_dir)
     first = _summary(batches.replay_change_feed(spark, t, f"{scratch}/replay"))
     steps = {s for s, _, _ in first}
-    assert steps == {"signups", "cart_additions", "price_changes", "stock_adjustments", "checkouts", "payments",
+    assert steps == {"feed", "signups", "cart_additions", "price_changes", "stock_adjustments", "checkouts", "payments",
                      "deliveries"}
     again = _summary(batches.replay_change_feed(spark, t, f"{scratch}/replay"))
     assert again == first
