@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -64,3 +66,22 @@ def test_positions_ranks_and_ntile(spark):
     want_k = df.select("id", F.row_number().over(
         Window.partitionBy("g").orderBy(F.col("score").desc(), F.col("id"))).alias("kp"))
     assert sorted(tuple(r) for r in kp.select("id", "kp").collect()) == sorted(tuple(r) for r in want_k.collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(-4, 9))), min_size=1, max_size=60),
+       st.sampled_from([1, 2, 5, 64]))
+def test_ordered_scan_property(spark, events, width):
+    rows = [(k, i + 1, v) for i, (k, v) in enumerate(events)]
+    df = spark.createDataFrame(rows, "k long, seq long, v int")
+    got = ordered_scan(df, ["k"], "seq", [
+        Prefix("prev", "last", F.col("v")), Prefix("nn", "last_non_null", F.col("v")),
+        Prefix("mx", "max", F.col("v"), inclusive=True), Prefix("run", "sum", F.col("v"), inclusive=True),
+    ], bucket_width=width)
+    want, state = [], {}
+    for k, seq, v in rows:
+        prev, nn, mx, run = state.get(k, (None, None, None, 0))
+        new_mx = v if mx is None else (mx if v is None else max(mx, v))
+        want.append((k, seq, prev, nn, new_mx, run + (v or 0)))
+        state[k] = (v, v if v is not None else nn, new_mx, run + (v or 0))
+    assert sorted(tuple(r) for r in got.select("k", "seq", "prev", "nn", "mx", "run").collect()) == sorted(want)
