@@ -29,7 +29,7 @@ import regex
 #: How byte-level BPE cuts a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def byte_letters() -> dict[str, int]:

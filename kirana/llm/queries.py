@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import decontamination, licences, sharding, simhash, token_store
+from kirana.llm import (decontamination, licences, quality_classifier, quality_rules, repeats, sharding, simhash,
+                        token_store)
 from kirana.llm.bpe import PrefixBpe
 from kirana.llm.textmap import map_texts
 from kirana.session import scratch_path
@@ -20,6 +21,8 @@ from kirana.session import scratch_path
 #: Byte-level BPE definition, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Least score of a document that counts as good text.
+GOOD_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -102,3 +105,34 @@ def find_contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is set aside for measuring and never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids of the documents labelled as good text, without those set aside."""
+    labels = read_table(spark, sf_dir, "labels")
+    return labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).select("doc_id")
+
+
+def classify_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good text, learned from trusted and unlabelled documents."""
+    scored = quality_classifier.score_quality(
+        read_table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir), ["doc_id"])
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's rule counts, its likeness to trusted text and whether it stays."""
+    docs = read_table(spark, sf_dir, "documents")
+    weights = quality_rules.learn_weights(docs, trusted_documents(spark, sf_dir))
+    return quality_rules.score_documents(docs, weights, ["doc_id"])
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    return repeats.repeat_digests(read_table(spark, sf_dir, "documents"))

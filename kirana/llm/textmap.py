@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Takes the texts of a batch (None for null) and returns the new columns.
+#: Takes the texts of a batch (None for null), and the columns named in ``also``, and returns the new columns.
 Worker = Callable[[list], Sequence]
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns: str,
-              start: Callable[[], Worker]) -> DataFrame:
+              start: Callable[[], Worker], also: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns of ``docs`` plus ``new_columns`` (a DDL string) computed from the text.
 
     ``start`` runs once per task and returns the worker.
@@ -32,9 +32,10 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = start()
         for batch in batches:
-            made = worker(batch.column(kept).to_pylist())
+            made = worker(*[c.to_pylist() for c in batch.columns[kept:]])
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, type=arrow_schema.field(kept + i).type)
                       for i, x in enumerate(made)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], schema=arrow_schema)
 
-    return docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("__text")).mapInArrow(run, schema)
+    return docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("__text"),
+                       *[F.col(c).alias(f"__also_{c}") for c in also]).mapInArrow(run, schema)

@@ -27,11 +27,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from kirana.llm.bpe import Remembered, safe_parts
+from kirana.llm.bpe import REMEMBERED, safe_parts
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
 SELECT_EVERY = 64
+#: Texts are cut and looked up together until they hold this many characters.
+LOOKUP_CHARS = 1 << 20
 BLOCK_SCHEMA = ("part int, block int, doc_ids array<long>, width int, ids binary, n_ids long, low_bits int, "
                 "low binary, high binary, samples array<long>")
 
@@ -79,6 +81,47 @@ class EliasFano:
         return (ones - np.arange(self.count)) << self.low_bits | self._low(0, self.count)
 
 
+class PartEncoder:
+    """The ``tokenizers`` library behind a table of parts already seen, whose size is bounded."""
+
+    def __init__(self, definition: str, kind: np.dtype):
+        self.encoder, self.kind = Tokenizer.from_str(definition), kind
+        self.encoder.no_truncation()
+        self.encoder.no_padding()
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        cut = [safe_parts(t) if t else [] for t in texts]
+        cut = [[p[0], *[" " + x for x in p[1:]]] if p else p for p in cut]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = [p for p in set().union(*cut) if p not in self.known]
+        if new:
+            made = self.encoder.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, owner = np.array(made.ids, dtype=self.kind), np.array(made.word_ids)
+            ends = np.searchsorted(owner, np.arange(len(new)), side="right").tolist()
+            data, size = ids.tobytes(), self.kind.itemsize
+            self.known.update((p, data[a * size:b * size]) for p, a, b in zip(new, [0, *ends], ends))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+
+
+def _together(batches):
+    """Ids and texts of consecutive documents, about LOOKUP_CHARS characters at a time."""
+    ids: list = []
+    texts: list = []
+    chars = 0
+    for batch in batches:
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            ids.append(doc_id)
+            texts.append(text)
+            chars += len(text or "")
+            if chars >= LOOKUP_CHARS:
+                yield ids, texts
+                ids, texts, chars = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                 text_col: str = "text") -> None:
     """Encode the documents with a tokenizer (the text of its file) and write the store to ``path``."""
@@ -89,12 +132,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
     def run(batches):
         from pyspark import TaskContext
 
-        encoder = Tokenizer.from_str(definition.value)
-        encoder.no_truncation()
-        encoder.no_padding()
         kind = np.dtype(f"<u{width}")
-        known = Remembered(lambda part: np.array(encoder.encode(part, add_special_tokens=False).ids, dtype=kind).tobytes())
-        end, block = np.array([end_id], dtype=kind).tobytes(), 0
+        encoder, end, block = PartEncoder(definition.value, kind), np.array([end_id], dtype=kind).tobytes(), 0
         doc_ids: list = []
         pieces: list[bytes] = []
         ends: list[int] = []
@@ -107,15 +146,11 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
                    "high": marks.high, "samples": marks.samples}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                data = end
-                if text:
-                    parts = safe_parts(text)
-                    data = b"".join([known[parts[0]], *[known[" " + p] for p in parts[1:]], end])
+        for ids, texts in _together(batches):
+            for doc_id, data in zip(ids, encoder.encode(texts)):
                 doc_ids.append(doc_id)
-                pieces.append(data)
-                filled += len(data) // width
+                pieces += [data, end]
+                filled += len(data) // width + 1
                 ends.append(filled)
                 if filled >= BLOCK_IDS:
                     yield close()
