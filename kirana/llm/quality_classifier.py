@@ -37,6 +37,8 @@ BANDS = len(SHARES) + 1
 MEASURES = 10
 WIDTH = BANDS * MEASURES + 1
 RIDGES = [1e-4, 1e-3, 1e-2, 1e-1, 1.0]
+#: Added to the ridge, divided by the number of trusted texts: few texts allow only a plain fit.
+LEAST_RIDGE = 10.0
 SCORE_STEPS = 100
 #: Least share of trusted text above a score for the prior's estimate there to count.
 LEAST_TAIL = 0.7
@@ -94,10 +96,11 @@ def _moments(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(every: np.ndarray, trusted: np.ndarray, prior: float) -> np.ndarray:
     """Weights of least risk whose estimated risk on bad text is not negative."""
+    least = LEAST_RIDGE / trusted[-1, -1]
     every, trusted = every / every[-1, -1], trusted / trusted[-1, -1]
     weights = np.zeros(WIDTH)
-    for ridge in RIDGES:
-        weights = np.linalg.solve(every + ridge * np.eye(WIDTH), 2 * prior * trusted[-1] - every[-1])
+    for ridge in (least + r for r in RIDGES):
+        weights = np.linalg.solve(every + np.diag([ridge] * (WIDTH - 1) + [1e-9]), 2 * prior * trusted[-1] - every[-1])
         as_bad = [(1 + 2 * m[-1] @ weights + weights @ m @ weights) / 4 for m in (every, trusted)]
         if as_bad[0] >= prior * as_bad[1]:
             break

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.session import cut_lineage
+
 BINS = 8192
 MAX_TRUSTED = 20_000
 #: Lowest mean log-likelihood ratio per word or pair of a document that stays.
@@ -91,7 +93,7 @@ def learn_weights(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
         F.xxhash64(id_col), id_col).limit(MAX_TRUSTED).withColumn("__trusted", F.lit(1))
     marked = docs.select(id_col, split_words(F.col(text_col)).alias("words")).join(F.broadcast(chosen), id_col, "left")
     bins = marked.select("__trusted", F.explode(_bins(F.col("words"))).alias("bin"))
-    counts = bins.groupBy("bin").agg(F.count("*").alias("raw"), F.count("__trusted").alias("trusted"))
+    counts = cut_lineage(bins.groupBy("bin").agg(F.count("*").alias("raw"), F.count("__trusted").alias("trusted")))
     every = docs.sparkSession.range(BINS).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left").select(
         "bin", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"), (F.coalesce("trusted", F.lit(0)) + 1).alias("trusted"))
     total = every.agg(F.sum("raw").alias("all_raw"), F.sum("trusted").alias("all_trusted"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import (decontamination, licences, quality_classifier, quality_rules, repeats, sharding, simhash,
+from kirana.llm import (decontamination, licences, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash,
                         token_store)
 from kirana.llm.bpe import PrefixBpe
 from kirana.llm.textmap import map_texts
@@ -136,3 +136,16 @@ def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of the rest."""
     return repeats.repeat_digests(read_table(spark, sf_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest cover what its form alone shows."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"), ["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
