@@ -135,3 +135,9 @@ class PrefixBpe:
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def prefix_bpe(definition: str) -> PrefixBpe:
+    """One encoder per worker process, so that its tasks share what was seen."""
+    return PrefixBpe(definition)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm import (decontamination, licences, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash,
                         token_store)
-from kirana.llm.bpe import PrefixBpe
+from kirana.llm.bpe import prefix_bpe
 from kirana.llm.textmap import map_texts
 from kirana.session import scratch_path
 
@@ -77,7 +77,7 @@ def encoded_digests(docs: DataFrame, keep: list[str], tokenizer: str) -> DataFra
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start():
-        bpe = PrefixBpe(definition.value)
+        bpe = prefix_bpe(definition.value)
         decimal = {i: str(i) for i in bpe.token_bytes}
 
         def digest(text: str) -> str:

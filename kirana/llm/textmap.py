@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Takes the texts of a batch (None for null), and the columns named in ``also``, and returns the new columns.
 Worker = Callable[[list], Sequence]
+#: Rows that a worker gets at once.
+ROWS = 1024
+
+
+def _values(column: pa.Array) -> list:
+    """The values of a column; lists of 64-bit numbers stay numpy arrays (None for null)."""
+    if not (pa.types.is_list(column.type) and column.type.value_type == pa.int64()):
+        return column.to_pylist()
+    ends, numbers = column.offsets.to_pylist(), np.asarray(column.values)
+    return [numbers[a:b] if valid else None for a, b, valid in zip(ends, ends[1:], column.is_valid().to_pylist())]
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns: str,
@@ -31,8 +42,8 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = start()
-        for batch in batches:
-            made = worker(*[c.to_pylist() for c in batch.columns[kept:]])
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+            made = worker(*map(_values, batch.columns[kept:]))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, type=arrow_schema.field(kept + i).type)
                       for i, x in enumerate(made)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], schema=arrow_schema)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,12 @@ class PartEncoder:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
+@lru_cache(maxsize=1)
+def part_encoder(definition: str, width: int) -> PartEncoder:
+    """One encoder per worker process, so that its tasks share what was seen."""
+    return PartEncoder(definition, np.dtype(f"<u{width}"))
+
+
 def _together(batches):
     """Ids and texts of consecutive documents, about LOOKUP_CHARS characters at a time."""
     ids: list = []
@@ -133,7 +140,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
         from pyspark import TaskContext
 
         kind = np.dtype(f"<u{width}")
-        encoder, end, block = PartEncoder(definition.value, kind), np.array([end_id], dtype=kind).tobytes(), 0
+        encoder, end, block = part_encoder(definition.value, width), np.array([end_id], dtype=kind).tobytes(), 0
         doc_ids: list = []
         pieces: list[bytes] = []
         ends: list[int] = []
