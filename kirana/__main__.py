@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from kirana import entrypoints
@@ -23,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", nargs="?")
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="new folder for the result, or for all outputs of a job, as Parquet")
     parser.add_argument("--list", action="store_true", help="list the available reports and jobs")
     args = parser.parse_args(argv)
     jobs = available()
@@ -33,9 +34,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in jobs or not args.tables:
         parser.error(f"unknown name {args.name!r} or missing tables folder")
     spark = build_session()
-    df = jobs[args.name](spark, args.tables)
-    if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+    job = jobs[args.name]
+    if args.out and "out" in inspect.signature(job).parameters:
+        df = job(spark, args.tables, args.out)
+    else:
+        df = job(spark, args.tables)
+        if args.out:
+            df.write.parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -3,6 +3,11 @@
 Every function here takes a Spark session and the folder holding the shop
 tables (one Parquet file per table) and returns the job's main result as a
 DataFrame.  They are what the command line (``python -m kirana``) runs.
+
+Jobs that change tables take a new folder ``out`` as well and write all their
+outputs there: changed tables, notifications, rejected requests and the report
+that they return.  Without ``out`` they use a new folder under the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kirana.functions import metrics
 from kirana.operators import quality
 from kirana.plans import batches, changes, checkout, feed_reports, maintenance, operational, reports, stock, views
+from kirana.plans.results import JobResult
 from kirana.sources import loader
 from kirana.session import scratch_path
 from kirana.sources.tables import ShopTables
@@ -22,6 +28,10 @@ def _tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables.read(spark, root)
 
 
+def _stored(spark: SparkSession, result: JobResult, out: str | None, name: str) -> DataFrame:
+    return result.store(out or scratch_path(spark, name))
+
+
 def run_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """views.order_summary over the tables in ``root``."""
     return views.order_summary(_tables(spark, root))
@@ -227,9 +237,11 @@ def run_check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_primary_keys(_tables(spark, root))
 
 
-def run_check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+def run_check_unique_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """quality.check_unique_keys over the tables in ``root``."""
-    return quality.check_unique_keys(_tables(spark, root))
+    t = _tables(spark, root)
+    result = JobResult(quality.check_unique_keys(t), quality.unique_key_splits(t))
+    return _stored(spark, result, out, "check_unique_keys")
 
 
 def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -267,34 +279,34 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_tables(spark, root))
 
 
-def run_cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
+def run_cascade_delete_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows removed per table when users without orders are deleted."""
-    return maintenance.cascade_delete_users(_tables(spark, root)).report
+    return _stored(spark, maintenance.cascade_delete_users(_tables(spark, root)), out, "cascade_delete_users")
 
 
-def run_quarantine_change_feed(spark: SparkSession, root: str) -> DataFrame:
+def run_quarantine_change_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantined change-feed rows with their reason."""
-    return loader.quarantine_change_feed(_tables(spark, root).change_feed).report
+    return _stored(spark, loader.quarantine_change_feed(_tables(spark, root).change_feed), out, "quarantine_change_feed")
 
 
-def run_load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+def run_load_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-table load counts (read, quarantined, written) of the raw exports."""
-    return loader.load_shop_tables(_tables(spark, root)).report
+    return _stored(spark, loader.load_shop_tables(_tables(spark, root)), out, "load_shop_tables")
 
 
-def run_adjust_stock(spark: SparkSession, root: str) -> DataFrame:
+def run_adjust_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock adjustments applied in seq order, with outcome per request."""
-    return stock.adjust_stock(_tables(spark, root)).report
+    return _stored(spark, stock.adjust_stock(_tables(spark, root)), out, "adjust_stock")
 
 
-def run_restock_with_cap(spark: SparkSession, root: str) -> DataFrame:
+def run_restock_with_cap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stock adjustments with an upper cap of 200, outcome per request."""
-    return stock.restock_with_cap(_tables(spark, root)).report
+    return _stored(spark, stock.restock_with_cap(_tables(spark, root)), out, "restock_with_cap")
 
 
-def run_top_up_stock(spark: SparkSession, root: str) -> DataFrame:
+def run_top_up_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every product's stock raised to at least 20."""
-    return stock.top_up_stock(_tables(spark, root)).report
+    return _stored(spark, stock.top_up_stock(_tables(spark, root)), out, "top_up_stock")
 
 
 def run_order_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -307,9 +319,9 @@ def run_validate_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return changes.validate_order_totals(_tables(spark, root))
 
 
-def run_price_audit(spark: SparkSession, root: str) -> DataFrame:
+def run_price_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit rows of price changes that alter a price."""
-    return changes.price_audit(_tables(spark, root)).report
+    return _stored(spark, changes.price_audit(_tables(spark, root)), out, "price_audit")
 
 
 def run_preview_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -322,9 +334,9 @@ def run_touch_products(spark: SparkSession, root: str) -> DataFrame:
     return changes.touch_products(_tables(spark, root))
 
 
-def run_reprice_category(spark: SparkSession, root: str) -> DataFrame:
+def run_reprice_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Electronics prices raised by 10%, rounded to cents."""
-    return changes.reprice_category(_tables(spark, root)).report
+    return _stored(spark, changes.reprice_category(_tables(spark, root)), out, "reprice_category")
 
 
 def run_recent_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -332,24 +344,24 @@ def run_recent_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.recent_price_changes(_tables(spark, root))
 
 
-def run_apply_payments(spark: SparkSession, root: str) -> DataFrame:
+def run_apply_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Payment changes that complete a payment, with the order status after."""
-    return changes.apply_payments(_tables(spark, root)).report
+    return _stored(spark, changes.apply_payments(_tables(spark, root)), out, "apply_payments")
 
 
-def run_settle_latest_payments(spark: SparkSession, root: str) -> DataFrame:
+def run_settle_latest_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pending payment of each user's newest order settled."""
-    return changes.settle_latest_payments(_tables(spark, root)).report
+    return _stored(spark, changes.settle_latest_payments(_tables(spark, root)), out, "settle_latest_payments")
 
 
-def run_dispatch_shipments(spark: SparkSession, root: str) -> DataFrame:
+def run_dispatch_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pending shipments dispatched, with their notifications."""
-    return changes.dispatch_shipments(_tables(spark, root)).report
+    return _stored(spark, changes.dispatch_shipments(_tables(spark, root)), out, "dispatch_shipments")
 
 
-def run_apply_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def run_apply_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Shipment changes into delivered, with the delivery date."""
-    return changes.apply_deliveries(_tables(spark, root)).report
+    return _stored(spark, changes.apply_deliveries(_tables(spark, root)), out, "apply_deliveries")
 
 
 def run_notification_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -357,9 +369,9 @@ def run_notification_timeline(spark: SparkSession, root: str) -> DataFrame:
     return changes.notification_timeline(_tables(spark, root))
 
 
-def run_merge_cart_items(spark: SparkSession, root: str) -> DataFrame:
+def run_merge_cart_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored lines and cart additions merged per cart and product."""
-    return changes.merge_cart_items(_tables(spark, root)).report
+    return _stored(spark, changes.merge_cart_items(_tables(spark, root)), out, "merge_cart_items")
 
 
 def run_touch_carts(spark: SparkSession, root: str) -> DataFrame:
@@ -367,19 +379,19 @@ def run_touch_carts(spark: SparkSession, root: str) -> DataFrame:
     return changes.touch_carts(_tables(spark, root))
 
 
-def run_register_users(spark: SparkSession, root: str) -> DataFrame:
+def run_register_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sign-ups accepted or refused, with new user and cart ids."""
-    return changes.register_users(_tables(spark, root)).report
+    return _stored(spark, changes.register_users(_tables(spark, root)), out, "register_users")
 
 
-def run_add_reviews(spark: SparkSession, root: str) -> DataFrame:
+def run_add_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Review submissions accepted or refused with a reason."""
-    return changes.add_reviews(_tables(spark, root)).report
+    return _stored(spark, changes.add_reviews(_tables(spark, root)), out, "add_reviews")
 
 
-def run_place_orders(spark: SparkSession, root: str) -> DataFrame:
+def run_place_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Checkout requests decided in seq order, with the new order id and total of accepted ones."""
-    return checkout.place_orders(_tables(spark, root)).report
+    return _stored(spark, checkout.place_orders(_tables(spark, root)), out, "place_orders")
 
 
 def run_notification_stream(spark: SparkSession, root: str) -> DataFrame:

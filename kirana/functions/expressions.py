@@ -25,6 +25,11 @@ def is_live(status: str | Column = "order_status") -> Column:
     return col(status) != F.lit(CANCELLED)
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+
+
 def line_revenue(quantity: str | Column = "quantity", price: str | Column = "price_at_purchase") -> Column:
     """quantity * price, exact decimal."""
     return col(quantity).cast("decimal(10,0)") * col(price)

@@ -207,6 +207,15 @@ def check_unique_keys(t: ShopTables) -> DataFrame:
     return _union(frames)
 
 
+def unique_key_splits(t: ShopTables) -> dict[str, DataFrame]:
+    """Per uniqueness rule, the whole rows of its table that keep their value and those that clash."""
+    out = {}
+    for table, cols in UNIQUE_RULES:
+        name = f"{table}_{'_'.join(cols)}"
+        out[f"{name}_kept"], out[f"{name}_rejected"] = split_unique(t[table], cols, PRIMARY_KEYS[table])
+    return out
+
+
 def _unique_sql(table: str, cols: Sequence[str]) -> str:
     key = PRIMARY_KEYS[table]
     value = f"CAST({cols[0]} AS VARCHAR)" if len(cols) == 1 else " || ',' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)

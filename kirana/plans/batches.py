@@ -31,7 +31,7 @@ from kirana.sources.tables import ShopTables
 
 STEP_REPORT = T.StructType([
     T.StructField("step", T.StringType()), T.StructField("output", T.StringType()),
-    T.StructField("rows", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("path", T.StringType()),
 ])
 
 EVENT_TABLES = {"notification": NOTIFICATION, "product_price_audit": PRICE_AUDIT}
@@ -93,7 +93,7 @@ class StepRunner:
 
     def summary(self) -> DataFrame:
         frames = [self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(step).alias("step"), F.lit(out).alias("output"), "rows") for step, out, path in self.counts]
+            F.lit(step).alias("step"), F.lit(out).alias("output"), "rows", F.lit(path).alias("path")) for step, out, path in self.counts]
         if not frames:
             return self.spark.createDataFrame([], STEP_REPORT)
         out = frames[0]
@@ -129,7 +129,7 @@ def replay_change_feed(spark: SparkSession, t: ShopTables, out_dir: str) -> Data
     steps.run("price_changes", _price_step, keep=("product",))
     steps.run("stock_adjustments", stock.adjust_stock, keep=("product", "rejected"))
     steps.run("checkouts", checkout.place_orders,
-              keep=("shop_order", "order_item", "payment", "shipment", "product", "cart_item"))
+              keep=("shop_order", "order_item", "payment", "shipment", "product", "cart_item", "rejected"))
     steps.run("payments", changes.apply_payments, keep=("payment", "shop_order"))
     steps.run("deliveries", changes.apply_deliveries, keep=("shipment", "shop_order", "rejected"))
     return steps.summary()
@@ -142,13 +142,17 @@ def _price_step(t: ShopTables) -> JobResult:
 
 def order_lifecycle(spark: SparkSession, t: ShopTables, out_dir: str, as_of: dt.datetime | None = None,
                     reprice_category: str = "Electronics") -> DataFrame:
-    """Sign-up, cart merge, checkout, payment, dispatch, delivery, review and repricing as one dated batch."""
+    """Sign-up, cart merge, checkout, payment, dispatch, delivery, review and repricing as one dated batch.
+
+    ``as_of`` is the date of all its steps, by default that of the latest change in the feed.
+    """
+    as_of = as_of or t.change_feed.agg(F.max("ts")).first()[0]
     steps = StepRunner(spark, t, out_dir)
     steps.run("feed", _feed_step, keep=("change_feed",))
     steps.run("signups", changes.register_users, keep=("users", "cart", "rejected"))
     steps.run("cart_merge", changes.merge_cart_items, keep=("cart_item", "rejected"))
     steps.run("checkout", checkout.place_orders,
-              keep=("shop_order", "order_item", "payment", "shipment", "product", "cart_item"))
+              keep=("shop_order", "order_item", "payment", "shipment", "product", "cart_item", "rejected"))
     steps.run("payments", changes.apply_payments, keep=("payment", "shop_order"))
     steps.run("dispatch", lambda tt: changes.dispatch_shipments(tt, as_of), keep=("shipment",))
     steps.run("deliveries", changes.apply_deliveries, keep=("shipment", "shop_order", "rejected"))

@@ -115,7 +115,8 @@ def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
                                            "__k", "order_id", wide_money("cart_value").alias("total_amount")))
     report = judged.join(numbered.select("seq", "order_id", "total_amount"), "seq", "left").select(
         "seq", "user_id", "accepted", "reason", "order_id", "total_amount")
-    return JobResult(report, _order_tables(t, numbered))
+    rejected = judged.filter(~F.col("accepted")).select("seq", "ts", "user_id", "reason")
+    return JobResult(report, {**_order_tables(t, numbered), "rejected": rejected})
 
 
 def _order_tables(t: ShopTables, numbered: DataFrame) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions.expressions import utc_date
 from kirana.operators.scan import Prefix, ordered_scan
 from kirana.plans.stock import ADJUST_STOCK_SQL, apply_stock_changes, feed_events, stock_levels
 from kirana.sources.tables import ShopTables
@@ -29,7 +30,7 @@ def stock_ledger(t: ShopTables) -> DataFrame:
     requests = feed_events(t.change_feed, "stock_adjust", "product_id", "quantity")
     outcomes = apply_stock_changes(requests, stock_levels(t)).filter(F.col("old_stock").isNotNull())
     accepted_q = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0))
-    return outcomes.groupBy("product_id", F.to_date("ts").alias("day")).agg(
+    return outcomes.groupBy("product_id", utc_date("ts").alias("day")).agg(
         F.min_by("old_stock", "seq").alias("opening_stock"),
         F.sum(F.when(accepted_q > 0, accepted_q).otherwise(F.lit(0))).cast("bigint").alias("increases"),
         (-F.sum(F.when(accepted_q < 0, accepted_q).otherwise(F.lit(0)))).cast("bigint").alias("decreases"),

@@ -25,6 +25,7 @@ from kirana.functions.expressions import (
     line_revenue,
     percentage,
     round_half_up,
+    utc_date,
     wide_money,
 )
 from kirana.functions.sqltext import int_mean, money_mean, pct, round_div
@@ -363,7 +364,7 @@ def daily_sales_trend(t: ShopTables) -> DataFrame:
     """
     daily = (
         t.shop_order.filter(is_live())
-        .groupBy(F.to_date("order_date").alias("sale_date"))
+        .groupBy(utc_date("order_date").alias("sale_date"))
         .agg(F.count(F.lit(1)).alias("daily_orders"), F.sum("total_amount").alias("__rev"))
     )
     by_day = Window.orderBy("sale_date")
@@ -485,7 +486,7 @@ def monthly_sales(t: ShopTables) -> DataFrame:
     """Per calendar month (UTC): live orders, revenue, mean value, customers."""
     return (
         t.shop_order.filter(is_live())
-        .groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
+        .groupBy(F.date_format(utc_date("order_date"), "yyyy-MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("__rev"),
              F.count("total_amount").alias("__n"), F.count_distinct("user_id").alias("unique_customers"))
         .select("month", "total_orders", wide_money("__rev").alias("monthly_revenue"),
@@ -623,7 +624,7 @@ def cart_abandonment(t: ShopTables) -> DataFrame:
     orders = t.shop_order.groupBy("user_id").agg(F.count(F.lit(1)).alias("__orders"),
                                                 F.max("order_date").alias("__last_order"))
     factor = F.greatest(F.coalesce(F.col("__orders"), F.lit(0)), F.lit(1))
-    epoch = F.to_timestamp(F.lit("1970-01-01 00:00:00"))
+    epoch = F.timestamp_seconds(F.lit(0))
     return (
         lines.join(t.users.select("user_id", "name", "email"), "user_id")
         .join(orders, "user_id", "left")

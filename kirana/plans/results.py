@@ -2,10 +2,10 @@
 
 Jobs never mutate their inputs.  They return new versions of the tables they
 change, event logs (notifications, price audit rows) and rejected requests.
-``write`` stores every output under one folder, one Parquet dataset each, in
-overwrite mode: a rerun after a stop rewrites the same rows, because every
-decision and generated id in the jobs is a deterministic function of the
-inputs.
+``write`` stores every output under one folder, one Parquet dataset each.  It
+never replaces what is there: a rerun goes to a new folder and writes the same
+rows, because every decision and generated id in the jobs is a deterministic
+function of the inputs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ class JobResult:
         written = []
         for name, df in outputs.items():
             path = f"{out_dir.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             written.append(path)
         return written
+
+    def store(self, out_dir: str) -> DataFrame:
+        """Write every output under ``out_dir`` and return the report as read back from there."""
+        self.write(out_dir)
+        return self.report.sparkSession.read.schema(self.report.schema).parquet(f"{out_dir.rstrip('/')}/report")

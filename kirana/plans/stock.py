@@ -135,8 +135,11 @@ RESTOCK_WITH_CAP_SQL = _stock_walk_sql(200)
 
 
 def top_up_stock(t: ShopTables, floor: int = 20, as_of: dt.datetime | Column | None = None) -> JobResult:
-    """Raise every product's stock to at least ``floor``; changed rows get ``updated_at = as_of``."""
-    stamp = _as_of(as_of)
+    """Raise every product's stock to at least ``floor``; changed rows get ``updated_at = as_of``.
+
+    By default that is the latest ``updated_at`` of all products, so reruns write the same rows.
+    """
+    stamp = t.product.agg(F.max("updated_at")).scalar() if as_of is None else _as_of(as_of)
     new_stock = F.greatest(F.col("stock_quantity"), F.lit(floor))
     changed = new_stock != F.col("stock_quantity")
     report = t.product.select(
@@ -158,9 +161,7 @@ FROM product
 """
 
 
-def _as_of(as_of) -> Column:
-    if as_of is None:
-        return F.current_timestamp()
+def _as_of(as_of: dt.datetime | Column) -> Column:
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of).cast("timestamp")

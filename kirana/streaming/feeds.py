@@ -38,15 +38,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kirana.sources.schemas import CHANGE_FEED, SHIPMENT_STATUSES
 from kirana.sources.tables import ShopTables
 
+#: A feed table may be one file, several files or folders of part files.
 FEED_GLOB = "change_feed*.parquet"
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed files of ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(CHANGE_FEED).option("pathGlobFilter", FEED_GLOB)
+    reader = spark.readStream.schema(CHANGE_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{FEED_GLOB}")
 
 
 def drain(stream: DataFrame, sink: str, checkpoint: str, query_name: str | None = None) -> None:

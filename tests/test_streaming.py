@@ -150,3 +150,10 @@ def order_status_model(root):
 def test_order_status_stream_equals_model(spark, root, scratch):
     got = _run_with_restart(spark, root, scratch, feeds.order_status_stream)
     assert _rows(got, ["order_id", "order_status", "updated_at", "changed"]) == order_status_model(root)
+
+
+def test_feed_may_be_a_folder_of_part_files(spark, tiny_dir, scratch):
+    t = ShopTables.read(spark, tiny_dir)
+    t.change_feed.repartition(3).write.parquet(f"{scratch}/in/change_feed.parquet")
+    found = feeds.price_audit_stream(spark, f"{scratch}/in", t, f"{scratch}/out")
+    assert found.count() == changes.price_audit(t).report.count() > 0
