@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -537,14 +538,16 @@ def _cart_additions(t: ShopTables) -> DataFrame:
     return feed_events(t.change_feed, "cart_add", "cart_id", "product_id", "quantity")
 
 
-def merge_cart_items(t: ShopTables) -> JobResult:
-    """Merge stored lines and cart additions into one line per (cart, product).
+class CartDecisions(NamedTuple):
+    """Stored lines per (cart, product), additions folded onto them, and refused additions."""
 
-    Stored lines of a pair are summed first (smallest id and its added_at
-    kept).  Additions then apply in seq order: to an existing pair when the
-    sum stays above 0, as a new pair when the quantity is positive (new id
-    after the largest stored id, in seq order; added_at is the event time).
-    """
+    stored: DataFrame
+    decided: DataFrame
+    rejected: DataFrame
+
+
+def decide_cart_additions(t: ShopTables) -> CartDecisions:
+    """Accept or refuse each cart addition in seq order, starting from the stored lines' sums."""
     stored = t.cart_item.groupBy("cart_id", "product_id").agg(
         F.sum("quantity").alias("__stored_qty"),
         F.min(F.struct("cart_item_id", "added_at")).alias("__first"),
@@ -568,6 +571,18 @@ def merge_cart_items(t: ShopTables) -> JobResult:
     folded = bounded_fold(valid, ["cart_id", "product_id"], "seq", "quantity", "__initial", lower=1)
     rejected = statically_rejected.unionByName(folded.filter(~F.col("accepted")).select(
         "seq", "ts", "cart_id", "product_id", "quantity", F.lit("non_positive_quantity").alias("reason")))
+    return CartDecisions(stored, folded, rejected)
+
+
+def merge_cart_items(t: ShopTables) -> JobResult:
+    """Merge stored lines and cart additions into one line per (cart, product).
+
+    Stored lines of a pair are summed first (smallest id and its added_at
+    kept).  Additions then apply in seq order: to an existing pair when the
+    sum stays above 0, as a new pair when the quantity is positive (new id
+    after the largest stored id, in seq order; added_at is the event time).
+    """
+    stored, folded, rejected = decide_cart_additions(t)
     accepted = folded.filter("accepted")
     finals = accepted.groupBy("cart_id", "product_id").agg(
         F.max_by("new_balance", "seq").alias("__final"),

@@ -1,47 +1,53 @@
 """Streaming forms of the shop's row rules over the change feed.
 
-The change feed is read as a file stream (``readStream`` of Parquet files,
-one or more per delivery) and each rule keeps its per-key state with
-``applyInPandasWithState``:
-
-* events of a key are applied in ``seq`` order; ``seq`` is the arrival
-  order, so within a micro-batch a key's events are sorted by ``seq`` and
-  across micro-batches they arrive in order;
-* the state remembers the last ``seq`` applied, so a redelivered copy (same
-  ``seq``, arriving later) is skipped, in the same batch or a later one;
-* a key's starting state comes from the stored tables through a
-  stream-static join, so the stream starts where the tables stand;
-* output goes to a Parquet file sink with a checkpoint folder: a restart
-  after a stop resumes from the last committed batch and neither repeats
-  nor loses output.
-
-Per-key state is small (a status, a price, a balance, a last seq).  A key's
-rows within one micro-batch are handed to Python together, which
-``maxFilesPerTrigger`` bounds; only the columns a rule reads cross into
-Python.
-
-The ``*_stream`` functions run a stream to the end of the available files
-and return the final result as a DataFrame.
+The change feed is read as a file stream in micro-batches.  Its events may
+arrive in any order and more than once; ``seq`` decides in which order they
+apply.  Each micro-batch takes two steps:
+
+1. its events are added to a log in the stream's folder;
+2. the batch form of the rule runs over the logged events of those keys
+   (orders, products or carts) that the micro-batch names, starting from the
+   stored rows of these keys, and its rows become the keys' newest result.
+
+So a late event corrects what was derived without it, no event is skipped, and
+a redelivered copy changes nothing.  The final result is each key's newest one.
+
+A restart goes on after the last finished micro-batch.  One that was cut short
+runs again under a new attempt number, and the newest attempt counts; nothing
+written earlier is replaced.
+
+Cost: a micro-batch reads the log's rows of the stream's own event kinds once,
+and runs the rule for the named keys only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructType
 
-from kirana.sources.schemas import CHANGE_FEED, SHIPMENT_STATUSES
+from kirana.plans import changes, stock
+from kirana.sources.schemas import CHANGE_FEED
 from kirana.sources.tables import ShopTables
 
 #: A feed table may be one file, several files or folders of part files.
 FEED_GLOB = "change_feed*.parquet"
 
 
+@dataclass(frozen=True)
+class FeedRule:
+    """A rule whose result for one ``key`` depends only on the events and stored rows of that key."""
+
+    kinds: tuple[str, ...]
+    key: str
+    stored: tuple[str, ...]
+    derive: Callable[[ShopTables], DataFrame]
+
+
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed files of ``folder`` as a stream, with the declared schema."""
     reader = spark.readStream.schema(CHANGE_FEED)
@@ -50,346 +56,128 @@ def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(f"{folder.rstrip('/')}/{FEED_GLOB}")
 
 
-def drain(stream: DataFrame, sink: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Run ``stream`` into a Parquet sink until the available input is processed."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _read_attempts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    versioned = StructType([*schema.fields]).add("batch", LongType()).add("attempt", LongType())
+    return spark.read.schema(versioned).parquet(folder)
 
 
-def _sorted_rows(pdfs: Iterator[pd.DataFrame], cols: tuple[str, ...]) -> list[tuple]:
-    """The group's events as plain tuples of ``cols`` (``seq`` first), sorted by seq, one per seq.
+def _of_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is among ``keys`` (one column, ``__key``); null is a key like any other."""
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
 
-    Groups are usually a handful of rows, so plain Python lists are much
-    cheaper here than pandas operations on tiny frames.
-    """
-    rows: list[tuple] = []
-    for pdf in pdfs:
-        if len(pdf):
-            rows.extend(zip(*(pdf[c].tolist() for c in cols)))
-    rows.sort(key=lambda r: r[0])
-    out, last = [], None
-    for r in rows:
-        if r[0] != last:
-            out.append(r)
-            last = r[0]
-    return out
-
-
-def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
-    """Rows as one object block: far cheaper to build than typed columns for a few rows.
-
-    Spark converts each column to the declared Arrow type when it reads the
-    frame back.
+
+def follow_feed(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str, rule: FeedRule,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply ``rule`` to the available feed files not yet seen; returns the newest result of every key.
+
+    ``work_dir`` holds the log, the results and the progress of this stream.
     """
-    names = schema.fieldNames()
-    block = np.empty((len(rows), len(names)), dtype=object)
-    for i, r in enumerate(rows):
-        block[i, :] = r
-    return pd.DataFrame(block, columns=names, dtype=object, copy=False)
+    base = work_dir.rstrip("/")
+    log, results = f"{base}/events", f"{base}/results"
+
+    def step(arrived: DataFrame, batch: int) -> None:
+        attempt = f"batch={batch}/attempt={time.time_ns()}"
+        arrived.write.parquet(f"{log}/{attempt}")
+        logged = _read_attempts(spark, log, CHANGE_FEED)
+        named = logged.filter(F.col("batch") == batch).select(F.col(rule.key).alias("__key")).distinct()
+        events = _of_keys(logged, rule.key, named).select(*CHANGE_FEED.fieldNames())
+        stored = {name: _of_keys(t[name], rule.key, named) for name in rule.stored}
+        rule.derive(t.replace(change_feed=events, **stored)).write.parquet(f"{results}/{attempt}")
+
+    events = feed_stream(spark, feed_dir, max_files_per_trigger).filter(F.col("kind").isin(*rule.kinds))
+    query = events.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/checkpoint").trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+
+    schema = rule.derive(t).schema
+    newest = _read_attempts(spark, log, CHANGE_FEED).groupBy(F.col(rule.key).alias("__key")).agg(
+        F.max(F.struct("batch", "attempt")).alias("__newest"))
+    is_newest = F.col(rule.key).eqNullSafe(F.col("__key")) & (F.struct("batch", "attempt") == F.col("__newest"))
+    return _read_attempts(spark, results, schema).join(newest, is_newest, "left_semi").select(*schema.fieldNames())
 
 
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+# --------------------------------------------------------------------------- orders
 
 
-def _int_or_none(v):
-    v = _none(v)
-    return None if v is None else int(v)
+def _order_notifications(t: ShopTables) -> DataFrame:
+    paid, delivered = changes.apply_payments(t)["notification"], changes.apply_deliveries(t)["notification"]
+    return paid.unionByName(delivered).select("seq", "user_id", "order_id", "event_type", "message", "notified_at")
 
 
-# --------------------------------------------------------------------------- orders
+def _order_states(t: ShopTables) -> DataFrame:
+    """Orders named by an event, after payments and then deliveries.
+
+    A delivery sets the status whatever it was, so applying all payments first
+    ends in the same state as taking the events of both kinds in turn.
+    """
+    named = t.change_feed.select("order_id").distinct()
+    orders = changes.orders_by_id(t).join(named, "order_id", "left_semi").select(*t.shop_order.columns)
+    start = t.replace(shop_order=orders)
+    paid = changes.apply_payments(start)
+    delivered = changes.apply_deliveries(start.replace(shop_order=paid["shop_order"]))
+    confirmed = paid.report.join(orders.filter(F.col("order_status") == "pending"), "order_id", "left_semi")
+    fired = confirmed.select("order_id").union(delivered.report.select("order_id")).distinct().withColumn(
+        "changed", F.lit(True))
+    return delivered["shop_order"].join(fired, "order_id", "left").select(
+        "order_id", "order_status", "updated_at", F.coalesce("changed", F.lit(False)).alias("changed"))
 
-ORDER_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("has_pay", T.BooleanType()), T.StructField("pay_status", T.StringType()),
-    T.StructField("has_ship", T.BooleanType()), T.StructField("ship_status", T.StringType()),
-    T.StructField("ship_date", T.TimestampType()),
-    T.StructField("has_order", T.BooleanType()), T.StructField("user_id", T.LongType()),
-    T.StructField("order_status", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-    T.StructField("changed", T.BooleanType()),
-])
-
-ORDER_OUTPUT = T.StructType([
-    T.StructField("row_kind", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("user_id", T.LongType()), T.StructField("event_type", T.StringType()),
-    T.StructField("message", T.StringType()), T.StructField("notified_at", T.TimestampType()),
-    T.StructField("order_status", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-    T.StructField("changed", T.BooleanType()), T.StructField("has_order", T.BooleanType()),
-])
-
-_VALID_SHIPMENT = set(SHIPMENT_STATUSES)
-
-
-_ORDER_COLS = ("seq", "ts", "kind", "payment_status", "shipment_status", "delivery_date", "__has_pay",
-               "__pay_status", "__has_ship", "__ship_status", "__ship_date", "__has_order", "__user_id",
-               "__order_status", "__order_updated")
-
-
-def _order_rules(key, pdfs, state: GroupState):
-    (order_id,) = key
-    events = _sorted_rows(pdfs, _ORDER_COLS)
-    if not events:
-        return
-    if state.exists:
-        s = dict(zip(ORDER_STATE.fieldNames(), state.get))
-    else:
-        f = events[0]
-        s = {
-            "last_seq": -1,
-            "has_pay": bool(f[6]), "pay_status": _none(f[7]),
-            "has_ship": bool(f[8]), "ship_status": _none(f[9]), "ship_date": _none(f[10]),
-            "has_order": bool(f[11]), "user_id": _int_or_none(f[12]),
-            "order_status": _none(f[13]), "updated_at": _none(f[14]),
-            "changed": False,
-        }
-    out = []
-    for seq, ts, kind, pay_status, ship_status, delivery_date, *_ in events:
-        if seq <= s["last_seq"]:
-            continue
-        s["last_seq"] = seq
-        if kind == "payment_update":
-            status = _none(pay_status)
-            if not s["has_pay"] or status is None:
-                continue
-            if status == "completed" and s["pay_status"] != "completed":
-                if s["order_status"] == "pending":
-                    s["order_status"], s["updated_at"], s["changed"] = "confirmed", ts, True
-                out.append(("notification", seq, order_id, s["user_id"], "payment_received",
-                            f"Payment received for order #{order_id}", ts, None, None, None, None))
-            s["pay_status"] = status
-        elif kind == "shipment_update":
-            status = _none(ship_status)
-            if not s["has_ship"] or status not in _VALID_SHIPMENT:
-                continue
-            date = _none(delivery_date)
-            if status == "delivered" and s["ship_status"] != "delivered":
-                s["ship_date"] = date or s["ship_date"] or ts
-                s["order_status"], s["updated_at"], s["changed"] = "delivered", ts, True
-                out.append(("notification", seq, order_id, s["user_id"], "order_delivered",
-                            f"Your order #{order_id} has been delivered.", ts, None, None, None, None))
-            elif date is not None:
-                s["ship_date"] = date
-            s["ship_status"] = status
-    out.append(("order", s["last_seq"], order_id, s["user_id"], None, None, None, s["order_status"],
-                s["updated_at"], s["changed"], s["has_order"]))
-    state.update(tuple(s[f] for f in ORDER_STATE.fieldNames()))
-    yield _frame(out, ORDER_OUTPUT)
-
-
-def _order_start(t: ShopTables) -> DataFrame:
-    """Starting state per order: first payment, first shipment and the order row."""
-    pay = t.payment.groupBy("order_id").agg(F.min(F.struct("payment_id", "payment_status")).alias("__p")).select(
-        "order_id", F.lit(True).alias("__has_pay"), F.col("__p.payment_status").alias("__pay_status"))
-    ship = t.shipment.groupBy("order_id").agg(
-        F.min(F.struct("shipment_id", "shipment_status", "delivery_date")).alias("__s")).select(
-        "order_id", F.lit(True).alias("__has_ship"), F.col("__s.shipment_status").alias("__ship_status"),
-        F.col("__s.delivery_date").alias("__ship_date"))
-    orders = t.shop_order.groupBy("order_id").agg(
-        F.min(F.struct("user_id", "order_status", "updated_at")).alias("__o")).select(
-        "order_id", F.lit(True).alias("__has_order"), F.col("__o.user_id").alias("__user_id"),
-        F.col("__o.order_status").alias("__order_status"), F.col("__o.updated_at").alias("__order_updated"))
-    return pay.join(ship, "order_id", "full").join(orders, "order_id", "full").fillna(
-        False, subset=["__has_pay", "__has_ship", "__has_order"])
-
-
-def order_rule_updates(events: DataFrame, t: ShopTables) -> DataFrame:
-    """Streaming notifications and order states from payment and shipment updates."""
-    relevant = events.filter(F.col("kind").isin("payment_update", "shipment_update") & F.col("order_id").isNotNull())
-    joined = relevant.join(_order_start(t), "order_id", "left").fillna(
-        False, subset=["__has_pay", "__has_ship", "__has_order"]).select("order_id", *_ORDER_COLS)
-    return joined.groupBy("order_id").applyInPandasWithState(
-        _order_rules, ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _run(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    sink, checkpoint = f"{work_dir.rstrip('/')}/out", f"{work_dir.rstrip('/')}/checkpoint"
-    drain(stream, sink, checkpoint)
-    return spark.read.schema(stream.schema).parquet(sink)
+
+ORDER_KINDS, ORDER_TABLES = ("payment_update", "shipment_update"), ("payment", "shipment", "shop_order")
+NOTIFICATIONS = FeedRule(ORDER_KINDS, "order_id", ORDER_TABLES, _order_notifications)
+ORDER_STATES = FeedRule(ORDER_KINDS, "order_id", ORDER_TABLES, _order_states)
 
 
 def notification_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Payment-received and delivered notifications emitted from the feed as a stream."""
-    out = _run(spark, order_rule_updates(feed_stream(spark, feed_dir, max_files_per_trigger), t), work_dir)
-    return out.filter(F.col("row_kind") == "notification").select(
-        "seq", "user_id", "order_id", "event_type", "message", "notified_at")
+    return follow_feed(spark, feed_dir, t, work_dir, NOTIFICATIONS, max_files_per_trigger)
 
 
 def order_status_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Final status of every existing order named by a payment or shipment update."""
-    out = _run(spark, order_rule_updates(feed_stream(spark, feed_dir, max_files_per_trigger), t), work_dir)
-    latest = out.filter((F.col("row_kind") == "order") & F.col("has_order")).groupBy("order_id").agg(
-        F.max_by(F.struct("order_status", "updated_at", "changed"), "seq").alias("__s"))
-    return latest.select("order_id", "__s.order_status", "__s.updated_at", "__s.changed")
-
-
-# --------------------------------------------------------------------------- prices
-
-PRICE_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("price", T.DecimalType(10, 2))])
-PRICE_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("old_price", T.DecimalType(10, 2)), T.StructField("new_price", T.DecimalType(10, 2)),
-    T.StructField("changed_by", T.StringType()), T.StructField("changed_at", T.TimestampType()),
-])
-
-
-def _price_rules(key, pdfs, state: GroupState):
-    (product_id,) = key
-    events = _sorted_rows(pdfs, ("seq", "ts", "price", "changed_by", "__stored_price"))
-    if not events:
-        return
-    last_seq, price = state.get if state.exists else (-1, events[0][4])
-    out = []
-    for seq, ts, new, changed_by, _ in events:
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        new = _none(new)
-        if new is None or new <= 0:
-            continue
-        if new != price:
-            out.append((seq, product_id, price, new, _none(changed_by), ts))
-        price = new
-    state.update((last_seq, price))
-    yield _frame(out, PRICE_OUTPUT)
+    return follow_feed(spark, feed_dir, t, work_dir, ORDER_STATES, max_files_per_trigger)
+
+
+# --------------------------------------------------------------------------- prices and stock
+
+
+PRICES = FeedRule(("price_change",), "product_id", ("product",), lambda t: changes.price_audit(t).report)
+ADJUSTMENTS = FeedRule(("stock_adjust",), "product_id", ("product",), lambda t: stock.adjust_stock(t).report)
 
 
 def price_audit_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Audit rows of price changes that alter a product's price, as a stream."""
-    stored = t.product.groupBy("product_id").agg(F.min("price").alias("__stored_price"))
-    events = feed_stream(spark, feed_dir, max_files_per_trigger).filter(F.col("kind") == "price_change").join(
-        stored, "product_id").select("product_id", "seq", "ts", "price", "changed_by", "__stored_price")
-    audited = events.groupBy("product_id").applyInPandasWithState(
-        _price_rules, PRICE_OUTPUT, PRICE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _run(spark, audited, work_dir)
-
-
-# --------------------------------------------------------------------------- stock
-
-STOCK_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()), T.StructField("stock", T.LongType()),
-    T.StructField("accepted", T.LongType()), T.StructField("rejected", T.LongType()),
-])
-STOCK_OUTPUT = T.StructType([
-    T.StructField("row_kind", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("product_id", T.LongType()), T.StructField("stock", T.LongType()),
-    T.StructField("accepted", T.LongType()), T.StructField("rejected", T.LongType()),
-    T.StructField("quantity", T.IntegerType()), T.StructField("reason", T.StringType()),
-])
-
-
-def _stock_rules(key, pdfs, state: GroupState):
-    (product_id,) = key
-    events = _sorted_rows(pdfs, ("seq", "quantity", "__stored_stock"))
-    if not events:
-        return
-    if state.exists:
-        last_seq, stock, accepted, rejected = state.get
-    else:
-        last_seq, stock, accepted, rejected = -1, int(events[0][2]), 0, 0
-    out = []
-    for seq, q, _ in events:
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        q = _none(q)
-        if q is None:
-            rejected += 1
-            out.append(("rejected", seq, product_id, stock, None, None, None, "missing_quantity"))
-        elif stock + int(q) < 0:
-            rejected += 1
-            out.append(("rejected", seq, product_id, stock, None, None, int(q), "negative_stock"))
-        else:
-            stock += int(q)
-            accepted += 1
-    out.append(("balance", last_seq, product_id, stock, accepted, rejected, None, None))
-    state.update((last_seq, stock, accepted, rejected))
-    yield _frame(out, STOCK_OUTPUT)
-
-
-def stock_updates(events: DataFrame, t: ShopTables) -> DataFrame:
-    stored = t.product.groupBy("product_id").agg(F.min("stock_quantity").alias("__stored_stock"))
-    adjusts = events.filter(F.col("kind") == "stock_adjust").join(stored, "product_id").select(
-        "product_id", "seq", "quantity", "__stored_stock")
-    return adjusts.groupBy("product_id").applyInPandasWithState(
-        _stock_rules, STOCK_OUTPUT, STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
+    return follow_feed(spark, feed_dir, t, work_dir, PRICES, max_files_per_trigger)
 
 
 def stock_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Final stock balance and outcome counts per product named by an adjustment."""
-    out = _run(spark, stock_updates(feed_stream(spark, feed_dir, max_files_per_trigger), t), work_dir)
-    latest = out.filter(F.col("row_kind") == "balance").groupBy("product_id").agg(
-        F.max_by(F.struct("stock", "accepted", "rejected"), "seq").alias("__s"))
-    return latest.select("product_id", F.col("__s.stock").cast("int").alias("stock"), "__s.accepted", "__s.rejected")
+    """Final stock balance and outcome counts per product named by an adjustment.
+
+    Refused adjustments are written with their reason to ``rejected`` in ``work_dir``, in a folder per run.
+    """
+    decided = follow_feed(spark, feed_dir, t, work_dir, ADJUSTMENTS, max_files_per_trigger)
+    decided.filter(~F.col("accepted")).write.parquet(f"{work_dir.rstrip('/')}/rejected/run={time.time_ns()}")
+    return decided.filter(F.col("old_stock").isNotNull()).groupBy("product_id").agg(
+        F.max_by("new_stock", "seq").alias("stock"), F.count_if("accepted").alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("rejected"))
 
 
 # --------------------------------------------------------------------------- carts
 
-CART_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("touched", T.BooleanType()), T.StructField("last_ts", T.TimestampType()),
-])
-CART_OUTPUT = T.StructType([
-    T.StructField("cart_id", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("seq", T.LongType()), T.StructField("quantity", T.LongType()),
-    T.StructField("touched", T.BooleanType()), T.StructField("last_ts", T.TimestampType()),
-])
-
-
-def _cart_rules(key, pdfs, state: GroupState):
-    cart_id, product_id = key
-    events = _sorted_rows(pdfs, ("seq", "ts", "quantity", "__stored_qty", "__known"))
-    if not events:
-        return
-    if state.exists:
-        last_seq, qty, touched, last_ts = state.get
-    else:
-        stored = _none(events[0][3])
-        last_seq, qty, touched, last_ts = -1, int(stored) if stored is not None else 0, False, None
-    valid_pair = bool(events[0][4])
-    for seq, ts, q, _, _ in events:
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        last_ts = ts if last_ts is None or ts > last_ts else last_ts
-        q = _none(q)
-        if not valid_pair or q is None:
-            continue
-        if qty + int(q) > 0:
-            qty += int(q)
-            touched = True
-    state.update((last_seq, qty, touched, last_ts))
-    yield _frame([(cart_id, product_id, last_seq, qty, touched, last_ts)], CART_OUTPUT)
-
-
-def cart_updates(events: DataFrame, t: ShopTables) -> DataFrame:
-    adds = events.filter(F.col("kind") == "cart_add")
-    stored = t.cart_item.groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("__stored_qty"))
-    carts = t.cart.select("cart_id").distinct().withColumn("__cart", F.lit(True))
-    products = t.product.select("product_id").distinct().withColumn("__product", F.lit(True))
-    joined = (adds.join(stored, ["cart_id", "product_id"], "left").join(carts, "cart_id", "left")
-              .join(products, "product_id", "left")
-              .withColumn("__known", F.coalesce(F.col("__cart") & F.col("__product"), F.lit(False)))
-              .select("cart_id", "product_id", "seq", "ts", "quantity", "__stored_qty", "__known"))
-    return joined.groupBy("cart_id", "product_id").applyInPandasWithState(
-        _cart_rules, CART_OUTPUT, CART_STATE, "append", GroupStateTimeout.NoTimeout)
+
+def _cart_states(t: ShopTables) -> DataFrame:
+    latest = t.change_feed.groupBy("cart_id").agg(F.max("ts").alias("cart_updated_at"))
+    return changes.decide_cart_additions(t).decided.filter("accepted").groupBy("cart_id", "product_id").agg(
+        F.max_by("new_balance", "seq").cast("int").alias("quantity")).join(latest, "cart_id")
+
+
+CARTS = FeedRule(("cart_add",), "cart_id", ("cart", "cart_item"), _cart_states)
 
 
 def cart_stream(spark: SparkSession, feed_dir: str, t: ShopTables, work_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Cart lines touched by accepted additions, with each cart's last change time."""
-    out = _run(spark, cart_updates(feed_stream(spark, feed_dir, max_files_per_trigger), t), work_dir)
-    cart_ts = out.groupBy("cart_id").agg(F.max("last_ts").alias("cart_updated_at"))
-    latest = out.groupBy("cart_id", "product_id").agg(
-        F.max_by(F.struct("quantity", "touched"), "seq").alias("__s"))
-    return latest.filter(F.col("__s.touched")).join(cart_ts, "cart_id").select(
-        "cart_id", "product_id", F.col("__s.quantity").cast("int").alias("quantity"), "cart_updated_at")
+    return follow_feed(spark, feed_dir, t, work_dir, CARTS, max_files_per_trigger)

@@ -1,4 +1,4 @@
-"""Each stream, fed in several files with a restart, equals its batch form."""
+"""Each stream, fed in several files out of seq order with a restart, equals its batch form."""
 
 from __future__ import annotations
 
@@ -48,11 +48,11 @@ def _run_with_restart(spark, root, scratch, fn):
     feed_dir = f"{scratch}/feed"
     staged = _split_feed(root, feed_dir, 4)
     t = ShopTables.read(spark, root)
-    for p in staged[:2]:
-        _publish(p)
+    for i in (3, 1):
+        _publish(staged[i])
     fn(spark, feed_dir, t, f"{scratch}/work", max_files_per_trigger=1).count()
-    for p in staged[2:]:
-        _publish(p)
+    for i in (0, 2):
+        _publish(staged[i])
     return fn(spark, feed_dir, t, f"{scratch}/work", max_files_per_trigger=1)
 
 
