@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import batches, changes, checkout, feed_reports, maintenance, operational, reports, stock, views
+from kirana.plans import batches, changes, checkout, feed_reports, ingest, maintenance, operational, reports, stock, views
 from kirana.plans.results import JobResult
 from kirana.sources import loader
 from kirana.session import scratch_path
@@ -394,6 +394,13 @@ def run_place_orders(spark: SparkSession, root: str, out: str | None = None) ->
     return _stored(spark, checkout.place_orders(_tables(spark, root)), out, "place_orders")
 
 
+def run_ingest_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orders taken outside the shop, recorded or refused with a reason."""
+    t = _tables(spark, root)
+    result = ingest.ingest_imported_orders(t, t["order_import"], t["order_import_line"])
+    return _stored(spark, result, out, "ingest_orders")
+
+
 def run_notification_stream(spark: SparkSession, root: str) -> DataFrame:
     """Payment and delivery notifications emitted from the change feed read as a stream.
 
@@ -468,6 +475,11 @@ def run_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return feed_reports.stock_ledger(_tables(spark, root))
 
 
+def run_courier_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier and month of delivery, delivered shipments and the share returned later."""
+    return feed_reports.courier_returns(_tables(spark, root))
+
+
 def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Change-feed events that arrived after a later-stamped event, with their lag."""
     return feed_reports.late_event_report(_tables(spark, root))

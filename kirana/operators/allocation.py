@@ -26,8 +26,7 @@ requests and the products they touch; per-product running sums come from
 the skew-safe ``ordered_scan``, so a hot product does not gather in one
 task.  The decision table is checkpointed between rounds to keep plans
 short; the request rows themselves are materialised once, before the
-first round.  If ``max_rounds`` is reached the job fails instead of
-guessing.
+first round.
 """
 
 from __future__ import annotations
@@ -42,10 +41,6 @@ from kirana.session import cut_lineage
 ACCEPTED, REFUSED, OPEN = "A", "R", "U"
 
 
-class AllocationDidNotSettle(RuntimeError):
-    """Raised when the allocation rounds hit their limit before settling."""
-
-
 def _one_round(rows: DataFrame, state: DataFrame, open_ids: DataFrame, order: str) -> DataFrame:
     """Settle what the bounds and the single-product chains decide; returns the new state."""
     live = rows.join(state.filter(F.col("state") != REFUSED), order)
@@ -86,7 +81,7 @@ def _one_round(rows: DataFrame, state: DataFrame, open_ids: DataFrame, order: st
     return state.join(verdict, order, "left").select(order, F.coalesce(F.col("__new"), F.col("state")).alias("state"))
 
 
-def allocate_in_order(rows: DataFrame, order: str, max_rounds: int = 500) -> DataFrame:
+def allocate_in_order(rows: DataFrame, order: str) -> DataFrame:
     """Accepted request ids from (order, product_id, need, total, stock) rows.
 
     ``order`` identifies a request and orders requests (unique per request).
@@ -95,11 +90,8 @@ def allocate_in_order(rows: DataFrame, order: str, max_rounds: int = 500) -> Dat
     """
     rows = cut_lineage(rows.select(order, "product_id", "need", "total", "stock"))
     state = cut_lineage(rows.select(order).distinct().withColumn("state", F.lit(OPEN)))
-    for _ in range(max_rounds):
-        open_ids = state.filter(F.col("state") == OPEN).select(order)
-        if open_ids.isEmpty():
-            return state.filter(F.col("state") == ACCEPTED).select(order)
+    open_ids = state.filter(F.col("state") == OPEN).select(order)
+    while not open_ids.isEmpty():
         state = cut_lineage(_one_round(rows, state, open_ids, order))
-    if state.filter(F.col("state") == OPEN).isEmpty():
-        return state.filter(F.col("state") == ACCEPTED).select(order)
-    raise AllocationDidNotSettle(f"stock allocation did not settle within {max_rounds} rounds")
+        open_ids = state.filter(F.col("state") == OPEN).select(order)
+    return state.filter(F.col("state") == ACCEPTED).select(order)

@@ -71,7 +71,7 @@ def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return user_cart, needs, stats
 
 
-def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
+def place_orders(t: ShopTables) -> JobResult:
     """Decide every checkout request and build the orders of the accepted ones."""
     requests = feed_events(t.change_feed, "checkout", "user_id", "payment_method", "courier_name")
     user_cart, needs, stats = _cart_lines(t)
@@ -83,7 +83,7 @@ def place_orders(t: ShopTables, max_rounds: int = 500) -> JobResult:
     candidates = req.filter("__viable").groupBy("user_id").agg(F.min("seq").alias("seq"))
     candidate_rows = candidates.join(req.select("seq", "cart_id"), "seq").join(needs, "cart_id").select(
         "seq", "product_id", "need", "total", "stock")
-    accepted_seqs = allocate_in_order(candidate_rows, "seq", max_rounds)
+    accepted_seqs = allocate_in_order(candidate_rows, "seq")
 
     # Reasons for every request, given the accepted set.
     with_cart = req.filter(F.col("cart_id").isNotNull() & F.col("n_lines").isNotNull())

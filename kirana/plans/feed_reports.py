@@ -5,6 +5,7 @@ product, so stock drift can be traced to the days and requests behind it.
 ``late_event_report`` lists feed events that arrived after a later-stamped
 event (their ``ts`` is older than the newest ``ts`` seen before them in
 arrival order), with how late they were: a health check on feed delivery.
+``courier_returns`` counts deliveries that came back, per courier and month.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kirana.functions.expressions import utc_date
+from kirana.functions.expressions import percentage, utc_date
 from kirana.operators.scan import Prefix, ordered_scan
 from kirana.plans.stock import ADJUST_STOCK_SQL, apply_stock_changes, feed_events, stock_levels
 from kirana.sources.tables import ShopTables
@@ -75,3 +76,41 @@ SELECT seq, kind, ts, watermark_before,
        CAST(CAST(epoch_us(watermark_before) - epoch_us(ts) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) AS lag_seconds
 FROM w WHERE ts < watermark_before
 """
+
+
+def courier_returns(t: ShopTables) -> DataFrame:
+    """Per courier and UTC month of the first delivery: delivered shipments and those returned afterwards.
+
+    Changes concern an order's shipment with the smallest id.
+    """
+    changes = feed_events(t.change_feed, "shipment_update", "order_id", "shipment_status").filter(
+        F.col("shipment_status").isin("delivered", "returned"))
+    delivered = F.col("shipment_status") == "delivered"
+    moved = changes.groupBy("order_id").agg(
+        F.min(F.when(delivered, F.col("seq"))).alias("__delivered"),
+        F.min_by("ts", F.when(delivered, F.col("seq"))).alias("__at"),
+        F.max(F.when(~delivered, F.col("seq"))).alias("__returned"),
+    ).filter(F.col("__delivered").isNotNull())
+    courier = t.shipment.join(moved.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.min(F.struct("shipment_id", "courier_name")).alias("__first"))
+    counted = moved.join(courier, "order_id").groupBy(
+        F.col("__first.courier_name").alias("courier_name"),
+        F.date_format(utc_date("__at"), "yyyy-MM").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("delivered_shipments"),
+          F.count_if(F.col("__returned") > F.col("__delivered")).alias("returned_shipments"))
+    return counted.withColumn("return_rate", percentage("returned_shipments", "delivered_shipments"))
+
+
+COURIER_RETURNS_SQL = """
+WITH ev AS (SELECT DISTINCT seq, ts, order_id, shipment_status FROM change_feed WHERE kind = 'shipment_update'),
+first_delivery AS (SELECT order_id, MIN(seq) AS seq, arg_min(ts, seq) AS ts FROM ev
+                   WHERE shipment_status = 'delivered' GROUP BY order_id),
+s AS (SELECT * FROM shipment QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY shipment_id) = 1),
+later AS (SELECT r.order_id FROM ev r JOIN first_delivery f ON r.order_id = f.order_id
+          WHERE r.shipment_status = 'returned' AND r.seq > f.seq GROUP BY r.order_id),
+d AS (SELECT s.courier_name, strftime(timezone('UTC', f.ts), '%Y-%m') AS month, l.order_id IS NOT NULL AS came_back
+      FROM first_delivery f JOIN s ON s.order_id = f.order_id LEFT JOIN later l ON l.order_id = f.order_id)
+SELECT courier_name, month, COUNT(*) AS delivered_shipments, COUNT(*) FILTER (WHERE came_back) AS returned_shipments,
+       CAST(round(COUNT(*) FILTER (WHERE came_back) * 100.0 / COUNT(*), 2) AS DECIMAL(5,2)) AS return_rate
+FROM d GROUP BY courier_name, month
+"""

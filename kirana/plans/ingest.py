@@ -1,8 +1,8 @@
 """Recording externally supplied orders that bypass the cart.
 
 A marketplace or store feed delivers order headers (with their own totals)
-and lines (with their own prices).  Orders are recorded in request order
-(order date, then request id); an order whose lines do not all fit the
+and lines (with their own prices).  Orders are recorded in the order of
+their request ids; an order whose lines do not all fit the
 stock left by earlier recorded orders is dropped whole, and a dropped order
 consumes nothing.  The stock allocation is ``allocate_in_order``, the same
 exact rounds as checkout.
@@ -19,27 +19,33 @@ from kirana.operators.ordering import global_position
 from kirana.operators.scan import Prefix, ordered_scan
 from kirana.plans.results import JobResult
 from kirana.session import cut_lineage
+from kirana.sources.schemas import PAYMENT_METHODS
 from kirana.sources.tables import ShopTables
 
+UNKNOWN_USER = "unknown_user"
+INVALID_TOTAL = "invalid_total"
+INVALID_PAYMENT_METHOD = "invalid_payment_method"
 NO_LINES = "no_lines"
 UNKNOWN_PRODUCT = "unknown_product"
 INVALID_LINE = "invalid_line"
 INSUFFICIENT_STOCK = "insufficient_stock"
 
 
-def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame, max_rounds: int = 500) -> JobResult:
+def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame) -> JobResult:
     """Record supplied orders, lowering stock; drop whole orders short of stock.
 
     ``headers``: request_id, user_id, order_date, total_amount and optionally
     payment_method and courier_name (a payment and shipment are added when
     given).  ``lines``: request_id, line_no, product_id, quantity,
-    price_at_purchase.  Reasons, in order: 'no_lines', 'unknown_product',
-    'invalid_line' (quantity or price not positive), 'insufficient_stock'.
+    price_at_purchase.  Reasons, in order: 'unknown_user', 'invalid_total'
+    (missing or negative), 'invalid_payment_method' (given, but not a known
+    one), 'no_lines', 'unknown_product', 'invalid_line' (quantity or price not
+    positive), 'insufficient_stock'.
     """
     for optional in ("payment_method", "courier_name"):
         if optional not in headers.columns:
             headers = headers.withColumn(optional, F.lit(None).cast("string"))
-    ranked = global_position(headers, [F.col("order_date"), F.col("request_id")], "__rank")
+    ranked = global_position(headers, [F.col("request_id")], "__rank")
     products = t.product.groupBy("product_id").agg(F.min("stock_quantity").alias("stock"))
     checked = lines.join(products, "product_id", "left")
     bad_line = (F.col("quantity").isNull() | (F.col("quantity") <= 0) | F.col("price_at_purchase").isNull()
@@ -49,9 +55,13 @@ def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame, max_round
         F.max(F.col("stock").isNull().cast("int")).alias("__unknown"),
         F.max(bad_line.cast("int")).alias("__bad"),
     )
-    judged = ranked.join(per_request, "request_id", "left").withColumn(
+    users = t.users.select("user_id").distinct().withColumn("__user", F.lit(True))
+    judged = ranked.join(per_request, "request_id", "left").join(users, "user_id", "left").withColumn(
         "__static",
-        F.when(F.col("__lines").isNull(), F.lit(NO_LINES))
+        F.when(F.col("__user").isNull(), F.lit(UNKNOWN_USER))
+        .when(F.col("total_amount").isNull() | (F.col("total_amount") < 0), F.lit(INVALID_TOTAL))
+        .when(~F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(INVALID_PAYMENT_METHOD))
+        .when(F.col("__lines").isNull(), F.lit(NO_LINES))
         .when(F.col("__unknown") == 1, F.lit(UNKNOWN_PRODUCT))
         .when(F.col("__bad") == 1, F.lit(INVALID_LINE)))
     judged = cut_lineage(judged)
@@ -60,7 +70,7 @@ def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame, max_round
                            [Prefix("__cum", "sum", F.col("quantity"), inclusive=True)])
     needs = running.groupBy("__rank", "product_id").agg(
         F.max("__cum").alias("need"), F.sum("quantity").alias("total"), F.first("stock").alias("stock"))
-    accepted_ranks = allocate_in_order(needs, "__rank", max_rounds).withColumn("__ok", F.lit(True))
+    accepted_ranks = allocate_in_order(needs, "__rank").withColumn("__ok", F.lit(True))
     decided = judged.join(accepted_ranks, "__rank", "left").withColumn(
         "reason", F.when(F.col("__ok"), F.lit(None)).otherwise(F.coalesce("__static", F.lit(INSUFFICIENT_STOCK))))
     accepted = decided.filter(F.col("reason").isNull())
@@ -72,6 +82,13 @@ def ingest_orders(t: ShopTables, headers: DataFrame, lines: DataFrame, max_round
     return JobResult(report, _recorded_tables(t, numbered, lines))
 
 
+def ingest_imported_orders(t: ShopTables, imports: DataFrame, import_lines: DataFrame) -> JobResult:
+    """``ingest_orders`` for the tables of orders taken outside the shop, in the order they were handed in."""
+    headers = imports.withColumnRenamed("import_id", "request_id")
+    lines = import_lines.withColumnsRenamed({"import_id": "request_id", "import_line_id": "line_no"})
+    return ingest_orders(t, headers, lines)
+
+
 def _recorded_tables(t: ShopTables, numbered: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     orders = numbered.select(
         "order_id", "user_id", "order_date", F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),

@@ -136,6 +136,24 @@ CHANGE_FEED = _schema(
     ("email", T.StringType()),
 )
 
+# Orders taken outside the shop, handed in to be recorded.
+ORDER_IMPORT = _schema(
+    ("import_id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("order_date", T.TimestampType()),
+    ("total_amount", MONEY),
+    ("payment_method", T.StringType()),
+    ("courier_name", T.StringType()),
+)
+
+ORDER_IMPORT_LINE = _schema(
+    ("import_line_id", T.LongType()),
+    ("import_id", T.LongType()),
+    ("product_id", T.LongType()),
+    ("quantity", T.IntegerType()),
+    ("price_at_purchase", MONEY),
+)
+
 # Event log tables produced by the jobs.
 NOTIFICATION = _schema(
     ("user_id", T.LongType()),
@@ -171,6 +189,8 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
     "change_feed": CHANGE_FEED,
 }
 
+IMPORT_SCHEMAS: dict[str, T.StructType] = {"order_import": ORDER_IMPORT, "order_import_line": ORDER_IMPORT_LINE}
+
 # Tables with a primary key of their own: the first column.
 PRIMARY_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SHOP_SCHEMAS.items()}
 

@@ -11,12 +11,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.sources.schemas import SHOP_SCHEMAS
+from kirana.sources.schemas import IMPORT_SCHEMAS, SHOP_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of ``root`` with its declared schema (never inferred)."""
-    schema = SHOP_SCHEMAS[name]
+    schema = (SHOP_SCHEMAS | IMPORT_SCHEMAS)[name]
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -12,7 +12,8 @@ from tests.oracle import assert_same_rows, duck
 @pytest.mark.parametrize("fn,sql", [
     (feed_reports.stock_ledger, feed_reports.STOCK_LEDGER_SQL),
     (feed_reports.late_event_report, feed_reports.LATE_EVENT_REPORT_SQL),
-], ids=["stock_ledger", "late_event_report"])
+    (feed_reports.courier_returns, feed_reports.COURIER_RETURNS_SQL),
+], ids=["stock_ledger", "late_event_report", "courier_returns"])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_feed_report_matches_sql(spark, sf_dir, odd_dir, fn, sql, which):
     root = sf_dir if which == "sf" else odd_dir
