@@ -1,9 +1,9 @@
 """Composite batch jobs: the whole change feed, the order lifecycle, the daily close.
 
 Each composite job chains the single-purpose jobs of this package, handing
-every step the tables produced by the steps before it.  Steps write their
-outputs under one folder; a step whose outputs are complete (marked by a
-``_DONE`` file of its own) is not run again, so a job stopped half-way
+every step the tables produced by the steps before it.  Every attempt at a
+step writes its outputs to a new folder; a step with a complete attempt
+(marked by a ``_DONE`` file) is not run again, so a job stopped half-way
 resumes at the first unfinished step and produces the same tables.
 Between steps the tables are re-read from what was written, which also cuts
 the lineage of the plans.  The feed itself is de-duplicated once, in the
@@ -18,6 +18,7 @@ checkout sees every cart addition, price and stock change of the batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,16 @@ class StepRunner:
         self.counts: list[tuple[str, str, str]] = []
 
     def run(self, name: str, job: Callable[[ShopTables], JobResult], keep: tuple[str, ...]) -> None:
-        folder = f"{self.out_dir}/{name}"
-        if not _exists(self.spark, _done_marker(folder)):
+        base = f"{self.out_dir}/{name}"
+        attempts = [f"{base}/{a}" for a in self._listing(base)] if _exists(self.spark, base) else []
+        folder = next((a for a in attempts if _exists(self.spark, _done_marker(a))), None)
+        if folder is None:
+            folder = f"{base}/{uuid.uuid4().hex}"
             result = job(self.tables)
             outputs = {k: v for k, v in result.tables.items() if k in keep or k in EVENT_TABLES}
             outputs["report"] = result.report
             for k, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{folder}/{k}")
+                df.write.parquet(f"{folder}/{k}")
             _touch(self.spark, _done_marker(folder))
         written = self._listing(folder)
         replaced = {}

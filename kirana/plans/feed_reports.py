@@ -22,16 +22,18 @@ from kirana.sources.tables import ShopTables
 
 
 def stock_ledger(t: ShopTables) -> DataFrame:
-    """Per product and UTC day of the request time: opening, moves, refusals, closing.
+    """Per product and UTC day: opening, moves, refusals, closing.
 
-    Requests are applied in seq order (as ``adjust_stock``); a day's opening
-    stock is the stock before its first request in seq order and its closing
-    stock the stock after its last one.
+    Requests are applied in seq order (as ``adjust_stock``).  A request counts
+    in the day of the newest request of its product up to then, so late ones
+    don't reopen an earlier day: every day's opening stock plus its moves is its
+    closing stock, which the next day opens with.
     """
     requests = feed_events(t.change_feed, "stock_adjust", "product_id", "quantity")
     outcomes = apply_stock_changes(requests, stock_levels(t)).filter(F.col("old_stock").isNotNull())
     accepted_q = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0))
-    return outcomes.groupBy("product_id", utc_date("ts").alias("day")).agg(
+    dated = ordered_scan(outcomes, ["product_id"], "seq", [Prefix("__newest", "max", F.col("ts"), inclusive=True)])
+    return dated.groupBy("product_id", utc_date("__newest").alias("day")).agg(
         F.min_by("old_stock", "seq").alias("opening_stock"),
         F.sum(F.when(accepted_q > 0, accepted_q).otherwise(F.lit(0))).cast("bigint").alias("increases"),
         (-F.sum(F.when(accepted_q < 0, accepted_q).otherwise(F.lit(0)))).cast("bigint").alias("decreases"),
@@ -43,7 +45,7 @@ def stock_ledger(t: ShopTables) -> DataFrame:
 STOCK_LEDGER_SQL = f"""
 WITH outcome AS ({ADJUST_STOCK_SQL}),
 ev AS (SELECT DISTINCT seq, ts, quantity FROM change_feed WHERE kind = 'stock_adjust'),
-o AS (SELECT o.*, ev.ts, ev.quantity, CASE WHEN o.accepted THEN ev.quantity ELSE 0 END AS aq
+o AS (SELECT o.*, MAX(ev.ts) OVER (PARTITION BY o.product_id ORDER BY o.seq) AS ts, ev.quantity, CASE WHEN o.accepted THEN ev.quantity ELSE 0 END AS aq
       FROM outcome o JOIN ev ON ev.seq = o.seq WHERE o.old_stock IS NOT NULL)
 SELECT product_id, CAST(timezone('UTC', ts) AS DATE) AS day, arg_min(old_stock, seq) AS opening_stock,
        CAST(SUM(CASE WHEN aq > 0 THEN aq ELSE 0 END) AS BIGINT) AS increases,
