@@ -1,18 +1,21 @@
-"""Find personal data by its form, and unseen identifiers by what introduces them.
+"""Find personal data by its form, and unseen identifiers by the words around them.
 
 E-mail addresses, IP addresses, payment card and phone numbers are found by
-their form.  Where such a value follows a label ("contact: ", "card = "), the
-label becomes a pattern.  Spark scores the graph of patterns and values in
+their form.  The words before and after each of them ("call me on ...", "card =
+...") become patterns.  Spark scores the graph of patterns and values in
 rounds: a pattern is as good as the share of its distinct values already known
-to be of a kind, and every value of a good pattern becomes known.  Values that
-only a good pattern reveals are reported beside the plain ones.
+to be of a kind, and every value of a good pattern becomes known, which may make
+further patterns good.  The rounds end when one adds nothing.  Values that only
+a good pattern reveals are reported beside the plain ones.
 
-The text is read once.  The rounds work on the labelled values alone, as counts
-per pattern and joins; only decisions per pattern leave them.
+The text is read once.  The rounds work on the values and their patterns alone,
+as counts per pattern and joins; nothing but the end of the rounds is decided
+outside Spark.
 
 Defined cases: null and empty texts hold nothing; positions count characters,
-the end is exclusive; a revealed value that overlaps a plain one is left out;
-rows with a null id get their plain values only.
+the end is exclusive; only text outside plain values is searched for others; a
+value of few letters and digits, such as a year or a count, is known only after
+the words it was found with; ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -27,19 +30,26 @@ from kirana.session import cut_lineage, scratch_path
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["email", "ip", "card", "phone"]
-ROUNDS = 3
 #: A pattern needs this many known values, and this share of known among its distinct values.
 LEAST_KNOWN, LEAST_SHARE = 3, 0.6
+#: Letters and digits of a value that is the same identifier wherever it stands.
+DISTINCT_LENGTH = 6
+#: Characters on each side of a value in which its neighbouring words are looked for.
+REACH = 80
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LABELLED = re.compile(r"(?<!\w)([^\W\d_]{2,30})[ \t]{0,3}[:=#][ \t]{0,3}([^\s\"',;]*[0-9@][^\s\"',;]*)")
+_MARK = re.compile("[0-9@]")
+_BREAKS = frozenset(" \t\r\n\f\v\xa0\"',;")
+_REST = re.compile(r"[^\s\"',;]*")
+_LABEL = re.compile(r"[^\W\d_]{2,30}[:=#]+")
+_WORD = re.compile(r"[^\W\d_]+|[0-9]+|[\r\n]+")
 
 SPAN = "struct<start: long, end: long, kind: string>"
-LABELLED = "struct<label: string, value: string, start: long, end: long, kind: string>"
+PLACE = "struct<value: string, patterns: array<string>, start: long, end: long, kind: string>"
 
 
 def _luhn(digits: str) -> bool:
@@ -76,51 +86,96 @@ def plain_spans(text: str | None) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def _labelled(text: str | None, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """Values after a label, with their kind where the form already shows it."""
-    kinds = {start: (end, kind) for start, end, kind in reversed(spans)}
+def _other_values(text: str, free: int, stop: int):
+    """Start and end of everything between two positions that holds a digit or an @ sign."""
+    while mark := _MARK.search(text, free, stop):
+        start = mark.start()
+        while start > free and text[start - 1] not in _BREAKS:
+            start -= 1
+        free = end = _REST.match(text, mark.start(), stop).end()
+        label = _LABEL.match(text, start, mark.start())
+        if label and not text[max(0, start - 4):start].rstrip().endswith((":", "=", "#")):
+            start = label.end()
+        while start < end and text[start] in "([{<":
+            start += 1
+        while end > start and text[end - 1] in ".:!?)]}>":
+            end -= 1
+        if start < end:
+            yield start, end
+
+
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """What surrounds a value: two words before, two after, one on each side, and a word that labels it."""
+    before = text[max(0, start - REACH):start]
+    words = list(_WORD.finditer(before))[-2:]
+    left = ["\n", "\n", *[_word(m[0]) for m in words]][-2:]
+    right = [*[_word(m[0]) for m in _WORD.finditer(text[end:end + REACH])][:2], "\n", "\n"][:2]
+    found = [(*left, "_"), (left[1], "_", right[0]), ("_", *right)]
+    if words and any(c in ":=#" for c in before[words[-1].end():]):
+        found.append((left[1], ":", "_"))
+    return [" ".join(p) for p in found if any(w[0].isalpha() for w in p)]
+
+
+def _word(word: str) -> str:
+    """Words in lower case; numbers count as one word, and so do line breaks."""
+    return word.lower() if word[0].isalpha() else "\n" if word.isspace() else "0"
+
+
+def _places(text: str | None, spans: list[tuple[int, int, str]]) -> list[dict]:
+    """Every value with its patterns, and with its kind where the form already shows it."""
+    if not text:
+        return []
+    found, free = [], 0
+    for start, end, kind in [*spans, (len(text), len(text), None)]:
+        found += [(a, b, None) for a, b in _other_values(text, free, max(free, start))]
+        if kind:
+            found.append((start, end, kind))
+        free = max(free, _REST.match(text, end).end())
     out = []
-    for match in _LABELLED.finditer(text or ""):
-        start, end = match.span(2)
-        kind = None
-        if start in kinds:
-            end, kind = kinds[start]
-        elif any(a < end and start < b for a, b, _ in spans):
-            continue
-        out.append({"label": match[1].lower(), "value": text[start:end].rstrip("."), "start": start,
-                    "end": start + len(text[start:end].rstrip(".")), "kind": kind})
+    for start, end, kind in found:
+        value, patterns = text[start:end].lower(), _patterns(text, start, end)
+        if sum(map(str.isalnum, value)) < DISTINCT_LENGTH:
+            value = f"{value} {' '.join(patterns[:1])}"
+        out.append({"value": value, "patterns": patterns, "start": start, "end": end, "kind": kind})
     return out
 
 
-def reveal(values: DataFrame) -> DataFrame:
-    """``value`` and ``kind`` of the values that good patterns reveal; needs ``label``, ``value``, ``kind``."""
-    edges = cut_lineage(values.groupBy("label", "value").agg(F.min("kind").alias("seed")))
-    known = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
-    sizes = edges.groupBy("label").agg(F.count("*").alias("n"))
-    for _ in range(ROUNDS):
-        shares = edges.join(known, "value").groupBy("label", "kind").agg(F.count("*").alias("k")).join(sizes, "label")
-        good = shares.where((F.col("k") >= LEAST_KNOWN) & (F.col("k") >= LEAST_SHARE * F.col("n"))).select("label", "kind")
-        found = edges.join(good, "label").groupBy("value").agg(F.min("kind").alias("kind"))
-        known = cut_lineage(known.union(found.join(known, "value", "left_anti").select("value", "kind")))
-    return known.join(edges.where("seed is not null").select("value").distinct(), "value", "left_anti")
-
-
-def find_personal_data(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``keep`` columns (with the id) plus ``plain`` and ``spans``, both sorted arrays of start, end and kind."""
+def reveal(places: DataFrame) -> DataFrame:
+    """``value`` and ``kind`` of all values known in the end; needs ``value``, ``patterns`` and ``kind`` (null if unknown)."""
+    known = cut_lineage(places.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind")))
+    edges = places.select(F.explode("patterns").alias("pattern"), "value").distinct()
+    # A pattern with fewer values can never become good.
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_KNOWN)
+    edges = cut_lineage(edges.join(sizes, "pattern"))
+    while True:
+        shares = edges.join(known, "value").groupBy("pattern", "kind", "n").agg(F.count("*").alias("k"))
+        good = shares.where((F.col("k") >= LEAST_KNOWN) & (F.col("k") >= LEAST_SHARE * F.col("n"))).select(
+            "pattern", F.struct((F.col("k") / F.col("n")).alias("share"), "kind").alias("vote"))
+        found = cut_lineage(edges.join(known, "value", "left_anti").join(good, "pattern").groupBy("value").agg(
+            F.max("vote")["kind"].alias("kind")))
+        if found.isEmpty():
+            return known
+        known = cut_lineage(known.union(found))
+
+
+def find_personal_data(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """``keep`` columns plus ``plain`` and ``spans``, both sorted arrays of start, end and kind."""
     def work(texts: list) -> list:
         plain = [plain_spans(t) for t in texts]
         return [[[{"start": a, "end": b, "kind": k} for a, b, k in p] for p in plain],
-                [_labelled(t, p) for t, p in zip(texts, plain)]]
+                [_places(t, p) for t, p in zip(texts, plain)]]
 
     path = scratch_path(docs.sparkSession, "personal-data")
-    map_texts(docs, keep, text_col, f"plain array<{SPAN}>, labelled array<{LABELLED}>", lambda: work).write.parquet(path)
+    # Rows are numbered as they are written, so the numbers stay the same in every later read.
+    map_texts(docs.withColumn("__row", F.monotonically_increasing_id()), [*keep, "__row"], text_col,
+              f"plain array<{SPAN}>, __places array<{PLACE}>", lambda: work).write.parquet(path)
     read = docs.sparkSession.read.parquet(path)
-    places = read.select(F.col(id_col).alias("__id"), F.explode("labelled").alias("at")).select("__id", "at.*")
+    places = read.select("__row", F.explode("__places").alias("at")).select("__row", "at.*")
     # Places with a kind are plain spans already; the rest count only where their value is revealed.
-    extra = places.where("kind is null").drop("kind").join(reveal(places), "value").groupBy("__id").agg(
-        F.collect_set(F.struct("start", "end", "kind")).alias("extra"))
-    return read.join(extra, F.col(id_col) == F.col("__id"), "left").select(
-        *keep, "plain", F.array_sort(F.concat("plain", F.coalesce("extra", F.array().cast(f"array<{SPAN}>"))),
+    extra = places.where("kind is null").drop("kind").join(reveal(places), "value").groupBy("__row").agg(
+        F.collect_set(F.struct("start", "end", "kind")).alias("__extra"))
+    return read.join(extra, "__row", "left").select(
+        *keep, "plain", F.array_sort(F.concat("plain", F.coalesce("__extra", F.array().cast(f"array<{SPAN}>"))),
                                      lambda a, b: _by_start(a, b)).alias("spans"))
 
 

@@ -159,6 +159,16 @@ def test_labels_reveal_identifiers_without_known_form(spark):
     assert personal_data.mask(texts[0], rows[0].spans) == "Contact: <email> ok"
 
 
+def test_words_around_known_values_reveal_others_until_nothing_is_added(spark):
+    # Invented contact details. Each step's phrase is learned from what the phrase before it reveals.
+    steps = ["please write to {} today", "send it to {} now", "mail goes to {} always", "ask for {} first", "reach {} soon"]
+    names = [f"person{i}@mail.example.com" if i < 3 else f"person{i}(at)example" for i in range(13)]
+    texts = [phrase.format(name) for step, phrase in enumerate(steps) for name in names[2 * step:2 * step + 5]]
+    texts += ["we sold 12345678 pieces", None]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts), ["doc_id"]).collect()}
+    assert [[s.kind for s in rows[i].spans] for i in range(len(texts))] == [["email"]] * (len(texts) - 2) + [[], []]
+
+
 def test_empty_table(spark):
     none = documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
