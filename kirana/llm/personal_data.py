@@ -15,7 +15,9 @@ outside Spark.
 Defined cases: null and empty texts hold nothing; positions count characters,
 the end is exclusive; only text outside plain values is searched for others; a
 value of few letters and digits, such as a year or a count, is known only after
-the words it was found with; ids may be null or repeated.
+the words it was found with; digit groups joined by spaces, brackets, dots or
+hyphens are one value, the same one however they are joined; ids may be null or
+repeated.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile("[0-9@]")
 _BREAKS = frozenset(" \t\r\n\f\v\xa0\"',;")
 _REST = re.compile(r"[^\s\"',;]*")
+_GROUPS = re.compile(r"[0-9]+(?:[ \t\xa0().\u2010-\u2013-]{1,4}[0-9]+)+")
+_JOINTS = re.compile(r"[\s().\u2010-\u2013-]+")
 _LABEL = re.compile(r"[^\W\d_]{2,30}[:=#]+")
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+|[\r\n]+")
 
@@ -92,14 +96,16 @@ def _other_values(text: str, free: int, stop: int):
         start = mark.start()
         while start > free and text[start - 1] not in _BREAKS:
             start -= 1
-        free = end = _REST.match(text, mark.start(), stop).end()
+        groups = None if text[mark.start() - 1:mark.start()].isalpha() else _GROUPS.match(text, mark.start(), stop)
+        free = end = _REST.match(text, groups.end() if groups else mark.start(), stop).end()
         label = _LABEL.match(text, start, mark.start())
         if label and not text[max(0, start - 4):start].rstrip().endswith((":", "=", "#")):
             start = label.end()
-        while start < end and text[start] in "([{<":
-            start += 1
         while end > start and text[end - 1] in ".:!?)]}>":
             end -= 1
+        opening = "[{<" if ")" in text[start:end] else "([{<"
+        while start < end and text[start] in opening:
+            start += 1
         if start < end:
             yield start, end
 
@@ -107,11 +113,10 @@ def _other_values(text: str, free: int, stop: int):
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """What surrounds a value: two words before, two after, one on each side, and a word that labels it."""
     before = text[max(0, start - REACH):start]
-    words = list(_WORD.finditer(before))[-2:]
-    left = ["\n", "\n", *[_word(m[0]) for m in words]][-2:]
-    right = [*[_word(m[0]) for m in _WORD.finditer(text[end:end + REACH])][:2], "\n", "\n"][:2]
+    left = ["\n", "\n", *map(_word, _WORD.findall(before)[-2:])][-2:]
+    right = [*map(_word, _WORD.findall(text[end:end + REACH])[:2]), "\n", "\n"][:2]
     found = [(*left, "_"), (left[1], "_", right[0]), ("_", *right)]
-    if words and any(c in ":=#" for c in before[words[-1].end():]):
+    if before.rstrip(" \t([{<").endswith((":", "=", "#")):
         found.append((left[1], ":", "_"))
     return [" ".join(p) for p in found if any(w[0].isalpha() for w in p)]
 
@@ -134,6 +139,8 @@ def _places(text: str | None, spans: list[tuple[int, int, str]]) -> list[dict]:
     out = []
     for start, end, kind in found:
         value, patterns = text[start:end].lower(), _patterns(text, start, end)
+        if kind != "ip" and not any(map(str.isalpha, value)):
+            value = _JOINTS.sub("", value)
         if sum(map(str.isalnum, value)) < DISTINCT_LENGTH:
             value = f"{value} {' '.join(patterns[:1])}"
         out.append({"value": value, "patterns": patterns, "start": start, "end": end, "kind": kind})

@@ -169,6 +169,15 @@ def test_words_around_known_values_reveal_others_until_nothing_is_added(spark):
     assert [[s.kind for s in rows[i].spans] for i in range(len(texts))] == [["email"]] * (len(texts) - 2) + [[], []]
 
 
+def test_values_in_digit_groups_are_masked_whole(spark):
+    # Invented phone numbers.
+    groups = ["(555) 123-4567", "(555) 123-4568", "555.123.4569", "555 123 - 4570", "5551234571x12"]
+    texts = [*[f"phone: +1 (555) 555-{i}000 ok" for i in range(1, 9)], *[f"phone: {g}, ok" for g in groups]]
+    rows = personal_data.find_personal_data(documents(spark, texts), ["doc_id"]).collect()
+    masked = {personal_data.mask(texts[r.doc_id], r.spans) for r in rows}
+    assert masked == {"phone: <phone> ok", "phone: <phone>, ok"}
+
+
 def test_empty_table(spark):
     none = documents(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
