@@ -1,13 +1,14 @@
 """Recognise software and content licences by their sentences.
 
-Every sentence of a document is normalised (ASCII lower case, runs of other
-characters than letters and digits become one space) and looked up among known
-licence sentences.  The identifiers found, in text order, are then matched
+Known licence sentences are searched in every document by their words alone:
+case and whatever stands between words (spaces, line breaks, comment marks) do
+not matter, so wrapped licence texts and file headers are recognised.  The identifiers found, in text order, are then matched
 against licence rules: a rule holds if its identifiers occur in its order,
 with anything between them.  Everything is built from Spark SQL functions; a
 document is read once and nothing is shuffled.
 
-A sentence ends at a line break or at a full stop followed by white space.
+A sentence starts and ends at a line break, at a full stop followed by white
+space, or at an end of the text; it may run over any number of lines.
 
 Defined cases: null and empty texts have no licence; a sentence that occurs
 repeatedly counts at each place; a document may match several rules and then
@@ -91,6 +92,10 @@ SENTENCES: dict[str, list[str]] = {
     ],
     "gpl-copy": [
         "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this program; if not, write to the "
+        "Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+        "You should have received a copy of the GNU General Public License along with this program; if not, write to the "
+        "Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA.",
     ],
     "mpl2": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -127,8 +132,9 @@ RULES: list[tuple[str, list[str]]] = [
 #: Rules that another rule, when it also holds, makes redundant.
 IMPLIED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Splits a text into sentences: a line break, or white space after a full stop.
-SENTENCE_END = r"[\r\n]+|(?<=\.)[ \t]+"
+#: What stands between words, and those of such gaps at which a sentence may start or end.
+GAP = "[^A-Za-z0-9]"
+SENTENCE_END = rf"{GAP}*?(?:[\r\n]|\.[ \t]|\z)"
 
 
 def normalise(sentence: Column) -> Column:
@@ -140,28 +146,26 @@ def _normalised(text: str) -> str:
     return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split())
 
 
-def _pieces(wording: str) -> list[str]:
-    """A wording as the sentence splitter would cut it ("v. 2.0" makes two pieces)."""
-    return [p for p in (_normalised(x) for x in wording.replace(". ", ".\n").split("\n")) if p]
-
-
 def _known_sentences() -> dict[str, str]:
-    """Normalised sentence to identifier; a wording cut in two is known by its longest piece."""
-    return {max(_pieces(w), key=len): name for name, wordings in SENTENCES.items() for w in wordings}
+    """Normalised sentence to identifier."""
+    return {_normalised(w): name for name, wordings in SENTENCES.items() for w in wordings}
 
 
-def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``sentence_ids`` in text order and the sorted ``licences`` they establish.
+def _sentence_pattern(known: list[str]) -> str:
+    """Finds known sentences, however their words are wrapped, indented or marked as comments.
 
-    A sentence that could be known has one of the lead words of the table, so
-    others are dropped before they are normalised.
+    Shorter sentences come first: a line that is a sentence by itself counts as that one.
     """
+    wordings = "|".join(s.replace(" ", f"{GAP}++") for s in sorted(known, key=lambda s: (len(s), s)))
+    return rf"(?i)(?:^|(?<=[A-Za-z0-9])(?={SENTENCE_END})){GAP}*+({wordings})(?![A-Za-z0-9])(?={SENTENCE_END})"
+
+
+def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``sentence_ids`` in text order and the sorted ``licences`` they establish."""
     known = _known_sentences()
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    leads = "|".join(sorted({s.split(" ", 1)[0] for s in known}))
-    sentences = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), SENTENCE_END),
-                         lambda s: s.rlike(rf"(?i)^[^a-z0-9]*(?:{leads})(?![a-z0-9])"))
-    ids = F.filter(F.transform(sentences, lambda s: F.try_element_at(table, normalise(s))), lambda x: x.isNotNull())
+    sentences = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(_sentence_pattern(list(known))), F.lit(1))
+    ids = F.transform(sentences, lambda s: F.try_element_at(table, normalise(s)))
     found = docs.select(F.col(id_col), ids.alias("sentence_ids"))
     trail = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     names = F.array_compact(F.array(*[

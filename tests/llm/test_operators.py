@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -50,6 +51,19 @@ def test_licence_sentences_must_come_in_rule_order(spark):
     assert [found[i] for i in range(len(texts))] == [[]] * len(ODD) + [["MIT"], [], ["CC-BY-NC-4.0"]]
 
 
+def test_wrapped_licence_headers_are_recognised(spark):
+    def header(names, mark, first="Copyright (c) 2020 The authors"):
+        paragraphs = [textwrap.wrap(licences.SENTENCES[n][0], 70) for n in names]
+        return "\n".join(mark + line for line in [first, *[x for p in paragraphs for x in [*p, ""]]]) + "\ncode()"
+
+    texts = [header(["mit-grant", "mit-notice"], " * "), header(["bsd-grant", "bsd-source", "bsd-binary"], "# "),
+             header(["isc-grant"], ""), header(["gpl-grant-3", "gpl-copy"], "// "), header(["mpl2"], "-- "),
+             header(["apache2-grant", "apache2-copy"], "\t"), header(["mit-notice", "mit-grant"], " * "), "\n" * 100_000]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        ["MIT"], ["BSD-2-Clause"], ["ISC"], ["GPL-3.0-or-later"], ["MPL-2.0"], ["Apache-2.0"], [], []]
+
+
 def test_fingerprint_links_equal_all_pairs(spark):
     rng = random.Random(2)
     values = {0, -1}
