@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm import decontamination, personal_data, quality_classifier, queries, simhash
+from kirana.llm.bpe import encode_texts
 from kirana.llm.textmap import map_texts
 from kirana.session import scratch_path
 
@@ -53,8 +54,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded documents."""
-    return queries.encoded_digests(docs, ["doc_id"], queries.read_tokenizer())
+    """The token ids of every document, with their count and digests."""
+    return queries.with_digests(encode_texts(docs, ["doc_id"], queries.read_tokenizer()))
 
 
 STAGES = [

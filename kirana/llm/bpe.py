@@ -18,13 +18,18 @@ empty text has no ids; added tokens in a text become their single id.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+
+from kirana.llm.textmap import map_texts
 
 #: How byte-level BPE cuts a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -141,3 +146,22 @@ class PrefixBpe:
 def prefix_bpe(definition: str) -> PrefixBpe:
     """One encoder per worker process, so that its tasks share what was seen."""
     return PrefixBpe(definition)
+
+
+def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text_col: str = "text") -> DataFrame:
+    """``keep`` columns plus the ``ids`` of each text and ``decoded_sha256``, a digest of what they decode to."""
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def start():
+        bpe = prefix_bpe(definition.value)
+
+        def work(texts: list) -> list:
+            ids = [bpe.encode(text) for text in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            numbers = np.concatenate([np.zeros(0, dtype="<u4"), *ids]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers)),
+                    [hashlib.sha256(bpe.decode(x.tolist()).encode()).hexdigest() for x in ids]]
+
+        return work
+
+    return map_texts(docs, keep, text_col, "ids array<int>, decoded_sha256 string", start)

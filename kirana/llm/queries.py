@@ -6,7 +6,6 @@ per document: its id and a compact digest of what the operator made of it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm import (decontamination, licences, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash,
                         token_store)
-from kirana.llm.bpe import prefix_bpe
-from kirana.llm.textmap import map_texts
+from kirana.llm.bpe import encode_texts
 from kirana.session import scratch_path
 
 #: Byte-level BPE definition, in the folder that TOKENIZER_DIR names.
@@ -70,31 +68,15 @@ def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
-    return encoded_digests(read_table(spark, sf_dir, "documents"), ["doc_id"], read_tokenizer())
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), ["doc_id"], read_tokenizer())
+    return with_digests(encoded).drop("ids")
 
 
-def encoded_digests(docs: DataFrame, keep: list[str], tokenizer: str) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def start():
-        bpe = prefix_bpe(definition.value)
-        decimal = {i: str(i) for i in bpe.token_bytes}
-
-        def digest(text: str) -> str:
-            return hashlib.sha256(text.encode()).hexdigest()
-
-        def work(texts: list) -> list:
-            counts, ids_digests, text_digests = [], [], []
-            for text in texts:
-                ids = bpe.encode(text).tolist()
-                counts.append(len(ids))
-                ids_digests.append(digest(",".join(map(decimal.__getitem__, ids))))
-                text_digests.append(digest(bpe.decode(ids)))
-            return [counts, ids_digests, text_digests]
-
-        return work
-
-    return map_texts(docs, keep, "text", "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Encoded documents with the number of their ids and a digest of them."""
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          "decoded_sha256", "ids")
 
 
 def find_contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

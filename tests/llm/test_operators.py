@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import textwrap
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kirana.llm import (components, decontamination, licences, personal_data, quality_classifier, quality_rules, queries,
                         repeats, sharding, simhash, token_store)
 from kirana.llm.bpe import PrefixBpe
@@ -104,6 +106,15 @@ def test_prefix_bpe_equals_the_library(tokenizer):
         assert ours.decode(ids) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_last_stage_returns_the_ids_of_every_document(spark, tokenizer):
+    rows = {r.doc_id: r for r in corpus_pipeline.encode(spark, documents(spark, ODD), "").collect()}
+    for i, text in enumerate(ODD):
+        ids = Tokenizer.from_str(tokenizer).encode(text or "", add_special_tokens=False).ids
+        assert rows[i].ids == ids and rows[i].n_tokens == len(ids)
+        assert rows[i].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert rows[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
 def test_token_store_reads_back_what_was_written(spark, tokenizer):
     path = scratch_path(spark, "store-test")
     token_store.write_store(documents(spark, ODD), path, tokenizer, end_id=2)
