@@ -34,7 +34,7 @@ from kirana.llm.textmap import map_texts
 #: How byte-level BPE cuts a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,15 +45,18 @@ def byte_letters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results by key; forgets all when full, so memory stays bounded."""
+    """Results by key.  When full, those not asked for since the last time it was full are forgotten."""
 
     def __init__(self, make, limit: int = REMEMBERED):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

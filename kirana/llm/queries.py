@@ -11,13 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm import (decontamination, licences, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash,
-                        token_store)
+from kirana.llm import (decontamination, licences, packing, personal_data, quality_classifier, quality_rules, repeats, sharding,
+                        simhash, token_store)
 from kirana.llm.bpe import encode_texts
 from kirana.session import scratch_path
 
 #: Byte-level BPE definition, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: BPE definition with word ends, in the same folder.
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 #: Least score of a document that counts as good text.
 GOOD_SCORE = 0.7
@@ -27,9 +29,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_tokenizer(folder: str | None = None) -> str:
-    """The text of the tokenizer file: a few megabytes, whatever the corpus."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def read_tokenizer(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:
+    """The text of a tokenizer file: a few megabytes, whatever the corpus."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -131,3 +133,10 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    packed = packing.pack_texts(read_table(spark, sf_dir, "documents"), "doc_id", read_tokenizer(WORD_TOKENIZER_FILE), END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         F.col("text_tokens").alias("doc_tokens"), "sequence_id", "offset")
