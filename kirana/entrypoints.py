@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import batches, changes, checkout, feed_reports, ingest, maintenance, operational, reports, stock, views
+from kirana.plans import batches, changes, checkout, feed_reports, ingest, maintenance, operational, replay, reports, stock, views
 from kirana.plans.results import JobResult
 from kirana.sources import loader
 from kirana.session import scratch_path
@@ -447,11 +447,11 @@ def run_stock_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_replay_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Rows written per step when the whole change feed is applied to the tables.
+    """The outcome of every event when the whole change feed is applied to the tables.
 
     Outputs go to a fresh folder under the session's checkpoint folder.
     """
-    return batches.replay_change_feed(spark, _tables(spark, root), scratch_path(spark, "replay_change_feed"))
+    return replay.replay_change_feed(spark, _tables(spark, root), scratch_path(spark, "replay_change_feed"))
 
 
 def run_end_to_end_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:

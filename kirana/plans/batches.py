@@ -1,4 +1,4 @@
-"""Composite batch jobs: the whole change feed, the order lifecycle, the daily close.
+"""Composite batch jobs: the order lifecycle and the daily close, and what runs their steps.
 
 Each composite job chains the single-purpose jobs of this package, handing
 every step the tables produced by the steps before it.  Every attempt at a
@@ -8,17 +8,11 @@ resumes at the first unfinished step and produces the same tables.
 Between steps the tables are re-read from what was written, which also cuts
 the lineage of the plans.  The feed itself is de-duplicated once, in the
 first step, and every later step reads that copy.
-
-Policy for the whole feed: events of one kind are applied in seq order per
-key, and kinds are applied in dependency order (sign-ups, cart additions,
-price changes, stock adjustments, checkouts, payments, shipments), so a
-checkout sees every cart addition, price and stock change of the batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +21,7 @@ from pyspark.sql import types as T
 
 from kirana.plans import changes, checkout, operational, reports, stock
 from kirana.plans.results import JobResult
+from kirana.sources import storage
 from kirana.sources.schemas import NOTIFICATION, PRICE_AUDIT, SHOP_SCHEMAS
 from kirana.sources.tables import ShopTables
 
@@ -38,24 +33,6 @@ STEP_REPORT = T.StructType([
 EVENT_TABLES = {"notification": NOTIFICATION, "product_price_audit": PRICE_AUDIT}
 
 
-def _done_marker(folder: str) -> str:
-    return f"{folder.rstrip('/')}/_DONE"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
-
-
 class StepRunner:
     """Runs named steps under ``out_dir``, skipping steps already completed there."""
 
@@ -65,20 +42,16 @@ class StepRunner:
         self.out_dir = out_dir.rstrip("/")
         self.events: dict[str, list[str]] = {name: [] for name in EVENT_TABLES}
         self.counts: list[tuple[str, str, str]] = []
+        self.finished: dict[str, str] = {}
 
     def run(self, name: str, job: Callable[[ShopTables], JobResult], keep: tuple[str, ...]) -> None:
         base = f"{self.out_dir}/{name}"
-        attempts = [f"{base}/{a}" for a in self._listing(base)] if _exists(self.spark, base) else []
-        folder = next((a for a in attempts if _exists(self.spark, _done_marker(a))), None)
+        folder = storage.finished_attempt(self.spark, base)
         if folder is None:
-            folder = f"{base}/{uuid.uuid4().hex}"
             result = job(self.tables)
-            outputs = {k: v for k, v in result.tables.items() if k in keep or k in EVENT_TABLES}
-            outputs["report"] = result.report
-            for k, df in outputs.items():
-                df.write.parquet(f"{folder}/{k}")
-            _touch(self.spark, _done_marker(folder))
-        written = self._listing(folder)
+            folder = JobResult(result.report, {k: v for k, v in result.tables.items() if k in keep or k in EVENT_TABLES}).write(base)
+        self.finished[name] = folder
+        written = storage.folders(self.spark, folder)
         replaced = {}
         for k in written:
             path = f"{folder}/{k}"
@@ -89,11 +62,9 @@ class StepRunner:
             self.counts.append((name, k, path))
         self.tables = self.tables.replace(**replaced)
 
-    def _listing(self, folder: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+    def read(self, step: str, output: str) -> DataFrame:
+        """A table that a finished step wrote."""
+        return self.spark.read.parquet(f"{self.finished[step]}/{output}")
 
     def summary(self) -> DataFrame:
         frames = [self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -119,31 +90,6 @@ def _feed_step(t: ShopTables) -> JobResult:
     return JobResult(counts, {"change_feed": usable})
 
 
-def replay_change_feed(spark: SparkSession, t: ShopTables, out_dir: str) -> DataFrame:
-    """Apply the whole change feed to the stored tables; returns rows written per step and output.
-
-    New tables, notifications, price audit rows and rejections are written
-    under ``out_dir``; rerunning after a stop resumes at the first unfinished
-    step.
-    """
-    steps = StepRunner(spark, t, out_dir)
-    steps.run("feed", _feed_step, keep=("change_feed",))
-    steps.run("signups", changes.register_users, keep=("users", "cart", "rejected"))
-    steps.run("cart_additions", changes.merge_cart_items, keep=("cart_item", "rejected"))
-    steps.run("price_changes", _price_step, keep=("product",))
-    steps.run("stock_adjustments", stock.adjust_stock, keep=("product", "rejected"))
-    steps.run("checkouts", checkout.place_orders,
-              keep=("shop_order", "order_item", "payment", "shipment", "product", "cart_item", "rejected"))
-    steps.run("payments", changes.apply_payments, keep=("payment", "shop_order"))
-    steps.run("deliveries", changes.apply_deliveries, keep=("shipment", "shop_order", "rejected"))
-    return steps.summary()
-
-
-def _price_step(t: ShopTables) -> JobResult:
-    result = changes.price_audit(t)
-    return JobResult(result.report, {"product": result["product"], "product_price_audit": result.report})
-
-
 def order_lifecycle(spark: SparkSession, t: ShopTables, out_dir: str, as_of: dt.datetime | None = None,
                     reprice_category: str = "Electronics") -> DataFrame:
     """Sign-up, cart merge, checkout, payment, dispatch, delivery, review and repricing as one dated batch.

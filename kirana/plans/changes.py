@@ -35,6 +35,7 @@ from kirana.operators.ordering import global_position, keyed_position
 from kirana.operators.scan import Prefix, ordered_scan
 from kirana.plans.results import JobResult
 from kirana.plans.stock import feed_events
+from kirana.session import cut_lineage
 from kirana.sources.schemas import SHIPMENT_STATUSES
 from kirana.sources.tables import ShopTables
 
@@ -174,7 +175,7 @@ def _audited_changes(t: ShopTables) -> DataFrame:
 
 def price_audit(t: ShopTables) -> JobResult:
     """Apply price changes in seq order; audit each one that alters the price."""
-    changes = _audited_changes(t)
+    changes = cut_lineage(_audited_changes(t))
     audit = changes.filter(F.col("price") != F.col("old_price")).select(
         "seq", "product_id", "old_price", F.col("price").alias("new_price"), "changed_by",
         F.col("ts").alias("changed_at"),
@@ -325,7 +326,7 @@ def apply_payments(t: ShopTables) -> JobResult:
     Every such move emits 'Payment received for order #<id>', even when the
     order is not pending any more.
     """
-    changes = _payment_changes(t)
+    changes = cut_lineage(_payment_changes(t))
     orders = orders_by_id(t).select("order_id", "user_id", F.col("order_status").alias("__stored"))
     fired = changes.filter("fires").join(orders, "order_id", "left")
     after = F.when(F.col("__stored") == F.lit("pending"), F.lit("confirmed")).otherwise(F.col("__stored"))
@@ -339,7 +340,7 @@ def apply_payments(t: ShopTables) -> JobResult:
     shop_order = _replace(t.shop_order, "order_id", confirmed,
                           {"order_status": "order_status", "updated_at": "updated_at"})
     notes = notifications(fired, "payment_received", payment_message(), F.col("ts"), F.col("seq"))
-    return JobResult(report, {"payment": payment, "shop_order": shop_order, "notification": notes})
+    return JobResult(report, {"payment": payment, "shop_order": shop_order, "notification": notes, "applied": changes.select("seq")})
 
 
 APPLY_PAYMENTS_SQL = """
@@ -470,6 +471,7 @@ def apply_deliveries(t: ShopTables) -> JobResult:
     else the change time.  Unknown statuses are refused.
     """
     changes, rejected = _shipment_changes(t)
+    changes = cut_lineage(changes)
     owners = orders_by_id(t).select("order_id", "user_id")
     fired = changes.filter("fires").join(owners, "order_id", "left")
     report = fired.select("seq", "order_id", "user_id", F.col("row_delivery_after").alias("delivery_date"),
@@ -487,7 +489,7 @@ def apply_deliveries(t: ShopTables) -> JobResult:
                           {"order_status": "order_status", "updated_at": "updated_at"})
     notes = notifications(fired, "order_delivered", delivered_message(), F.col("ts"), F.col("seq"))
     return JobResult(report, {"shipment": shipment, "shop_order": shop_order, "notification": notes,
-                              "rejected": rejected})
+                              "rejected": rejected, "applied": changes.select("seq")})
 
 
 APPLY_DELIVERIES_SQL = """
@@ -568,7 +570,7 @@ def decide_cart_additions(t: ShopTables) -> CartDecisions:
     valid = checked.filter(F.col("__static").isNull()).join(
         stored.select("cart_id", "product_id", "__stored_qty"), ["cart_id", "product_id"], "left"
     ).withColumn("__initial", F.coalesce(F.col("__stored_qty"), F.lit(0)))
-    folded = bounded_fold(valid, ["cart_id", "product_id"], "seq", "quantity", "__initial", lower=1)
+    folded = cut_lineage(bounded_fold(valid, ["cart_id", "product_id"], "seq", "quantity", "__initial", lower=1))
     rejected = statically_rejected.unionByName(folded.filter(~F.col("accepted")).select(
         "seq", "ts", "cart_id", "product_id", "quantity", F.lit("non_positive_quantity").alias("reason")))
     return CartDecisions(stored, folded, rejected)
@@ -633,8 +635,8 @@ def register_users(t: ShopTables) -> JobResult:
     )
     judged = signups.join(stored_emails, "email", "left").withColumn("__r0", reason0)
     firsts = judged.filter(F.col("__r0").isNull()).groupBy("email").agg(F.min("seq").alias("__first"))
-    judged = judged.join(firsts, "email", "left").withColumn(
-        "reason", F.coalesce(F.col("__r0"), F.when(F.col("seq") != F.col("__first"), F.lit("duplicate_email"))))
+    judged = cut_lineage(judged.join(firsts, "email", "left").withColumn(
+        "reason", F.coalesce(F.col("__r0"), F.when(F.col("seq") != F.col("__first"), F.lit("duplicate_email")))))
     accepted = judged.filter(F.col("reason").isNull())
     max_user = t.users.agg(F.coalesce(F.max("user_id"), F.lit(0))).scalar()
     max_cart = t.cart.agg(F.coalesce(F.max("cart_id"), F.lit(0))).scalar()

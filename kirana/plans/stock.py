@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators.fold import ABOVE, BELOW, MISSING, bounded_fold
 from kirana.plans.results import JobResult
+from kirana.session import cut_lineage
 from kirana.sources.tables import ShopTables
 
 UNKNOWN_PRODUCT = "unknown_product"
@@ -81,7 +82,7 @@ def adjust_stock(t: ShopTables, cap: int | None = None) -> JobResult:
     cap).
     """
     requests = feed_events(t.change_feed, "stock_adjust", "product_id", "quantity")
-    outcomes = apply_stock_changes(requests, stock_levels(t), cap)
+    outcomes = cut_lineage(apply_stock_changes(requests, stock_levels(t), cap))
     report = outcomes.select("seq", "product_id", "old_stock", "new_stock", "accepted", "reason")
     return JobResult(report, {
         "product": _final_products(t, outcomes),

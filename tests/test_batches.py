@@ -10,18 +10,6 @@ def _summary(df):
     return sorted((r.step, r.output, r.rows) for r in df.collect())
 
 
-def test_replay_runs_and_resumes(spark, tiny_dir, scratch):
-    t = ShopTables.read(spark, tiny_dir)
-    first = _summary(batches.replay_change_feed(spark, t, f"{scratch}/replay"))
-    steps = {s for s, _, _ in first}
-    assert steps == {"feed", "signups", "cart_additions", "price_changes", "stock_adjustments", "checkouts", "payments",
-                     "deliveries"}
-    again = _summary(batches.replay_change_feed(spark, t, f"{scratch}/replay"))
-    assert again == first
-    new_orders = [n for s, o, n in first if s == "checkouts" and o == "shop_order"][0]
-    assert new_orders >= t.shop_order.count()
-
-
 def test_lifecycle_and_daily_close(spark, tiny_dir, scratch):
     t = ShopTables.read(spark, tiny_dir)
     life = _summary(batches.order_lifecycle(spark, t, f"{scratch}/life"))

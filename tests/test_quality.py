@@ -77,17 +77,17 @@ def test_split_unique_keeps_smallest(spark):
 def test_loader_writes_and_reruns_identically(spark, odd_dir, scratch):
     t = ShopTables.read(spark, odd_dir)
     first = loader.load_shop_tables(t)
-    first.write(scratch + "/a")
-    loader.load_shop_tables(t).write(scratch + "/a")
-    loader.load_shop_tables(t).write(scratch + "/b")
+    folder = first.write(scratch + "/a")
+    assert loader.load_shop_tables(t).write(scratch + "/a") == folder
+    other = loader.load_shop_tables(t).write(scratch + "/b")
     for name in ("users", "change_feed", "quarantine", "report"):
-        a = spark.read.parquet(f"{scratch}/a/{name}")
-        b = spark.read.parquet(f"{scratch}/b/{name}")
+        a = spark.read.parquet(f"{folder}/{name}")
+        b = spark.read.parquet(f"{other}/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     rep = {r.table_name: r for r in first.report.collect()}
     for name, r in rep.items():
         assert r.rows_written <= r.rows_read - r.rows_quarantined
-        assert spark.read.parquet(f"{scratch}/a/{name}").count() == r.rows_written
+        assert spark.read.parquet(f"{folder}/{name}").count() == r.rows_written
 
 
 def test_cascade_delete_respects_blocks(spark, tiny_dir):

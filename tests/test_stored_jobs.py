@@ -1,12 +1,12 @@
 """Jobs that change tables leave all their outputs in the given folder."""
 
 import inspect
-import os
 
 import pytest
 
 from kirana import entrypoints
-from kirana.plans import reports
+from kirana.plans import reports, stock
+from kirana.sources import storage
 from kirana.sources.tables import ShopTables
 
 TABLES = {
@@ -26,6 +26,7 @@ TABLES = {
     "merge_cart_items": {"cart_item"},
     "register_users": {"users", "cart"},
     "add_reviews": {"review"},
+    "ingest_orders": {"shop_order", "order_item", "payment", "shipment", "product"},
     "place_orders": {"shop_order", "order_item", "payment", "shipment", "product", "cart_item", "notification", "rejected"},
 }
 
@@ -39,9 +40,10 @@ def test_every_storing_job_is_listed():
 def test_job_writes_its_tables(spark, tiny_dir, tmp_path, name):
     out = str(tmp_path / name)
     report = getattr(entrypoints, f"run_{name}")(spark, tiny_dir, out)
-    found = set(os.listdir(out))
-    assert TABLES[name] | {"report"} <= found
-    stored = {k: spark.read.parquet(f"{out}/{k}") for k in found}
+    folder = storage.finished_attempt(spark, out)
+    found = storage.folders(spark, folder)
+    assert TABLES[name] | {"report"} <= set(found)
+    stored = {k: spark.read.parquet(f"{folder}/{k}") for k in found}
     assert report.count() == stored["report"].count()
     if name == "top_up_stock":
         assert not stored["product"].where("stock_quantity < 20").count()
@@ -50,6 +52,15 @@ def test_job_writes_its_tables(spark, tiny_dir, tmp_path, name):
         assert stored["shop_order"].join(report.where("accepted"), "order_id").count() == report.where("accepted").count()
 
 
+def test_a_stopped_run_is_ignored_and_a_finished_one_is_kept(spark, tiny_dir, tmp_path):
+    out = str(tmp_path / "top_up")
+    result = stock.top_up_stock(ShopTables.read(spark, tiny_dir))
+    result.report.limit(1).write.parquet(storage.new_attempt(out) + "/report")
+    folder = result.write(out)
+    assert spark.read.parquet(f"{folder}/report").count() == result.report.count()
+    assert result.write(out) == folder and len(storage.folders(spark, out)) == 2
+
+
 def test_days_and_months_are_utc_in_any_session_zone(spark, tiny_dir):
     t = ShopTables.read(spark, tiny_dir)
 
