@@ -1,490 +1,180 @@
 """Entry points that run one job or report over the tables in a folder.
 
-Every function here takes a Spark session and the folder holding the shop
-tables (one Parquet file per table) and returns the job's main result as a
+Every ``run_`` function here takes a Spark session and the folder holding the
+shop tables (one Parquet file per table) and returns the job's main result as a
 DataFrame.  They are what the command line (``python -m kirana``) runs.
 
-Jobs that change tables take a new folder ``out`` as well and write all their
+Jobs that change tables take a folder ``out`` as well and write all their
 outputs there: changed tables, notifications, rejected requests and the report
 that they return.  Without ``out`` they use a new folder under the session's
-checkpoint folder.
+checkpoint folder, as streams and composite batches always do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import batches, changes, checkout, feed_reports, ingest, maintenance, operational, replay, reports, stock, views
+from kirana.plans import (baskets, batches, changes, checkout, constraints, customers, feed_reports, ingest, maintenance, operational,
+                          replay, reports, sales_mart, stock, views)
 from kirana.plans.results import JobResult
-from kirana.sources import loader
 from kirana.session import scratch_path
+from kirana.sources import loader
 from kirana.sources.tables import ShopTables
 from kirana.streaming import feeds
 
+Report = Callable[[ShopTables], DataFrame]
+Job = Callable[[ShopTables], JobResult]
 
-def _tables(spark: SparkSession, root: str) -> ShopTables:
-    return ShopTables.read(spark, root)
-
-
-def _stored(spark: SparkSession, result: JobResult, out: str | None, name: str) -> DataFrame:
-    return result.store(out or scratch_path(spark, name))
-
-
-def run_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    """views.order_summary over the tables in ``root``."""
-    return views.order_summary(_tables(spark, root))
-
-
-def run_product_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """views.product_catalog over the tables in ``root``."""
-    return views.product_catalog(_tables(spark, root))
-
-
-def run_catalog_listing(spark: SparkSession, root: str) -> DataFrame:
-    """reports.catalog_listing over the tables in ``root``."""
-    return reports.catalog_listing(_tables(spark, root))
-
-
-def run_user_order_details(spark: SparkSession, root: str) -> DataFrame:
-    """reports.user_order_details over the tables in ``root``."""
-    return reports.user_order_details(_tables(spark, root))
-
-
-def run_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """reports.order_lines over the tables in ``root``."""
-    return reports.order_lines(_tables(spark, root))
-
-
-def run_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
-    """reports.sales_by_category over the tables in ``root``."""
-    return reports.sales_by_category(_tables(spark, root))
-
-
-def run_product_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """reports.product_ratings over the tables in ``root``."""
-    return reports.product_ratings(_tables(spark, root))
-
-
-def run_seller_performance(spark: SparkSession, root: str) -> DataFrame:
-    """reports.seller_performance over the tables in ``root``."""
-    return reports.seller_performance(_tables(spark, root))
-
-
-def run_users_without_orders(spark: SparkSession, root: str) -> DataFrame:
-    """reports.users_without_orders over the tables in ``root``."""
-    return reports.users_without_orders(_tables(spark, root))
-
-
-def run_low_stock(spark: SparkSession, root: str) -> DataFrame:
-    """reports.low_stock over the tables in ``root``."""
-    return reports.low_stock(_tables(spark, root))
-
-
-def run_above_average_customers(spark: SparkSession, root: str) -> DataFrame:
-    """reports.above_average_customers over the tables in ``root``."""
-    return reports.above_average_customers(_tables(spark, root))
-
-
-def run_best_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """reports.best_sellers over the tables in ``root``."""
-    return reports.best_sellers(_tables(spark, root))
-
-
-def run_category_sales_rank(spark: SparkSession, root: str) -> DataFrame:
-    """reports.category_sales_rank over the tables in ``root``."""
-    return reports.category_sales_rank(_tables(spark, root))
-
-
-def run_daily_sales_trend(spark: SparkSession, root: str) -> DataFrame:
-    """reports.daily_sales_trend over the tables in ``root``."""
-    return reports.daily_sales_trend(_tables(spark, root))
-
-
-def run_customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    """reports.customer_lifetime_value over the tables in ``root``."""
-    return reports.customer_lifetime_value(_tables(spark, root))
-
-
-def run_seller_orders(spark: SparkSession, root: str) -> DataFrame:
-    """reports.seller_orders over the tables in ``root``."""
-    return reports.seller_orders(_tables(spark, root))
-
-
-def run_products_never_ordered(spark: SparkSession, root: str) -> DataFrame:
-    """reports.products_never_ordered over the tables in ``root``."""
-    return reports.products_never_ordered(_tables(spark, root))
-
-
-def run_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """reports.monthly_sales over the tables in ``root``."""
-    return reports.monthly_sales(_tables(spark, root))
-
-
-def run_order_status_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """reports.order_status_distribution over the tables in ``root``."""
-    return reports.order_status_distribution(_tables(spark, root))
-
-
-def run_payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
-    """reports.payment_method_mix over the tables in ``root``."""
-    return reports.payment_method_mix(_tables(spark, root))
-
-
-def run_courier_performance(spark: SparkSession, root: str) -> DataFrame:
-    """reports.courier_performance over the tables in ``root``."""
-    return reports.courier_performance(_tables(spark, root))
-
-
-def run_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """reports.rating_distribution over the tables in ``root``."""
-    return reports.rating_distribution(_tables(spark, root))
-
-
-def run_cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
-    """reports.cart_abandonment over the tables in ``root``."""
-    return reports.cart_abandonment(_tables(spark, root))
-
-
-def run_product_profitability(spark: SparkSession, root: str) -> DataFrame:
-    """reports.product_profitability over the tables in ``root``."""
-    return reports.product_profitability(_tables(spark, root))
-
-
-def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    """reports.customer_segments over the tables in ``root``."""
-    return reports.customer_segments(_tables(spark, root))
-
-
-def run_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """metrics.order_totals over the tables in ``root``."""
-    return metrics.order_totals(_tables(spark, root))
-
-
-def run_product_avg_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """metrics.product_avg_ratings over the tables in ``root``."""
-    return metrics.product_avg_ratings(_tables(spark, root))
-
-
-def run_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """metrics.seller_revenue over the tables in ``root``."""
-    return metrics.seller_revenue(_tables(spark, root))
-
-
-def run_product_availability(spark: SparkSession, root: str) -> DataFrame:
-    """metrics.product_availability over the tables in ``root``."""
-    return metrics.product_availability(_tables(spark, root))
-
-
-def run_user_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    """metrics.user_order_counts over the tables in ``root``."""
-    return metrics.user_order_counts(_tables(spark, root))
-
-
-def run_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """operational.row_counts over the tables in ``root``."""
-    return operational.row_counts(_tables(spark, root))
-
-
-def run_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    """operational.kpi_summary over the tables in ``root``."""
-    return operational.kpi_summary(_tables(spark, root))
-
-
-def run_cart_lines(spark: SparkSession, root: str) -> DataFrame:
-    """operational.cart_lines over the tables in ``root``."""
-    return operational.cart_lines(_tables(spark, root))
-
-
-def run_cart_totals(spark: SparkSession, root: str) -> DataFrame:
-    """operational.cart_totals over the tables in ``root``."""
-    return operational.cart_totals(_tables(spark, root))
-
-
-def run_price_drift(spark: SparkSession, root: str) -> DataFrame:
-    """operational.price_drift over the tables in ``root``."""
-    return operational.price_drift(_tables(spark, root))
-
-
-def run_order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """operational.order_total_reconciliation over the tables in ``root``."""
-    return operational.order_total_reconciliation(_tables(spark, root))
-
-
-def run_review_details(spark: SparkSession, root: str) -> DataFrame:
-    """operational.review_details over the tables in ``root``."""
-    return operational.review_details(_tables(spark, root))
-
-
-def run_user_summary(spark: SparkSession, root: str) -> DataFrame:
-    """operational.user_summary over the tables in ``root``."""
-    return operational.user_summary(_tables(spark, root))
-
-
-def run_fulfilment_status(spark: SparkSession, root: str) -> DataFrame:
-    """operational.fulfilment_status over the tables in ``root``."""
-    return operational.fulfilment_status(_tables(spark, root))
 
+def _report(report: Report) -> Callable[[SparkSession, str], DataFrame]:
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return report(ShopTables.read(spark, root))
 
-def run_seller_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """operational.seller_revenue_ranking over the tables in ``root``."""
-    return operational.seller_revenue_ranking(_tables(spark, root))
+    run.__doc__ = report.__doc__
+    return run
 
 
-def run_check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_primary_keys over the tables in ``root``."""
-    return quality.check_primary_keys(_tables(spark, root))
+def _job(job: Job) -> Callable[..., DataFrame]:
+    def run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+        return job(ShopTables.read(spark, root)).store(out or scratch_path(spark, job.__name__))
 
+    run.__doc__ = job.__doc__
+    return run
 
-def run_check_unique_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """quality.check_unique_keys over the tables in ``root``."""
-    t = _tables(spark, root)
-    result = JobResult(quality.check_unique_keys(t), quality.unique_key_splits(t))
-    return _stored(spark, result, out, "check_unique_keys")
 
+def _stream(stream: Callable[[SparkSession, str, ShopTables, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return stream(spark, root, ShopTables.read(spark, root), scratch_path(spark, stream.__name__))
 
-def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_not_null over the tables in ``root``."""
-    return quality.check_not_null(_tables(spark, root))
+    run.__doc__ = stream.__doc__
+    return run
 
 
-def run_check_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_ranges over the tables in ``root``."""
-    return quality.check_ranges(_tables(spark, root))
+def _batch(batch: Callable[[SparkSession, ShopTables, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return batch(spark, ShopTables.read(spark, root), scratch_path(spark, batch.__name__))
 
+    run.__doc__ = batch.__doc__
+    return run
 
-def run_check_domains(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_domains over the tables in ``root``."""
-    return quality.check_domains(_tables(spark, root))
 
+def unique_keys(t: ShopTables) -> JobResult:
+    """Rows that break a uniqueness rule, and both halves of every table concerned."""
+    return JobResult(quality.check_unique_keys(t), quality.unique_key_splits(t))
 
-def run_check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_foreign_keys over the tables in ``root``."""
-    return quality.check_foreign_keys(_tables(spark, root))
 
+def change_feed_quarantine(t: ShopTables) -> JobResult:
+    """Change-feed rows held back, with their reason."""
+    return loader.quarantine_change_feed(t.change_feed)
 
-def run_check_widths(spark: SparkSession, root: str) -> DataFrame:
-    """quality.check_widths over the tables in ``root``."""
-    return quality.check_widths(_tables(spark, root))
 
-
-def run_restricted_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """quality.restricted_deletes over the tables in ``root``."""
-    return quality.restricted_deletes(_tables(spark, root))
-
-
-def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """quality.quality_report over the tables in ``root``."""
-    return quality.quality_report(_tables(spark, root))
-
-
-def run_cascade_delete_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rows removed per table when users without orders are deleted."""
-    return _stored(spark, maintenance.cascade_delete_users(_tables(spark, root)), out, "cascade_delete_users")
-
-
-def run_quarantine_change_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantined change-feed rows with their reason."""
-    return _stored(spark, loader.quarantine_change_feed(_tables(spark, root).change_feed), out, "quarantine_change_feed")
-
-
-def run_load_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-table load counts (read, quarantined, written) of the raw exports."""
-    return _stored(spark, loader.load_shop_tables(_tables(spark, root)), out, "load_shop_tables")
-
-
-def run_adjust_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stock adjustments applied in seq order, with outcome per request."""
-    return _stored(spark, stock.adjust_stock(_tables(spark, root)), out, "adjust_stock")
-
-
-def run_restock_with_cap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stock adjustments with an upper cap of 200, outcome per request."""
-    return _stored(spark, stock.restock_with_cap(_tables(spark, root)), out, "restock_with_cap")
-
-
-def run_top_up_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every product's stock raised to at least 20."""
-    return _stored(spark, stock.top_up_stock(_tables(spark, root)), out, "top_up_stock")
-
-
-def run_order_notifications(spark: SparkSession, root: str) -> DataFrame:
-    """One order-placed notification per order."""
-    return changes.order_notifications(_tables(spark, root))
-
-
-def run_validate_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Orders whose stored total is more than a cent off their lines."""
-    return changes.validate_order_totals(_tables(spark, root))
-
-
-def run_price_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit rows of price changes that alter a price."""
-    return _stored(spark, changes.price_audit(_tables(spark, root)), out, "price_audit")
-
-
-def run_preview_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Effect of the pending price changes, nothing written."""
-    return changes.preview_price_changes(_tables(spark, root))
-
-
-def run_touch_products(spark: SparkSession, root: str) -> DataFrame:
-    """Product updated_at after accepted price changes."""
-    return changes.touch_products(_tables(spark, root))
-
-
-def run_reprice_category(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Electronics prices raised by 10%, rounded to cents."""
-    return _stored(spark, changes.reprice_category(_tables(spark, root)), out, "reprice_category")
-
-
-def run_recent_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The five latest audited price changes of each product."""
-    return changes.recent_price_changes(_tables(spark, root))
-
-
-def run_apply_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Payment changes that complete a payment, with the order status after."""
-    return _stored(spark, changes.apply_payments(_tables(spark, root)), out, "apply_payments")
-
-
-def run_settle_latest_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Pending payment of each user's newest order settled."""
-    return _stored(spark, changes.settle_latest_payments(_tables(spark, root)), out, "settle_latest_payments")
-
-
-def run_dispatch_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Pending shipments dispatched, with their notifications."""
-    return _stored(spark, changes.dispatch_shipments(_tables(spark, root)), out, "dispatch_shipments")
-
-
-def run_apply_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Shipment changes into delivered, with the delivery date."""
-    return _stored(spark, changes.apply_deliveries(_tables(spark, root)), out, "apply_deliveries")
-
-
-def run_notification_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's notifications in time order."""
-    return changes.notification_timeline(_tables(spark, root))
-
-
-def run_merge_cart_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stored lines and cart additions merged per cart and product."""
-    return _stored(spark, changes.merge_cart_items(_tables(spark, root)), out, "merge_cart_items")
-
-
-def run_touch_carts(spark: SparkSession, root: str) -> DataFrame:
-    """Cart updated_at after line changes."""
-    return changes.touch_carts(_tables(spark, root))
-
-
-def run_register_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Sign-ups accepted or refused, with new user and cart ids."""
-    return _stored(spark, changes.register_users(_tables(spark, root)), out, "register_users")
-
-
-def run_add_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Review submissions accepted or refused with a reason."""
-    return _stored(spark, changes.add_reviews(_tables(spark, root)), out, "add_reviews")
-
-
-def run_place_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Checkout requests decided in seq order, with the new order id and total of accepted ones."""
-    return _stored(spark, checkout.place_orders(_tables(spark, root)), out, "place_orders")
-
-
-def run_ingest_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def imported_orders(t: ShopTables) -> JobResult:
     """Orders taken outside the shop, recorded or refused with a reason."""
-    t = _tables(spark, root)
-    result = ingest.ingest_imported_orders(t, t["order_import"], t["order_import_line"])
-    return _stored(spark, result, out, "ingest_orders")
-
-
-def run_notification_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Payment and delivery notifications emitted from the change feed read as a stream.
-
-    The stream's sink and progress live in a fresh folder under the
-    session's checkpoint folder.
-    """
-    return feeds.notification_stream(spark, root, _tables(spark, root), scratch_path(spark, "notification_stream"))
-
-
-def run_order_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Final order states maintained from the change feed read as a stream.
-
-    The stream's sink and progress live in a fresh folder under the
-    session's checkpoint folder.
-    """
-    return feeds.order_status_stream(spark, root, _tables(spark, root), scratch_path(spark, "order_status_stream"))
-
-
-def run_price_audit_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Price audit rows emitted from the change feed read as a stream.
-
-    The stream's sink and progress live in a fresh folder under the
-    session's checkpoint folder.
-    """
-    return feeds.price_audit_stream(spark, root, _tables(spark, root), scratch_path(spark, "price_audit_stream"))
-
-
-def run_cart_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Cart lines merged from the change feed read as a stream.
-
-    The stream's sink and progress live in a fresh folder under the
-    session's checkpoint folder.
-    """
-    return feeds.cart_stream(spark, root, _tables(spark, root), scratch_path(spark, "cart_stream"))
-
-
-def run_stock_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stock balances kept from the change feed read as a stream.
-
-    The stream's sink and progress live in a fresh folder under the
-    session's checkpoint folder.
-    """
-    return feeds.stock_stream(spark, root, _tables(spark, root), scratch_path(spark, "stock_stream"))
-
-
-def run_replay_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The outcome of every event when the whole change feed is applied to the tables.
-
-    Outputs go to a fresh folder under the session's checkpoint folder.
-    """
-    return replay.replay_change_feed(spark, _tables(spark, root), scratch_path(spark, "replay_change_feed"))
-
-
-def run_end_to_end_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """Rows written per step of the dated order-lifecycle batch.
-
-    Outputs go to a fresh folder under the session's checkpoint folder.
-    """
-    return batches.order_lifecycle(spark, _tables(spark, root), scratch_path(spark, "end_to_end_order_lifecycle"))
-
-
-def run_daily_fulfilment_close(spark: SparkSession, root: str) -> DataFrame:
-    """Rows written per step of the end-of-day fulfilment close.
-
-    Outputs go to a fresh folder under the session's checkpoint folder.
-    """
-    return batches.daily_fulfilment_close(spark, _tables(spark, root), scratch_path(spark, "daily_fulfilment_close"))
-
-
-def run_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Daily stock ledger per product from the ordered stock adjustments."""
-    return feed_reports.stock_ledger(_tables(spark, root))
-
-
-def run_courier_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Per courier and month of delivery, delivered shipments and the share returned later."""
-    return feed_reports.courier_returns(_tables(spark, root))
-
-
-def run_late_event_report(spark: SparkSession, root: str) -> DataFrame:
-    """Change-feed events that arrived after a later-stamped event, with their lag."""
-    return feed_reports.late_event_report(_tables(spark, root))
-
-
-def run_seller_fulfilment_sla(spark: SparkSession, root: str) -> DataFrame:
-    """Per seller and courier, delivered orders and the share delivered within three days."""
-    return reports.seller_fulfilment_sla(_tables(spark, root))
+    return ingest.ingest_imported_orders(t, t["order_import"], t["order_import_line"])
+
+
+def run_build_sales_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The sales table of all months, written to ``out`` and read from there."""
+    folder = out or scratch_path(spark, "sales_mart")
+    sales_mart.write_sales_mart(ShopTables.read(spark, root), folder)
+    return sales_mart.read_sales_mart(spark, folder)
+
+
+run_order_summary = _report(views.order_summary)
+run_product_catalog = _report(views.product_catalog)
+run_catalog_listing = _report(reports.catalog_listing)
+run_user_order_details = _report(reports.user_order_details)
+run_order_lines = _report(reports.order_lines)
+run_sales_by_category = _report(reports.sales_by_category)
+run_product_ratings = _report(reports.product_ratings)
+run_seller_performance = _report(reports.seller_performance)
+run_users_without_orders = _report(reports.users_without_orders)
+run_low_stock = _report(reports.low_stock)
+run_above_average_customers = _report(reports.above_average_customers)
+run_best_sellers = _report(reports.best_sellers)
+run_category_sales_rank = _report(reports.category_sales_rank)
+run_daily_sales_trend = _report(reports.daily_sales_trend)
+run_customer_lifetime_value = _report(reports.customer_lifetime_value)
+run_seller_orders = _report(reports.seller_orders)
+run_products_never_ordered = _report(reports.products_never_ordered)
+run_monthly_sales = _report(reports.monthly_sales)
+run_order_status_distribution = _report(reports.order_status_distribution)
+run_payment_method_mix = _report(reports.payment_method_mix)
+run_courier_performance = _report(reports.courier_performance)
+run_rating_distribution = _report(reports.rating_distribution)
+run_cart_abandonment = _report(reports.cart_abandonment)
+run_product_profitability = _report(reports.product_profitability)
+run_customer_segments = _report(reports.customer_segments)
+run_order_totals = _report(metrics.order_totals)
+run_product_avg_ratings = _report(metrics.product_avg_ratings)
+run_seller_revenue = _report(metrics.seller_revenue)
+run_product_availability = _report(metrics.product_availability)
+run_user_order_counts = _report(metrics.user_order_counts)
+run_row_counts = _report(operational.row_counts)
+run_kpi_summary = _report(operational.kpi_summary)
+run_cart_lines = _report(operational.cart_lines)
+run_cart_totals = _report(operational.cart_totals)
+run_price_drift = _report(operational.price_drift)
+run_order_total_reconciliation = _report(operational.order_total_reconciliation)
+run_review_details = _report(operational.review_details)
+run_user_summary = _report(operational.user_summary)
+run_fulfilment_status = _report(operational.fulfilment_status)
+run_seller_revenue_ranking = _report(operational.seller_revenue_ranking)
+run_check_primary_keys = _report(quality.check_primary_keys)
+run_check_not_null = _report(quality.check_not_null)
+run_check_ranges = _report(quality.check_ranges)
+run_check_domains = _report(quality.check_domains)
+run_check_foreign_keys = _report(quality.check_foreign_keys)
+run_check_widths = _report(quality.check_widths)
+run_restricted_deletes = _report(quality.restricted_deletes)
+run_quality_report = _report(quality.quality_report)
+run_order_notifications = _report(changes.order_notifications)
+run_validate_order_totals = _report(changes.validate_order_totals)
+run_preview_price_changes = _report(changes.preview_price_changes)
+run_touch_products = _report(changes.touch_products)
+run_recent_price_changes = _report(changes.recent_price_changes)
+run_notification_timeline = _report(changes.notification_timeline)
+run_touch_carts = _report(changes.touch_carts)
+run_stock_ledger = _report(feed_reports.stock_ledger)
+run_courier_returns = _report(feed_reports.courier_returns)
+run_late_event_report = _report(feed_reports.late_event_report)
+run_seller_fulfilment_sla = _report(reports.seller_fulfilment_sla)
+run_latest_price_changes = _report(changes.latest_price_changes)
+run_cohort_retention = _report(customers.cohort_retention)
+run_frequently_bought_together = _report(baskets.frequently_bought_together)
+run_recommend_products = _report(baskets.recommend_products)
+
+run_cascade_delete_users = _job(maintenance.cascade_delete_users)
+run_load_shop_tables = _job(loader.load_shop_tables)
+run_adjust_stock = _job(stock.adjust_stock)
+run_restock_with_cap = _job(stock.restock_with_cap)
+run_top_up_stock = _job(stock.top_up_stock)
+run_price_audit = _job(changes.price_audit)
+run_reprice_category = _job(changes.reprice_category)
+run_apply_payments = _job(changes.apply_payments)
+run_settle_latest_payments = _job(changes.settle_latest_payments)
+run_dispatch_shipments = _job(changes.dispatch_shipments)
+run_apply_deliveries = _job(changes.apply_deliveries)
+run_merge_cart_items = _job(changes.merge_cart_items)
+run_register_users = _job(changes.register_users)
+run_add_reviews = _job(changes.add_reviews)
+run_place_orders = _job(checkout.place_orders)
+run_check_unique_keys = _job(unique_keys)
+run_quarantine_change_feed = _job(change_feed_quarantine)
+run_ingest_orders = _job(imported_orders)
+run_enforce_constraints = _job(constraints.enforce_constraints)
+run_merge_duplicate_users = _job(customers.merge_duplicate_users)
+
+run_notification_stream = _stream(feeds.notification_stream)
+run_order_status_stream = _stream(feeds.order_status_stream)
+run_price_audit_stream = _stream(feeds.price_audit_stream)
+run_cart_stream = _stream(feeds.cart_stream)
+run_stock_stream = _stream(feeds.stock_stream)
+
+run_replay_change_feed = _batch(replay.replay_change_feed)
+run_end_to_end_order_lifecycle = _batch(batches.order_lifecycle)
+run_daily_fulfilment_close = _batch(batches.daily_fulfilment_close)

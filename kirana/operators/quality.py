@@ -249,7 +249,7 @@ CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _range_condition(column: str, low, high, low_inclusive: bool) -> Column:
+def range_violation(column: str, low, high, low_inclusive: bool) -> Column:
     c = F.col(column)
     bad = F.lit(False)
     if low is not None:
@@ -265,7 +265,7 @@ def check_ranges(t: ShopTables) -> DataFrame:
     by_table: dict[str, list] = {}
     for table, column, low, high, inclusive in RANGE_RULES:
         by_table.setdefault(table, []).append(
-            (f"{table}.{column}", _range_condition(column, low, high, inclusive), F.col(column).cast("string"))
+            (f"{table}.{column}", range_violation(column, low, high, inclusive), F.col(column).cast("string"))
         )
     for table, flags in by_table.items():
         frames.append(_explode_flags(t[table], PRIMARY_KEYS[table], flags, ("rule", "value")))
@@ -370,7 +370,7 @@ RESTRICTED_DELETES_SQL = "\nUNION ALL\n".join(
 def _row_rule_flags(table: str) -> list[tuple[str, Column]]:
     """(check, condition) for every row-level rule of ``table``: required, range, domain, width."""
     flags: list[tuple[str, Column]] = [("not_null", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, ())]
-    flags += [("range", _range_condition(column, low, high, inclusive))
+    flags += [("range", range_violation(column, low, high, inclusive))
               for tbl, column, low, high, inclusive in RANGE_RULES if tbl == table]
     flags += [("domain", F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
               for tbl, column, allowed in DOMAIN_RULES if tbl == table]

@@ -297,6 +297,17 @@ FROM ranked WHERE rn <= 5
 """
 
 
+def latest_price_changes(t: ShopTables, k: int = 5) -> DataFrame:
+    """The ``k`` latest audited price changes of the whole catalogue, by the time of the change."""
+    return price_audit(t).report.orderBy(F.desc("changed_at"), F.desc("seq")).limit(k)
+
+
+LATEST_PRICE_CHANGES_SQL = f"""
+WITH audit AS ({PRICE_AUDIT_SQL})
+SELECT * FROM audit ORDER BY changed_at DESC, seq DESC LIMIT 5
+"""
+
+
 # --------------------------------------------------------------------------- payments
 
 
