@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -34,7 +35,10 @@ from kirana.llm.textmap import map_texts
 #: How byte-level BPE cuts a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 150_000
+#: Entries kept at least of each table, and twice as many at most.
+REMEMBERED_PARTS = 300_000
+REMEMBERED_PIECES = 50_000
+REMEMBERED_PAIRS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -47,7 +51,7 @@ def byte_letters() -> dict[str, int]:
 class Remembered(dict):
     """Results by key.  When full, those not asked for since the last time it was full are forgotten."""
 
-    def __init__(self, make, limit: int = REMEMBERED):
+    def __init__(self, make, limit: int):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
@@ -88,9 +92,9 @@ class PrefixBpe:
         for token, i in ids.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token), i))
         self.automaton.make_automaton()
-        self.fits = lru_cache(maxsize=REMEMBERED)(self._fits)
-        self.piece_ids = Remembered(self._encode_piece)
-        self.part_ids = Remembered(self._encode_part)
+        self.fits = Remembered(lambda pair: self._fits((pair >> 32) - 1, pair & 0xFFFFFFFF), REMEMBERED_PAIRS)
+        self.piece_ids = Remembered(self._encode_piece, REMEMBERED_PIECES)
+        self.part_ids = Remembered(self._encode_part, REMEMBERED_PARTS)
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Plain BPE of a few bytes: apply the earliest merge until none is left."""
@@ -109,21 +113,25 @@ class PrefixBpe:
             return False
         return self._merge(b"".join(whole)) == whole
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode("utf-8", "replace").decode("latin-1")
-        last: list[tuple[int, int]] = [(0, -1)] + [(0, -2)] * len(data)
+    def _encode_piece(self, piece: str) -> list[int]:
+        data, fits = piece.encode("utf-8", "replace").decode("latin-1"), self.fits
+        # For every prefix its last token and where that begins; -1 stands for the empty prefix, -2 for none yet.
+        last, begins = [-1] + [-2] * len(data), [0] * (len(data) + 1)
         for end, (length, token) in self.automaton.iter(data):
-            before = last[end + 1 - length][1]
-            if last[end + 1][1] == -2 and before != -2 and self.fits(before, token):
-                last[end + 1] = (length, token)
+            if last[end + 1] == -2:
+                before = last[end + 1 - length]
+                if before != -2 and fits[before + 1 << 32 | token]:
+                    last[end + 1], begins[end + 1] = token, end + 1 - length
         ids, at = [], len(data)
         while at:
-            length, token = last[at]
-            ids.append(token)
-            at -= length
-        return tuple(reversed(ids))
+            ids.append(last[at])
+            at = begins[at]
+        ids.reverse()
+        return ids
 
     def _encode_part(self, part: str) -> bytes:
+        if part.isalpha() or part[:1] == " " and part[1:].isalpha():
+            return array("I", self._encode_piece(part)).tobytes()
         ids: list[int] = []
         for text in self.split_added.split(part) if self.split_added else [part]:
             if text in self.added:
@@ -131,7 +139,7 @@ class PrefixBpe:
             else:
                 for piece in PIECES.findall(text):
                     ids += self.piece_ids[piece]
-        return np.array(ids, dtype="<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:

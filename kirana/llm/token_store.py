@@ -18,24 +18,21 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from kirana.llm.bpe import REMEMBERED, safe_parts
+from kirana.llm.word_ids import word_ids
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
 SELECT_EVERY = 64
-#: Texts are cut and looked up together until they hold this many characters.
-LOOKUP_CHARS = 1 << 20
-BLOCK_SCHEMA = ("part int, block int, doc_ids array<long>, width int, ids binary, n_ids long, low_bits int, "
+BLOCK_SCHEMA = ("part int, block int, before long, doc_ids array<long>, width int, ids binary, n_ids long, low_bits int, "
                 "low binary, high binary, samples array<long>")
 
 
@@ -82,53 +79,6 @@ class EliasFano:
         return (ones - np.arange(self.count)) << self.low_bits | self._low(0, self.count)
 
 
-class PartEncoder:
-    """The ``tokenizers`` library behind a table of parts already seen, whose size is bounded."""
-
-    def __init__(self, definition: str, kind: np.dtype):
-        self.encoder, self.kind = Tokenizer.from_str(definition), kind
-        self.encoder.no_truncation()
-        self.encoder.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [safe_parts(t) if t else [] for t in texts]
-        cut = [[p[0], *[" " + x for x in p[1:]]] if p else p for p in cut]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [p for p in set().union(*cut) if p not in self.known]
-        if new:
-            made = self.encoder.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, owner = np.array(made.ids, dtype=self.kind), np.array(made.word_ids)
-            ends = np.searchsorted(owner, np.arange(len(new)), side="right").tolist()
-            data, size = ids.tobytes(), self.kind.itemsize
-            self.known.update((p, data[a * size:b * size]) for p, a, b in zip(new, [0, *ends], ends))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-
-
-@lru_cache(maxsize=1)
-def part_encoder(definition: str, width: int) -> PartEncoder:
-    """One encoder per worker process, so that its tasks share what was seen."""
-    return PartEncoder(definition, np.dtype(f"<u{width}"))
-
-
-def _together(batches):
-    """Ids and texts of consecutive documents, about LOOKUP_CHARS characters at a time."""
-    ids: list = []
-    texts: list = []
-    chars = 0
-    for batch in batches:
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            ids.append(doc_id)
-            texts.append(text)
-            chars += len(text or "")
-            if chars >= LOOKUP_CHARS:
-                yield ids, texts
-                ids, texts, chars = [], [], 0
-    if ids:
-        yield ids, texts
-
-
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                 text_col: str = "text") -> None:
     """Encode the documents with a tokenizer (the text of its file) and write the store to ``path``."""
@@ -140,7 +90,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
         from pyspark import TaskContext
 
         kind = np.dtype(f"<u{width}")
-        encoder, end, block = part_encoder(definition.value, width), np.array([end_id], dtype=kind).tobytes(), 0
+        encode, end, block, before = word_ids(definition.value).encode, np.array([end_id], dtype=kind).tobytes(), 0, 0
         doc_ids: list = []
         pieces: list[bytes] = []
         ends: list[int] = []
@@ -148,20 +98,21 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
 
         def close() -> pa.RecordBatch:
             marks = EliasFano.of(np.array(ends, dtype=np.int64))
-            row = {"part": TaskContext.get().partitionId(), "block": block, "doc_ids": doc_ids, "width": width,
+            row = {"part": TaskContext.get().partitionId(), "block": block, "before": before, "doc_ids": doc_ids, "width": width,
                    "ids": b"".join(pieces), "n_ids": filled, "low_bits": marks.low_bits, "low": marks.low,
                    "high": marks.high, "samples": marks.samples}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for ids, texts in _together(batches):
-            for doc_id, data in zip(ids, encoder.encode(texts)):
+        for batch in batches:
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                data = np.frombuffer(encode(text), dtype="<u4").astype(kind).tobytes()
                 doc_ids.append(doc_id)
                 pieces += [data, end]
                 filled += len(data) // width + 1
                 ends.append(filled)
                 if filled >= BLOCK_IDS:
                     yield close()
-                    doc_ids, pieces, ends, filled, block = [], [], [], 0, block + 1
+                    doc_ids, pieces, ends, before, filled, block = [], [], [], before + filled, 0, block + 1
         if doc_ids:
             yield close()
 
@@ -170,34 +121,55 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col:
     ordered.mapInArrow(run, schema=BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
+def _marks(row: dict) -> EliasFano:
+    return EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"])
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Per document, in any order: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
 
     The checksum covers the ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.parquet(path)
-    # One row per written partition, and within a partition one per block: both small beside the ids.
+    # Blocks know the ids before them in their partition; one row per partition tells those before that.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)).alias("before_part"))
-    within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("before_block")).join(
-        parts, "part").select("part", "block", (F.col("before_part") + F.col("before_block")).alias("before"))
-    columns = ["doc_ids", "width", "ids", "low_bits", "low", "high", "samples"]
-    out = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    schema = to_arrow_schema(StructType.fromDDL(out))
+        F.col("part").alias("written_part"),
+        F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_part"))
+    schema = pa.schema({"part": pa.int32(), "doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids_crc32": pa.int64()})
 
     def run(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                marks = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"])
-                ends = marks.all()
+            for row in batch.to_pylist():
+                ends = _marks(row).all()
                 begins = np.concatenate(([0], ends[:-1])).astype(np.int64)
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['width']}").astype("<u4")
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(begins + row["before"]), pa.array(ends - begins),
-                     pa.array(sums, pa.int64())], schema=schema)
+                    [pa.array([row["part"]] * len(sums), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
+                     pa.array(begins + row["before"]), pa.array(ends - begins), pa.array(sums, pa.int64())], schema=schema)
+
+    read = blocks.drop("n_ids", "block").mapInArrow(run, from_arrow_schema(schema))
+    return read.join(F.broadcast(parts), F.col("part") == F.col("written_part")).select(
+        "doc_id", (F.col("start") + F.col("before_part")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def fetch_ids(spark: SparkSession, path: str, doc_ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The ``ids`` of given documents, with the end id; one row per stored document with that id.
+
+    Only blocks that hold one of them are opened, and each document's place
+    there is found without decoding the other boundaries.
+    """
+    blocks = spark.read.parquet(path)
+    places = blocks.select("part", "block", F.posexplode("doc_ids").alias("place", "doc_id")).join(
+        doc_ids.select(F.col(id_col).cast("long").alias("doc_id")).distinct(), "doc_id")
+    wanted = places.groupBy("part", "block").agg(F.collect_list("place").alias("places"))
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int64())})
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                marks, ids = _marks(row), np.frombuffer(row["ids"], dtype=f"<u{row['width']}")
+                found = [(row["doc_ids"][i], ids[marks.select(i - 1) if i else 0:marks.select(i)].tolist()) for i in row["places"]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-    return blocks.join(starts, ["part", "block"]).select("before", *columns).mapInArrow(run, schema=out)
+    return blocks.join(wanted, ["part", "block"]).mapInArrow(run, from_arrow_schema(schema))

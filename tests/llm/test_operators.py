@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -122,6 +123,10 @@ def test_token_store_reads_back_what_was_written(spark, tokenizer):
     sizes = [len(Tokenizer.from_str(tokenizer).encode(t or "", add_special_tokens=False).ids) + 1 for t in ODD]
     assert [r.n_tokens for r in rows] == sizes
     assert [r.start for r in rows] == [sum(sizes[:i]) for i in range(len(sizes))]
+    whole = [[*Tokenizer.from_str(tokenizer).encode(t or "", add_special_tokens=False).ids, 2] for t in ODD]
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in whole]
+    wanted = spark.createDataFrame([(0,), (6,), (7,), (7,), (99,)], "doc_id long")
+    assert {r.doc_id: r.ids for r in token_store.fetch_ids(spark, path, wanted).collect()} == {i: whole[i] for i in (0, 6, 7)}
 
 
 def test_elias_fano_selects_every_value():
