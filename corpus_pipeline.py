@@ -6,6 +6,8 @@ other tables.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +17,71 @@ from kirana.llm.textmap import map_texts
 from kirana.session import scratch_path
 
 
-def _with_new_text(rows: DataFrame, columns: list[str], change, spans: str) -> DataFrame:
-    """The documents' columns with ``change(text, spans)`` as text and ``n_chars`` to match."""
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text`` and all other columns in ``rest``, so that no name clashes with what an operator adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"), "text")
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in columns])
+
+
+def _with_new_text(rows: DataFrame, docs: DataFrame, change: Callable, spans: str) -> DataFrame:
+    """Packed rows with ``change(text, spans)`` as text; where it differs, ``n_chars`` (if there is one) follows."""
     def work(texts: list, found: list) -> list:
-        return [[change(t, s) if t and s else t for t, s in zip(texts, found)]]
+        made = [change(t, s) if t and s else t for t, s in zip(texts, found)]
+        return [made, [new != old for new, old in zip(made, texts)]]
 
-    changed = map_texts(rows, columns, "text", "__changed string", lambda: work, also=[spans])
-    length = F.when(F.col("text").eqNullSafe(F.col("__changed")), F.col("n_chars")).otherwise(F.length("__changed"))
-    made = {"text": F.col("__changed"), "n_chars": length.cast(changed.schema["n_chars"].dataType)}
-    return changed.select(*[made.get(c, F.col(c)).alias(c) for c in columns])
+    changed = map_texts(rows, ["rest"], "text", "text string, changed boolean", lambda: work, also=[spans])
+    whole = _unpacked(changed.withColumn("rest", F.struct("rest.*", F.col("changed").alias("__changed"))), [*docs.columns, "__changed"])
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("__changed"), F.length("text")).otherwise(F.col("n_chars"))
+        whole = whole.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return whole.select(*docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = quality_classifier.score_quality(docs, queries.trusted_documents(spark, sf_dir), ["doc_id"])
-    rejected = scored.where(F.col("score") < queries.GOOD_SCORE).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that the quality classifier rejects.
+
+    Every row is judged by its own text, whatever its id; null counts as empty.  Without trusted documents all stay.
+    """
+    trusted = queries.trusted_documents(spark, sf_dir)
+    if trusted.isEmpty():
+        return docs
+    scored = quality_classifier.score_quality(_packed(docs).select("rest.doc_id", "*"), trusted, ["doc_id", "rest", "text"])
+    return _unpacked(scored.where(F.col("score") >= queries.GOOD_SCORE), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, ["doc_id"])
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near-duplicates: the one with the smallest id, a null id last.
+
+    Rows that share an id are told apart.  Texts without words are near-duplicates of each other.
+    """
+    path = scratch_path(spark, "numbered-documents")
+    # Numbers stay the same once written, so the groups and the rows to keep agree on them.
+    _packed(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select("row", "rest.doc_id", "text"), ["row", "doc_id"], id_col="row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.groupBy("component_id").agg(F.min(order).getField("row").alias("row")).select("row")
+    return _unpacked(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents and cut shorter benchmark passages out of the others."""
-    found = decontamination.find_benchmark_passages(docs, queries.read_table(spark, sf_dir, "benchmark"), docs.columns)
+    """Drop contaminated documents and cut shorter benchmark passages out of the others; null texts stay."""
+    found = decontamination.find_benchmark_passages(_packed(docs), queries.read_table(spark, sf_dir, "benchmark"), ["rest", "text"])
     clean = found.where(~decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return _with_new_text(clean, docs.columns, decontamination.cut_words, "hit_spans")
+    return _with_new_text(clean, docs, decontamination.cut_words, "hit_spans")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    found = personal_data.find_personal_data(docs, docs.columns)
-    return _with_new_text(found, docs.columns, personal_data.mask, "spans")
+    """Replace personal data by its kind; null texts stay."""
+    found = personal_data.find_personal_data(_packed(docs), ["rest", "text"])
+    return _with_new_text(found, docs, personal_data.mask, "spans")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with their count and digests."""
+    """The token ids of every document, with their count and digests; null counts as empty."""
     return queries.with_digests(encode_texts(docs, ["doc_id"], queries.read_tokenizer()))
 
 

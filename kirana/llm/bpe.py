@@ -36,7 +36,7 @@ from kirana.llm.textmap import map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Entries kept at least of each table, and twice as many at most.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 200_000
 REMEMBERED_PIECES = 50_000
 REMEMBERED_PAIRS = 100_000
 

@@ -59,7 +59,8 @@ class Phrases:
         for item, text in items:
             words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
             for i in range(max(1, len(words) - window + 1) if words else 0):
-                owners.setdefault(tuple(words[i:i + window]), set()).add(item)
+                # An item without an id counts for what it hits but cannot be listed.
+                owners.setdefault(tuple(words[i:i + window]), set()).update([] if item is None else [item])
         self.owners = [sorted(x) for x in owners.values()]
         self.lengths = np.array([len(x) for x in owners], dtype=np.int64)
         self.words = np.zeros((len(owners), window), dtype=np.int64)  # right-aligned

@@ -36,6 +36,8 @@ SHARES = np.array([0.0, 0.003, 0.01, 0.02, 0.04, 0.07, 0.12, 0.2, 0.35, 0.6, 0.9
 BANDS = len(SHARES) + 1
 MEASURES = 10
 WIDTH = BANDS * MEASURES + 1
+#: Standard errors allowed for when the share of good text is estimated.
+CHANCE = 2.0
 RIDGES = [1e-4, 1e-3, 1e-2, 1e-1, 1.0]
 #: Added to the ridge, divided by the number of trusted texts: few texts allow only a plain fit.
 LEAST_RIDGE = 10.0
@@ -114,13 +116,20 @@ def _score(described: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def estimate_prior(scored: DataFrame) -> float:
-    """Share of good text in the corpus, from the scores of all and of trusted texts."""
+    """Share of good text in the corpus, from the scores of all and of trusted texts.
+
+    At every score, the share of all texts above it over that of trusted ones
+    bounds the answer from above.  The least bound counts, with an allowance at
+    each for chance, which would otherwise pull it down in small corpora.
+    """
     rows = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS).cast("int").alias("step")).agg(
         F.count("*").alias("n"), F.sum(F.col("trusted").cast("long")).alias("good")).collect()  # SCORE_STEPS + 1 rows
     steps = sorted(((r["step"], r["n"], r["good"]) for r in rows), reverse=True)
     n, good = (np.cumsum([s[i] for s in steps]) for i in (1, 2))
-    tail = good / good[-1]
-    return float(np.clip(np.min((n / n[-1] / np.maximum(tail, 1e-9))[tail >= LEAST_TAIL]), 0.01, 0.99))
+    every, tail = n / n[-1], good / good[-1]
+    every_high = every + CHANCE * np.sqrt(every * (1 - every) / n[-1])
+    tail_low = np.maximum(tail - CHANCE * np.sqrt(tail * (1 - tail) / good[-1]), 1e-9)
+    return float(np.clip(np.min((every_high / tail_low)[tail >= LEAST_TAIL]), 0.01, 0.99))
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, keep: list[str], id_col: str = "doc_id",
@@ -130,12 +139,12 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, keep: list[str], id_c
     map_texts(docs, keep, text_col, "bands binary", lambda: lambda texts: [[measures(t).tobytes() for t in texts]]
               ).write.parquet(path)
     known = trusted_ids.select(F.col(id_col).alias("__id")).distinct().withColumn("trusted", F.lit(True))
-    described = docs.sparkSession.read.parquet(path)
-    described = described.join(known, F.col(id_col) == F.col("__id"), "left").drop("__id").withColumn(
-        "trusted", F.coalesce("trusted", F.lit(False)))
+    measured = docs.sparkSession.read.parquet(path)
+    described = measured.select(id_col, "bands").join(known, F.col(id_col) == F.col("__id"), "left").select(
+        "bands", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     every, trusted = _moments(described)
     if not trusted[-1, -1]:
-        return described.select(*keep, F.lit(0.5).alias("score"))
+        return measured.select(*keep, F.lit(0.5).alias("score"))
     if prior is None:
         prior = estimate_prior(_score(described, fit(every, trusted, 0.5)))
-    return _score(described, fit(every, trusted, prior)).select(*keep, "score")
+    return _score(measured, fit(every, trusted, prior)).select(*keep, "score")

@@ -33,20 +33,21 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns:
               start: Callable[[], Worker], also: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns of ``docs`` plus ``new_columns`` (a DDL string) computed from the text.
 
-    ``start`` runs once per task and returns the worker.
+    ``start`` runs once per task and returns the worker.  A text that is kept is sent to it once.
     """
     added = T._parse_datatype_string(new_columns)
     schema = T.StructType([*[docs.schema[c] for c in keep], *added.fields])
     arrow_schema = to_arrow_schema(schema)
     kept = len(keep)
+    sent = [*([] if text_col in keep else [F.col(text_col).alias("__text")]), *[F.col(c).alias(f"__also_{c}") for c in also]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = start()
         for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
-            made = worker(*map(_values, batch.columns[kept:]))
+            texts = [batch.column(keep.index(text_col))] if text_col in keep else []
+            made = worker(*map(_values, [*texts, *batch.columns[kept:]]))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, type=arrow_schema.field(kept + i).type)
                       for i, x in enumerate(made)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], schema=arrow_schema)
 
-    return docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("__text"),
-                       *[F.col(c).alias(f"__also_{c}") for c in also]).mapInArrow(run, schema)
+    return docs.select(*[F.col(c) for c in keep], *sent).mapInArrow(run, schema)
