@@ -111,8 +111,11 @@ def fit(every: np.ndarray, trusted: np.ndarray, prior: float) -> np.ndarray:
 
 def _score(described: DataFrame, weights: np.ndarray) -> DataFrame:
     """Probability of good text: the squared loss makes the output 2p - 1."""
-    return map_texts(described, [c for c in described.columns if c != "bands"], "bands", "score double",
-                     lambda: lambda bands: [np.clip((1 + _indicators(bands) @ weights) / 2, 0, 1) if bands else []])
+    def rate(bands: list) -> list:
+        return [np.clip((1 + _indicators(bands) @ weights) / 2, 0, 1) if bands else []]
+
+    # The measures are kept here so that the other columns, texts perhaps, stay out of Python.
+    return map_texts(described, described.columns, "bands", "score double", lambda: rate).drop("bands")
 
 
 def estimate_prior(scored: DataFrame) -> float:

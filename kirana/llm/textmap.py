@@ -33,21 +33,43 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns:
               start: Callable[[], Worker], also: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns of ``docs`` plus ``new_columns`` (a DDL string) computed from the text.
 
-    ``start`` runs once per task and returns the worker.  A text that is kept is sent to it once.
+    ``start`` runs once per task and returns the worker.
     """
     added = T._parse_datatype_string(new_columns)
+    if text_col in keep:
+        return _beside_texts(docs, keep, [text_col, *also], added, start)
     schema = T.StructType([*[docs.schema[c] for c in keep], *added.fields])
     arrow_schema = to_arrow_schema(schema)
     kept = len(keep)
-    sent = [*([] if text_col in keep else [F.col(text_col).alias("__text")]), *[F.col(c).alias(f"__also_{c}") for c in also]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = start()
         for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
-            texts = [batch.column(keep.index(text_col))] if text_col in keep else []
-            made = worker(*map(_values, [*texts, *batch.columns[kept:]]))
-            arrays = [x if isinstance(x, pa.Array) else pa.array(x, type=arrow_schema.field(kept + i).type)
-                      for i, x in enumerate(made)]
+            arrays = _arrays(worker(*map(_values, batch.columns[kept:])), arrow_schema.types[kept:])
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], schema=arrow_schema)
 
-    return docs.select(*[F.col(c) for c in keep], *sent).mapInArrow(run, schema)
+    return docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("__text"),
+                       *[F.col(c).alias(f"__also_{c}") for c in also]).mapInArrow(run, schema)
+
+
+def _arrays(made: Sequence, types: list[pa.DataType]) -> list[pa.Array]:
+    return [x if isinstance(x, pa.Array) else pa.array(x, type=t) for x, t in zip(made, types)]
+
+
+def _beside_texts(docs: DataFrame, keep: Sequence[str], sent: list[str], added: T.StructType, start: Callable[[], Worker]) -> DataFrame:
+    """The same where the text is kept: rows wait in Spark, so texts are sent to Python but not back."""
+    fields = list(to_arrow_schema(added))
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        worker = start()
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            parts = []
+            for at in range(0, len(columns[0]), ROWS):
+                made = worker(*[_values(c.slice(at, ROWS)) for c in columns])
+                parts.append(pa.StructArray.from_arrays(_arrays(made, [f.type for f in fields]), fields=fields))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
+
+    # Deterministic functions may be copied into later filters and run twice.
+    made = F.arrow_udf(run, added).asNondeterministic()
+    return docs.select(*keep, made(*[F.col(c) for c in sent]).alias("__made")).select(*keep, "__made.*")
