@@ -22,7 +22,6 @@ import hashlib
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -30,13 +29,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from kirana.llm.textmap import map_texts
+from kirana.llm.textmap import map_texts, shared
 
 #: How byte-level BPE cuts a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Entries kept at least of each table, and twice as many at most.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 150_000
 REMEMBERED_PIECES = 50_000
 REMEMBERED_PAIRS = 100_000
 
@@ -153,18 +152,12 @@ class PrefixBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def prefix_bpe(definition: str) -> PrefixBpe:
-    """One encoder per worker process, so that its tasks share what was seen."""
-    return PrefixBpe(definition)
-
-
 def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text_col: str = "text") -> DataFrame:
     """``keep`` columns plus the ``ids`` of each text and ``decoded_sha256``, a digest of what they decode to."""
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start():
-        bpe = prefix_bpe(definition.value)
+        bpe = shared(definition.value, lambda: PrefixBpe(definition.value))
 
         def work(texts: list) -> list:
             ids = [bpe.encode(text) for text in texts]

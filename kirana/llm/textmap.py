@@ -21,6 +21,28 @@ Worker = Callable[[list], Sequence]
 ROWS = 1024
 
 
+#: What workers of this process share between tasks, by name, and the names that the latest task asked for.
+_shared: dict = {}
+_asked: set = set()
+
+
+def shared(name: object, make: Callable) -> object:
+    """What ``make`` returns, kept for later tasks in this process until one begins that doesn't ask for it."""
+    _asked.add(name)
+    if name not in _shared:
+        _shared[name] = make()
+    return _shared[name]
+
+
+def _begin(start: Callable[[], Worker]) -> Worker:
+    """A task's worker; what only earlier jobs needed is let go."""
+    _asked.clear()
+    worker = start()
+    for name in _shared.keys() - _asked:
+        del _shared[name]
+    return worker
+
+
 def _values(column: pa.Array) -> list:
     """The values of a column; lists of 64-bit numbers stay numpy arrays (None for null)."""
     if not (pa.types.is_list(column.type) and column.type.value_type == pa.int64()):
@@ -43,7 +65,7 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_col: str, new_columns:
     kept = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = start()
+        worker = _begin(start)
         for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             arrays = _arrays(worker(*map(_values, batch.columns[kept:])), arrow_schema.types[kept:])
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *arrays], schema=arrow_schema)
@@ -61,7 +83,7 @@ def _beside_texts(docs: DataFrame, keep: Sequence[str], sent: list[str], added:
     fields = list(to_arrow_schema(added))
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        worker = start()
+        worker = _begin(start)
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             parts = []
