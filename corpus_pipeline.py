@@ -16,6 +16,9 @@ from kirana.llm.bpe import encode_texts
 from kirana.llm.textmap import map_texts
 from kirana.session import scratch_path
 
+#: Words that the encoder keeps at hand: few, as its workers still hold memory of the stages before.
+REMEMBERED_PARTS = 150_000
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """``text`` and all other columns in ``rest``, so that no name clashes with what an operator adds."""
@@ -82,7 +85,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, with their count and digests; null counts as empty."""
-    return queries.with_digests(encode_texts(docs, ["doc_id"], queries.read_tokenizer()))
+    encoded = encode_texts(docs, ["doc_id"], queries.read_tokenizer(), remembered_parts=REMEMBERED_PARTS)
+    return queries.with_digests(encoded)
 
 
 STAGES = [

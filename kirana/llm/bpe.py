@@ -35,7 +35,7 @@ from kirana.llm.textmap import map_texts, shared
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Entries kept at least of each table, and twice as many at most.
-REMEMBERED_PARTS = 150_000
+REMEMBERED_PARTS = 600_000
 REMEMBERED_PIECES = 50_000
 REMEMBERED_PAIRS = 100_000
 
@@ -77,7 +77,7 @@ def safe_parts(text: str) -> list[str]:
 class PrefixBpe:
     """Encoder and decoder for the text of a tokenizer file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_parts: int = REMEMBERED_PARTS):
         model = json.loads(definition)
         letters = byte_letters()
         self.token_bytes = {i: bytes(letters[c] for c in t) for t, i in model["model"]["vocab"].items()}
@@ -93,7 +93,7 @@ class PrefixBpe:
         self.automaton.make_automaton()
         self.fits = Remembered(lambda pair: self._fits((pair >> 32) - 1, pair & 0xFFFFFFFF), REMEMBERED_PAIRS)
         self.piece_ids = Remembered(self._encode_piece, REMEMBERED_PIECES)
-        self.part_ids = Remembered(self._encode_part, REMEMBERED_PARTS)
+        self.part_ids = Remembered(self._encode_part, remembered_parts)
 
     def _merge(self, data: bytes) -> list[bytes]:
         """Plain BPE of a few bytes: apply the earliest merge until none is left."""
@@ -152,12 +152,16 @@ class PrefixBpe:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text_col: str = "text") -> DataFrame:
-    """``keep`` columns plus the ``ids`` of each text and ``decoded_sha256``, a digest of what they decode to."""
+def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text_col: str = "text",
+                 remembered_parts: int = REMEMBERED_PARTS) -> DataFrame:
+    """``keep`` columns plus the ``ids`` of each text and ``decoded_sha256``, a digest of what they decode to.
+
+    Fewer ``remembered_parts`` take less memory and more time; the ids are the same.
+    """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def start():
-        bpe = shared(definition.value, lambda: PrefixBpe(definition.value))
+        bpe = shared((definition.value, remembered_parts), lambda: PrefixBpe(definition.value, remembered_parts))
 
         def work(texts: list) -> list:
             ids = [bpe.encode(text) for text in texts]
