@@ -6,10 +6,9 @@ whole corpus.  Words and pairs are hashed into a fixed number of bins, so both
 sides are plain multinomials of that size and no vocabulary is kept.  Every
 document at or above the threshold stays; nothing is drawn at random.
 
-The corpus side counts every document.  The trusted side is learned from at
-most ``MAX_TRUSTED`` documents, those whose hashed ids are smallest; their ids
-are the only thing that is broadcast.  Everything is built from Spark SQL
-functions; a document is read twice and its text is never shuffled.
+Both sides count every document they have.  Everything is built from Spark SQL
+functions; a document is read twice, and its text is shuffled only where the
+trusted ids are too many for Spark to broadcast them.
 
 Defined cases: null and empty texts have no words, fail the word count rule and
 score 0; repeated words count each time; without trusted documents every score
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from kirana.session import cut_lineage
 
 BINS = 8192
-MAX_TRUSTED = 20_000
 #: Lowest mean log-likelihood ratio per word or pair of a document that stays.
 THRESHOLD = -0.2
 #: Length of the windows that count as repeated text.
@@ -89,10 +87,10 @@ def _bins(words: Column) -> Column:
 
 def learn_weights(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log-likelihood ratio of each bin: trusted against all documents, each bin counted once more."""
-    chosen = trusted_ids.select(F.col(id_col)).where(F.col(id_col).isNotNull()).distinct().orderBy(
-        F.xxhash64(id_col), id_col).limit(MAX_TRUSTED).withColumn("__trusted", F.lit(1))
-    marked = docs.select(id_col, split_words(F.col(text_col)).alias("words")).join(F.broadcast(chosen), id_col, "left")
-    bins = marked.select("__trusted", F.explode(_bins(F.col("words"))).alias("bin"))
+    chosen = trusted_ids.select(id_col).where(F.col(id_col).isNotNull()).distinct().withColumn("__trusted", F.lit(1))
+    marked = docs.select(id_col, F.col(text_col).alias("__text")).join(chosen, id_col, "left")
+    words = marked.select("__trusted", split_words(F.col("__text")).alias("words"))
+    bins = words.select("__trusted", F.explode(_bins(F.col("words"))).alias("bin"))
     counts = cut_lineage(bins.groupBy("bin").agg(F.count("*").alias("raw"), F.count("__trusted").alias("trusted")))
     every = docs.sparkSession.range(BINS).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left").select(
         "bin", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"), (F.coalesce("trusted", F.lit(0)) + 1).alias("trusted"))
