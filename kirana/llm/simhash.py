@@ -6,13 +6,13 @@ fingerprints are linked if at most ``max_distance`` bits differ, and linked
 documents form components.
 
 Fingerprints that differ in at most d bits agree in at least 8 - d of their 8
-bytes.  The index therefore lists each distinct fingerprint under every choice
-of 8 - d byte positions with the bytes found there: two fingerprints meet in a
-posting exactly if they share the guaranteed number of positional bytes.  The
-shared bytes of each pair that meets are tallied, which leaves the pair to one
-posting only, and the distance in bits is verified.  A posting has at most
-256**d fingerprints however many documents there are; copies are collapsed to
-one fingerprint before the index is built.
+bytes.  The index lists each distinct fingerprint under a few choices of
+7 - d byte positions with the bytes found there, chosen such that any two
+fingerprints with 8 - d equal bytes meet in a posting.  The equal bytes of each
+pair that meets are tallied: pairs below the guaranteed number go, the distance
+in bits of the others is verified, and a pair that meets in several postings is
+reported by the first.  Postings are joined, never gathered, so Spark can split
+large ones; copies are collapsed to one fingerprint before the index is built.
 
 Defined cases: null and empty texts have fingerprint zero and are linked like
 any other; a text with fewer words than a shingle is one shingle.
@@ -23,7 +23,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -56,24 +56,52 @@ def add_fingerprints(docs: DataFrame, keep: list[str], text_col: str = "text", s
                      lambda: lambda texts: [[fingerprint(t, shingle) for t in texts]])
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs ``a < b`` of the distinct values of ``fingerprint`` with at most ``max_distance`` differing bits."""
-    masks = [sum(0xFF << (8 * p) for p in kept) for kept in combinations(range(BYTES), BYTES - max_distance)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+def posting_positions(max_distance: int) -> list[tuple[int, ...]]:
+    """Choices of byte positions of which any two fingerprints within the distance share one.
+
+    At most ``max_distance`` bytes of the two differ, so every set of that many
+    positions must be left out by some choice.  Each choice leaves out one more
+    position, taking the set that settles most of what is still open.
+    """
+    if not 0 <= max_distance < BYTES - 1:
+        raise ValueError("max_distance must lie between 0 and 6")
+    left_out = [set(s) for s in combinations(range(BYTES), max_distance + 1)]
+    still = {frozenset(s) for s in combinations(range(BYTES), max_distance)}
+    chosen = []
+    while still:
+        best = max(left_out, key=lambda s: sum(x <= s for x in still))
+        still = {x for x in still if not x <= best}
+        chosen.append(tuple(p for p in range(BYTES) if p not in best))
+    return chosen
+
+
+def _mask(positions: tuple[int, ...]) -> int:
+    """The bits of some bytes as a signed number."""
+    bits = sum(0xFF << (8 * p) for p in positions)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def equal_bytes(difference: Column) -> Column:
+    """How many bytes of two fingerprints agree, given the bits in which they differ."""
+    return sum(((difference.bitwiseAND(F.lit(_mask((p,)))) == 0).cast("int") for p in range(BYTES)), F.lit(0))
+
+
+def meeting_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+    """``choice``, ``a`` and ``b`` of each two distinct values of ``fingerprint`` that share a posting."""
+    masks = [F.lit(_mask(p)) for p in posting_positions(max_distance)]
     value = F.col("fingerprint")
     postings = prints.select(value).distinct().select(
-        value, F.posexplode(F.array(*[value.bitwiseAND(F.lit(m)) for m in signed])).alias("choice", "bytes"))
-    listed = postings.groupBy("choice", "bytes").agg(F.collect_list("fingerprint").alias("listed")).where(
-        F.size("listed") > 1)
-    pairs = listed.select("choice", F.explode("listed").alias("a"), "listed").select(
-        "choice", "a", F.explode(F.filter("listed", lambda b: (b > F.col("a")) & (
-            F.bit_count(b.bitwiseXOR(F.col("a"))) <= max_distance))).alias("b"))
+        value.alias("a"), F.posexplode(F.array(*[value.bitwiseAND(m) for m in masks])).alias("choice", "bytes"))
+    return postings.join(postings.withColumnRenamed("a", "b"), ["choice", "bytes"]).where("a < b").select("choice", "a", "b")
+
+
+def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs ``a < b`` of the distinct values of ``fingerprint`` with at most ``max_distance`` differing bits."""
     difference = F.col("a").bitwiseXOR(F.col("b"))
-    shared = [difference.bitwiseAND(F.lit((0xFF << (8 * p)) - (1 << 64 if p == 7 else 0))) == 0 for p in range(BYTES)]
-    tally = sum((s.cast("int") for s in shared), F.lit(0))
-    # A pair that shares more bytes than needed meets in several postings; the first of them reports it.
-    first = F.array_position(F.array(*[difference.bitwiseAND(F.lit(m)) == 0 for m in signed]), True) - 1
-    return pairs.where((tally >= BYTES - max_distance) & (first == F.col("choice"))).select("a", "b")
+    masks = [F.lit(_mask(p)) for p in posting_positions(max_distance)]
+    first = F.array_position(F.array(*[difference.bitwiseAND(m) == 0 for m in masks]), True) - 1
+    enough = meeting_pairs(prints, max_distance).where(equal_bytes(difference) >= BYTES - max_distance)
+    return enough.where((F.bit_count(difference) <= max_distance) & (first == F.col("choice"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text",
