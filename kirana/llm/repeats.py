@@ -15,8 +15,9 @@ wherever these words stand, the symbol is the same.
    one with the least name.  Equal windows report the same.  Spark keeps the
    symbols that different documents share.
 2. Only windows around shared symbols (and the rare ones without a decided
-   symbol, as in long runs of one word) are compared, by their whole word
-   sequence: the smallest document id of each is found, and all later documents
+   symbol, as in long runs of one word) are compared across documents, by two
+   independent 64-bit digests of their whole word sequence, so that chance matches
+   are out of the question at any size of corpus: the smallest document id of each is found, and all later documents
    learn which of their windows are repeats.  Of documents with one and the same
    word sequence only the first takes part; all windows of the others are repeats.
 3. Each document drops the covered words.
@@ -78,6 +79,8 @@ class Powers:
 #: A 64-bit number for each byte.
 LETTERS = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 FORTH, BACK = Powers(_BASE), Powers(_INVERSE)
+#: Odd factors of the words of a window, for its second digest.
+FACTORS = _mix(np.arange(1000, 1000 + WINDOW, dtype=np.uint64)) | np.uint64(1)
 
 
 def word_names(data: bytes) -> np.ndarray:
@@ -140,6 +143,20 @@ class Passages:
         """A name for the whole word sequence."""
         return int(self._hash(np.array([0]), np.array([self.size]))[0])
 
+    def whole_check(self) -> int:
+        """A second, independent name for the whole word sequence."""
+        places = np.arange(self.size, dtype=np.uint64) * np.uint64(_BASE)
+        return int(_mix(self.names + places).sum(dtype=np.uint64).view(np.int64))
+
+    def checked(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both digests of the distinct windows among the chosen ones."""
+        starts = np.flatnonzero(chosen)
+        hashes, first = np.unique(self.hashes[starts], return_index=True)
+        starts, checks = starts[first], np.zeros(len(first), dtype=np.uint64)
+        for i in range(self.window):
+            checks += self.names[starts + i] * FACTORS[i]
+        return hashes, checks.view(np.int64)
+
     def _hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.sums[end] - self.sums[start]) * self.shift[start]).view(np.int64)
 
@@ -197,7 +214,7 @@ def repeat_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _describe(batch: list) -> list:
-    """Per text: its name, whether it repeats itself, its symbols, and its windows without a symbol."""
+    """Per text: its two names, whether it repeats itself, its symbols, and its windows without a symbol."""
     rows = []
     for text in batch:
         doc = Passages(text)
@@ -207,10 +224,10 @@ def _describe(batch: list) -> list:
             own = bool((ordered[1:] == ordered[:-1]).any())
             # Neighbouring windows mostly report the same symbol.
             new = some & np.concatenate(([True], (least[1:] != least[:-1]) | ~some[:-1]))
-            rows.append((doc.whole(), own, np.unique(least[new]), np.unique(doc.hashes[~some])))
+            rows.append((doc.whole(), doc.whole_check(), own, np.unique(least[new]), *doc.checked(~some)))
         else:
-            rows.append((None, False, doc.hashes, doc.hashes))
-    return list(zip(*rows)) or [[]] * 4
+            rows.append((None, None, False, doc.hashes, doc.hashes, doc.hashes))
+    return list(zip(*rows)) or [[]] * 6
 
 
 def _compared_windows(batch: list, shared: list, copied: list) -> list:
@@ -219,11 +236,11 @@ def _compared_windows(batch: list, shared: list, copied: list) -> list:
     for packed, symbols, copies in zip(batch, shared, copied):
         doc = Passages(unpack(packed))
         if not doc.count or doc.is_copy(copies):
-            out.append(np.zeros(0, dtype=np.int64))
+            out.append((np.zeros(0, dtype=np.int64),) * 2)
             continue
         least, some = doc.symbols()
-        out.append(np.unique(doc.hashes[some & np.isin(least, symbols)]))
-    return [out]
+        out.append(doc.checked(some & np.isin(least, symbols)))
+    return list(zip(*out)) or [[]] * 2
 
 
 def _pack(batch: list) -> list:
@@ -241,10 +258,10 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, kept_column: s
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    def in_several(rows: DataFrame, key: str) -> DataFrame:
+    def in_several(rows: DataFrame, *keys: str) -> DataFrame:
         """Keys that documents with different ids hold, and the smallest of these ids."""
-        return rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
-            "first < last").select(key, "first")
+        return rows.groupBy(*keys).agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+            "first < last").select(*keys, "first")
 
     def finish_batch(batch: list, repeats: list, copied: list, unchanged: list) -> list:
         totals, removed, kept = [], [], []
@@ -262,22 +279,24 @@ def _without_repeats(docs: DataFrame, id_col: str, text_col: str, kept_column: s
         return [totals, removed, kept]
 
     facts = written(map_texts(texts.where("id is not null"), ["id"], "text",
-                              "whole long, own boolean, symbols array<long>, windows array<long>", lambda: _describe),
+                              "whole long, whole_check long, own boolean, symbols array<long>, windows array<long>, "
+                              "checks array<long>", lambda: _describe),
                     "passage-symbols")
-    wholes = facts.where("whole is not null").select("id", "whole")
-    copies = written(wholes.join(in_several(wholes, "whole"), "whole").where("id > first").select("id", "whole"),
+    wholes = facts.where("whole is not null").select("id", "whole", "whole_check")
+    named = ["whole", "whole_check"]
+    copies = written(wholes.join(in_several(wholes, *named), named).where("id > first").select("id", "whole"),
                      "copied-texts")
 
     symbols = facts.select("id", F.explode("symbols").alias("symbol"))
     shared = symbols.join(in_several(symbols, "symbol"), "symbol").select("id", "symbol", F.lit(None).cast("long").alias("whole"))
     marked = shared.unionByName(copies, allowMissingColumns=True).groupBy("id").agg(
         F.collect_list("symbol").alias("shared"), F.collect_list("whole").alias("copied"))
-    around = map_texts(packed.join(marked, "id"), ["id"], "packed", "windows array<long>", lambda: _compared_windows,
-                       also=["shared", "copied"])
-    compared = written(around, "passage-windows").union(facts.select("id", "windows"))
+    around = map_texts(packed.join(marked, "id"), ["id"], "packed", "windows array<long>, checks array<long>",
+                       lambda: _compared_windows, also=["shared", "copied"])
+    compared = written(around, "passage-windows").union(facts.select("id", "windows", "checks"))
 
-    windows = compared.select("id", F.explode("windows").alias("window"))
-    later = windows.join(in_several(windows, "window"), "window").where("id > first").select("id", "window")
+    windows = compared.select("id", F.inline(F.arrays_zip(F.col("windows").alias("window"), F.col("checks").alias("check"))))
+    later = windows.join(in_several(windows, "window", "check"), ["window", "check"]).where("id > first").select("id", "window")
     changed = later.unionByName(copies, allowMissingColumns=True).unionByName(
         facts.where("own").select("id"), allowMissingColumns=True).groupBy("id").agg(
         F.collect_list("window").alias("repeats"), F.collect_list("whole").alias("copied"))

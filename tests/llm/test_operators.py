@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import textwrap
@@ -80,6 +81,20 @@ def test_fingerprint_links_equal_all_pairs(spark):
     assert len(links) == len(want) and {(r.a, r.b) for r in links} == want
 
 
+@pytest.mark.parametrize("distance", range(5))
+def test_every_close_pair_shares_a_posting(distance):
+    choices = simhash.posting_positions(distance)
+    assert all(any(not set(c) & set(bad) for c in choices) for bad in itertools.combinations(range(8), distance))
+
+
+def test_tally_removes_pairs_with_too_few_equal_bytes(spark):
+    # The second value differs from zero in three bytes, the third in two bits of two bytes.
+    rows = spark.createDataFrame([(0,), (0x010101,), (0x0101,)], "fingerprint long")
+    met = {(r.a, r.b) for r in simhash.meeting_pairs(rows).collect()}
+    assert (0, 0x010101) in met
+    assert {(r.a, r.b) for r in simhash.fingerprint_links(rows).collect()} == {(0, 0x0101), (0x0101, 0x010101)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, x) for x in range(101, 120)] + [(7, 7)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
@@ -160,6 +175,30 @@ def test_repeats_equal_a_plain_scan(spark):
     assert sorted(map(tuple, repeats.remove_repeats(documents(spark, texts)).collect())) == want
 
 
+def test_windows_with_one_digest_in_common_are_not_repeats(spark, monkeypatch):
+    # Made to collide: every window has the same first digest.
+    monkeypatch.setattr(repeats.Passages, "_hash", lambda self, start, end: np.zeros(len(start), dtype=np.int64))
+    first, second = (repeats.Passages(" ".join(f"{name}{i}" for i in range(20))) for name in "ab")
+    assert first.whole() == second.whole() and first.whole_check() != second.whole_check()
+    every = np.ones(1, dtype=bool)
+    assert first.checked(every)[1].tolist() != second.checked(every)[1].tolist()
+
+
+def test_weights_equal_plain_counts(spark):
+    texts = [*ODD, "good words here good", "bad words there"]
+    docs = documents(spark, texts)
+    trusted = spark.createDataFrame([(4,), (8,), (8,), (None,), (999,)], "doc_id long")
+    bins = {r.doc_id: r.bins for r in docs.select("doc_id", quality_rules._bins(
+        quality_rules.split_words(F.col("text"))).alias("bins")).collect()}
+    raw, good = np.ones(quality_rules.BINS), np.ones(quality_rules.BINS)
+    for i, found in bins.items():
+        for b in found:
+            raw[b] += 1
+            good[b] += i in (4, 8)
+    want = np.log(good / good.sum()) - np.log(raw / raw.sum())
+    assert np.allclose(quality_rules.learn_weights(docs, trusted), want)
+
+
 def test_rule_counts_and_verdict(spark):
     texts = [*ODD, "a b c d e f a b c d e g", "x #\nx #\n\n y"]
     rows = quality_rules.with_rules(documents(spark, texts), ["doc_id"]).collect()
