@@ -4,17 +4,23 @@ A request that would push a balance out of bounds is refused and changes
 nothing, so later requests see the unrefused balance.  That is not a running
 sum: whether request *i* is accepted depends on which earlier ones were.
 
-``bounded_fold`` computes the sequential result in two phases:
-
-A. Assume every request is accepted and compute the running balance with the
-   skew-safe ``ordered_scan``.  Up to the first request whose assumed
-   balance breaks a bound, the assumption is exact, so every key that never
-   breaks a bound is settled entirely in the JVM, and other keys are settled
-   up to their first break.
-B. Only the contested suffix of each key (from its first break on) is folded
-   one request at a time, in ``(key, order)`` order, by a pandas function
-   that streams the sorted partition batch by batch with one balance of
-   state: no key is ever gathered into memory.
+``bounded_fold`` computes the sequential result in three steps:
+
+1. Assume every request is accepted and compute this assumed balance with the
+   skew-safe ``ordered_scan``.
+2. Find the requests that may be refused.  Refusals only raise a balance above
+   the assumed one, and by at least as much as the assumed one fell below the
+   bound.  So a request is certainly accepted unless it takes the assumed
+   balance below the bound and below every earlier value: only such new lows
+   are decided one at a time, by a pandas function that streams them in
+   ``(key, order)`` order with one number of state.
+3. The true balance is the assumed one less the refused changes before it,
+   which a second scan adds up.
+
+A key with very many requests is thus spread over many tasks, and one task sees
+only those of its requests that meet the bound.  With an upper bound as well, or
+where the balance starts below the lower one and the first request does not lift
+it, all requests from the first break of a bound on are decided one at a time.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.operators.ordering import keys_in_order
 from kirana.operators.scan import DEFAULT_BUCKET_WIDTH, Prefix, ordered_scan
 
 BELOW = "below_lower"
@@ -83,6 +90,25 @@ def batch_iter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pdf
 
 
+def _refuse_batches(keys: Sequence[str], order: str, lower: int, cap: int | None):
+    """Find the refused requests among those that may be; all others before them were accepted."""
+    def refuse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, refused = None, 0
+        for pdf in batch_iter(batches):
+            why = []
+            for *key, assumed, change in zip(*[pdf[c].tolist() for c in [*keys, "__bal", "__fold_change"]]):
+                if key != current:
+                    current, refused = key, 0
+                proposed = assumed - refused
+                reason = BELOW if proposed < lower else ABOVE if cap is not None and change > 0 and proposed > cap else None
+                if reason:
+                    refused += change
+                why.append(reason)
+            yield pdf[[*keys, order]].assign(__why=why).dropna(subset="__why")
+
+    return refuse
+
+
 def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str, start: str,
                  lower: int, cap: int | None = None,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -96,49 +122,46 @@ def bounded_fold(events: DataFrame, keys: Sequence[str], order: str, change: str
     with ``missing_change`` and leaves the balance as it is.
     """
     keys = list(keys)
-    base = (events.withColumn("__fold_missing", F.col(change).isNull())
-            .withColumn("__fold_change", F.coalesce(F.col(change).cast("long"), F.lit(0)))
-            .withColumn("__fold_start", F.col(start).cast("long")))
-    scanned = ordered_scan(base, keys, order, [Prefix("__run", "sum", F.col("__fold_change"), inclusive=True)],
-                           bucket_width)
-    scanned = scanned.withColumn("__bal", F.col("__fold_start") + F.col("__run")).withColumn(
-        "__prev", F.col("__bal") - F.col("__fold_change"))
-    breaks = F.col("__bal") < F.lit(lower)
-    if cap is not None:
-        breaks = breaks | ((F.col("__fold_change") > 0) & (F.col("__bal") > F.lit(cap)))
-    firsts = scanned.filter(breaks).groupBy(*keys).agg(
-        F.min(order).alias("__first_break"), F.min_by("__prev", F.col(order)).alias("__break_start"))
-    marked = scanned.join(firsts, keys, "left")
-    settled_rows = marked.filter(F.col("__first_break").isNull() | (F.col(order) < F.col("__first_break")))
-    settled = settled_rows.select(
-        *events.columns,
-        F.col("__prev").alias("old_balance"), F.col("__bal").alias("new_balance"),
-        (~F.col("__fold_missing")).alias("accepted"),
-        F.when(F.col("__fold_missing"), F.lit(MISSING)).alias("reason"),
-    )
-    contested = marked.filter(F.col("__first_break").isNotNull() & (F.col(order) >= F.col("__first_break"))).select(
-        *events.columns, "__fold_change", F.col("__break_start").alias("__fold_start"), "__fold_missing")
-    out_schema = T.StructType(
-        [f for f in events.schema.fields]
-        + [T.StructField("__old", T.LongType()), T.StructField("__new", T.LongType()),
-           T.StructField("__accepted", T.BooleanType()), T.StructField("__reason", T.StringType())]
-    )
-    folded = (
-        contested.repartition(*keys)
-        .sortWithinPartitions(*keys, order)
-        .mapInPandas(_fold_batches(keys, lower, cap), out_schema)
-        .select(*events.columns, F.col("__old").alias("old_balance"), F.col("__new").alias("new_balance"),
-                F.col("__accepted").alias("accepted"), F.col("__reason").alias("reason"))
-    )
-    return settled.unionByName(folded)
+    base = events.withColumn("__fold_change", F.coalesce(F.col(change).cast("long"), F.lit(0)))
+    assumed = ordered_scan(base, keys, order, [Prefix("__run", "sum", F.col("__fold_change"), inclusive=True)],
+                           bucket_width).withColumn("__bal", F.col(start).cast("long") + F.col("__run")).drop("__run")
+    contested = contested_requests(assumed, keys, order, change, start, lower, cap, bucket_width)
+    refused = keys_in_order(contested, keys, order).mapInPandas(
+        _refuse_batches(keys, order, lower, cap),
+        T.StructType([*[events.schema[c] for c in [*keys, order]], T.StructField("__why", T.StringType())]))
+    decided = ordered_scan(
+        assumed.join(refused, [*keys, order], "left"), keys, order,
+        [Prefix("__refused", "sum", F.when(F.col("__why").isNotNull(), F.col("__fold_change")).otherwise(0))], bucket_width)
+    old = F.col("__bal") - F.col("__fold_change") - F.col("__refused")
+    reason = F.when(F.col(change).isNull(), F.lit(MISSING)).otherwise(F.col("__why"))
+    return decided.select(
+        *events.columns, old.alias("old_balance"),
+        F.when(reason.isNull(), old + F.col("__fold_change")).otherwise(old).alias("new_balance"),
+        reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def contested_requests(assumed: DataFrame, keys: Sequence[str], order: str, change: str, start: str, lower: int,
+                       cap: int | None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The requests that may be refused, given the balance ``__bal`` if none were."""
+    below = F.col("__bal") < lower
+    if cap is None:
+        found = ordered_scan(assumed, keys, order, [
+            Prefix("__fall", "max", -F.col("__bal")),
+            Prefix("__starts_below", "first_non_null", below & (F.col(start) < lower), inclusive=True)], bucket_width)
+        may_fail = F.col("__starts_below") | (F.col("__bal") < F.least(F.lit(lower), -F.col("__fall")))
+    else:
+        breaks = below | ((F.col("__fold_change") > 0) & (F.col("__bal") > cap))
+        found = ordered_scan(assumed, keys, order, [Prefix("__broken", "max", breaks.cast("int"), inclusive=True)], bucket_width)
+        may_fail = F.col("__broken") == 1
+    return found.where(may_fail & F.col(change).isNotNull()).select(*keys, order, "__bal", "__fold_change")
 
 
 def streamed_fold(events: DataFrame, keys: Sequence[str], order: str, change: str, start: str,
                   lower: int, cap: int | None = None) -> DataFrame:
-    """Phase B of ``bounded_fold`` alone: fold every row of every key in order.
+    """Like ``bounded_fold``, but every row of every key is decided one at a time.
 
     For callers that already know all rows are contested (or are few), this
-    skips the prefix-sum phase.  Adds the same four columns.
+    skips the scans.  Adds the same four columns.
     """
     keys = list(keys)
     base = (events.withColumn("__fold_missing", F.col(change).isNull())
@@ -150,9 +173,7 @@ def streamed_fold(events: DataFrame, keys: Sequence[str], order: str, change: st
            T.StructField("__accepted", T.BooleanType()), T.StructField("__reason", T.StringType())]
     )
     return (
-        base.select(*events.columns, "__fold_change", "__fold_start", "__fold_missing")
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, order)
+        keys_in_order(base.select(*events.columns, "__fold_change", "__fold_start", "__fold_missing"), keys, order)
         .mapInPandas(_fold_batches(keys, lower, cap), out_schema)
         .select(*events.columns, F.col("__old").alias("old_balance"), F.col("__new").alias("new_balance"),
                 F.col("__accepted").alias("accepted"), F.col("__reason").alias("reason"))

@@ -105,3 +105,13 @@ def ntile_from_position(position: str | Column, total: str | Column, buckets: in
     return F.when(p <= big, F.floor((p - F.lit(1)) / (q + F.lit(1))) + F.lit(1)).otherwise(
         r + F.floor((p - F.lit(1) - big) / q) + F.lit(1)
     ).cast("int")
+
+
+def keys_in_order(df: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
+    """All rows of a key in one partition, sorted, for functions that stream over partitions.
+
+    A plain ``repartition`` by the keys is not enough: Spark leaves it out after
+    a join on the same keys, and may then split or re-deal the join's rows at
+    run time.  Dealing by a digest of the keys always stays.
+    """
+    return df.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kirana.operators.ordering import keys_in_order
+
 START, ADD, CHECKOUT, END = "start", "add", "checkout", "end"
 PRICE, ADJUST = "price", "adjust"
 
@@ -41,7 +43,7 @@ def _fold(rows: DataFrame, key: str, columns: list[str], schema: pa.Schema, star
         if step and (out := step(None)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    ordered = rows.select(key, *columns).repartition(key).sortWithinPartitions(key, "seq", *columns)
+    ordered = keys_in_order(rows.select(key, *columns), [key], "seq", *columns)
     return ordered.mapInArrow(run, from_arrow_schema(schema))
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kirana.operators.ordering import global_position, keyed_position, ntile_from_position, tie_rank
+from kirana.operators.ordering import global_position, keyed_position, keys_in_order, ntile_from_position, tie_rank
 from kirana.operators.scan import Prefix, ordered_scan
 
 
@@ -85,3 +85,20 @@ def test_ordered_scan_property(spark, events, width):
         want.append((k, seq, prev, nn, new_mx, run + (v or 0)))
         state[k] = (v, v if v is not None else nn, new_mx, run + (v or 0))
     assert sorted(tuple(r) for r in got.select("k", "seq", "prev", "nn", "mx", "run").collect()) == sorted(want)
+
+
+def test_rows_of_a_key_stay_together_after_a_skewed_join(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(60_000, numPartitions=6).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 50).alias("k"), "id")
+        joined = rows.join(spark.range(50).withColumnRenamed("id", "k"), "k")
+        places = keys_in_order(joined, ["k"], "id").select("k", F.spark_partition_id().alias("part")).distinct().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(places) == len({r.k for r in places}) == 25

@@ -8,8 +8,10 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from kirana.operators.fold import ABOVE, BELOW, bounded_fold
+from kirana.operators.fold import ABOVE, BELOW, bounded_fold, contested_requests
 from kirana.plans import stock
 from kirana.sources.schemas import CHANGE_FEED, PRODUCT
 from kirana.sources.tables import ShopTables
@@ -49,6 +51,14 @@ def test_fold_matches_sequential_with_hot_key(spark):
         assert _run_fold(spark, rows, lower, cap, 16) == sequential(rows, lower, cap)
 
 
+def test_only_new_lows_of_a_hot_key_are_decided_one_at_a_time(spark):
+    rows = [(1, i, -3 if i % 2 else 3, 5) for i in range(1, 400)] + [(1, 400, -9, 5), (1, 401, -2, 5), (1, 402, None, 5)]
+    df = spark.createDataFrame(rows, "k long, seq long, c int, s long").withColumn("__fold_change", F.coalesce("c", F.lit(0)))
+    assumed = df.withColumn("__bal", F.col("s") + F.sum("__fold_change").over(Window.partitionBy("k").orderBy("seq")))
+    assert [r.seq for r in contested_requests(assumed, ["k"], "seq", "c", "s", 0, None, 16).orderBy("seq").collect()] == [400, 401]
+    assert _run_fold(spark, rows[:-1], 0, None, 16) == sequential(rows[:-1], 0)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(-5, 5)), min_size=1, max_size=40),
        st.integers(-2, 6))
