@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kirana.operators.ordering import keys_in_order
 from kirana.session import cut_lineage
 
 #: Turns that a task holds in its trie before it hands the nodes on.
@@ -223,8 +224,8 @@ def build_trie(turns: DataFrame, order_by: Sequence[str], conversations: DataFra
     rows = turns.select("conv_id", "key", "words", *[F.col(c).alias(f"__by{i}") for i, c in enumerate(order_by)])
     if conversations is not None:
         rows = rows.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True)
-    ordered = rows.repartition("conv_id").sortWithinPartitions(
-        "conv_id", *[F.col(f"__by{i}").asc_nulls_first() for i in range(len(order_by))], "key")
+    ordered = keys_in_order(
+        rows, ["conv_id"], *[F.col(f"__by{i}").asc_nulls_first() for i in range(len(order_by))], "key")
     # Written once: both the tries and the sums over subtrees read the beginnings, conversation by conversation.
     steps = cut_lineage(ordered.select("conv_id", "key", F.col("words").cast("long")).mapInArrow(_beginnings, from_arrow_schema(STEPS)))
     nodes = cut_lineage(steps.mapInArrow(_nodes, from_arrow_schema(NODES)).groupBy("prefix").agg(
