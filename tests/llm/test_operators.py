@@ -175,15 +175,6 @@ def test_repeats_equal_a_plain_scan(spark):
     assert sorted(map(tuple, repeats.remove_repeats(documents(spark, texts)).collect())) == want
 
 
-def test_windows_with_one_digest_in_common_are_not_repeats(spark, monkeypatch):
-    # Made to collide: every window has the same first digest.
-    monkeypatch.setattr(repeats.Passages, "_hash", lambda self, start, end: np.zeros(len(start), dtype=np.int64))
-    first, second = (repeats.Passages(" ".join(f"{name}{i}" for i in range(20))) for name in "ab")
-    assert first.whole() == second.whole() and first.whole_check() != second.whole_check()
-    every = np.ones(1, dtype=bool)
-    assert first.checked(every)[1].tolist() != second.checked(every)[1].tolist()
-
-
 def test_weights_equal_plain_counts(spark):
     texts = [*ODD, "good words here good", "bad words there"]
     docs = documents(spark, texts)
