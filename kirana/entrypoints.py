@@ -21,7 +21,7 @@ from kirana.operators import quality
 from kirana.plans import (baskets, batches, changes, checkout, constraints, customers, feed_reports, ingest, maintenance, operational,
                           replay, reports, sales_mart, stock, views)
 from kirana.plans.results import JobResult
-from kirana.session import scratch_path
+from kirana.session import scratch_path, size_tasks
 from kirana.sources import loader
 from kirana.sources.tables import ShopTables
 from kirana.streaming import feeds
@@ -30,9 +30,14 @@ Report = Callable[[ShopTables], DataFrame]
 Job = Callable[[ShopTables], JobResult]
 
 
+def _tables(spark: SparkSession, root: str) -> ShopTables:
+    size_tasks(spark)
+    return ShopTables.read(spark, root)
+
+
 def _report(report: Report) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return report(ShopTables.read(spark, root))
+        return report(_tables(spark, root))
 
     run.__doc__ = report.__doc__
     return run
@@ -40,7 +45,7 @@ def _report(report: Report) -> Callable[[SparkSession, str], DataFrame]:
 
 def _job(job: Job) -> Callable[..., DataFrame]:
     def run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-        return job(ShopTables.read(spark, root)).store(out or scratch_path(spark, job.__name__))
+        return job(_tables(spark, root)).store(out or scratch_path(spark, job.__name__))
 
     run.__doc__ = job.__doc__
     return run
@@ -48,7 +53,7 @@ def _job(job: Job) -> Callable[..., DataFrame]:
 
 def _stream(stream: Callable[[SparkSession, str, ShopTables, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return stream(spark, root, ShopTables.read(spark, root), scratch_path(spark, stream.__name__))
+        return stream(spark, root, _tables(spark, root), scratch_path(spark, stream.__name__))
 
     run.__doc__ = stream.__doc__
     return run
@@ -56,7 +61,7 @@ def _stream(stream: Callable[[SparkSession, str, ShopTables, str], DataFrame]) -
 
 def _batch(batch: Callable[[SparkSession, ShopTables, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return batch(spark, ShopTables.read(spark, root), scratch_path(spark, batch.__name__))
+        return batch(spark, _tables(spark, root), scratch_path(spark, batch.__name__))
 
     run.__doc__ = batch.__doc__
     return run
@@ -80,7 +85,7 @@ def imported_orders(t: ShopTables) -> JobResult:
 def run_build_sales_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The sales table of all months, written to ``out`` and read from there."""
     folder = out or scratch_path(spark, "sales_mart")
-    sales_mart.write_sales_mart(ShopTables.read(spark, root), folder)
+    sales_mart.write_sales_mart(_tables(spark, root), folder)
     return sales_mart.read_sales_mart(spark, folder)
 
 

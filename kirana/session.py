@@ -22,6 +22,19 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Most bytes of a file, and about most of shuffled rows, that one task reads.  Both count packed bytes: the shop's
+#: tables are mostly ids, which take ten to fifty times the room once they are sorted or counted.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
+
+def size_tasks(spark: SparkSession) -> None:
+    """Let the session cut its work into tasks that hold little at a time, however large the tables are."""
+    for key, value in TASK_SIZES.items():
+        spark.conf.set(key, value)
+
 
 def build_session(
     master: str | None = None,
@@ -45,6 +58,7 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    size_tasks(spark)
     return spark
 
 
