@@ -12,6 +12,7 @@ WIDE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.adaptive.advisor
 @pytest.mark.parametrize("name", [
     "check_foreign_keys",
     "check_primary_keys",
+    "quality_report",
 ])
 def test_tasks_hold_little_in_any_session(spark, tiny_dir, name):
     for key, value in WIDE.items():
