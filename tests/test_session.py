@@ -15,6 +15,7 @@ WIDE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.adaptive.advisor
     "quality_report",
     "seller_performance",
     "best_sellers",
+    "sales_by_category",
 ])
 def test_tasks_hold_little_in_any_session(spark, tiny_dir, name):
     for key, value in WIDE.items():
