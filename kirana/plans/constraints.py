@@ -107,14 +107,17 @@ def _enforce(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> Data
     if not rules:
         return judged.withColumn("check", F.coalesce("check", F.when(orphan, "foreign_key"))).select(*columns, "check")
     values = {f"value{i}": F.to_json(F.struct(*cols)) if len(cols) > 1 else F.col(cols[0]).cast("string") for i, cols in enumerate(rules)}
-    judged = cut_lineage(judged.select(*columns, "place", "check", orphan.alias("orphan"), *[v.alias(name) for name, v in values.items()]))
+    whole = cut_lineage(judged.select(*columns, "place", "check", orphan.alias("orphan"), *[v.alias(name) for name, v in values.items()]))
+    # Rows are judged by their values alone, so whole rows only meet the few that are refused.
+    judged = whole.select("place", "check", "orphan", *values)
     kept = cut_lineage(first_come(judged.where("check is null and not orphan"), list(values)).withColumn("kept", F.lit(True)))
     judged, held = judged.join(kept, "place", "left"), F.lit(False)
     for v in values:
         judged = judged.join(judged.where("kept").select(v, F.col("place").alias(f"holder_{v}")), v, "left")
         held = held | F.coalesce(F.col(f"holder_{v}") < F.col("place"), F.lit(False))
     check = F.coalesce("check", F.when(F.col("kept"), F.lit(None)).when(held, "unique").otherwise("foreign_key"))
-    return judged.withColumn("check", check).select(*columns, "check")
+    refused = judged.select("place", check.alias("check")).where("check is not null")
+    return whole.drop("check").join(refused, "place", "left").select(*columns, "check")
 
 
 def enforce_constraints(t: ShopTables) -> JobResult:

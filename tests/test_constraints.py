@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kirana.operators import quality
@@ -55,3 +57,13 @@ def test_chain_of_conflicts_over_two_values(spark, monkeypatch, ordered_rows):
     count = 5_000 if ordered_rows else 9
     rows = spark.range(count).selectExpr("id as place", "cast((id + 1) div 2 as string) as a", "cast(id div 2 as string) as b")
     assert sorted(r.place for r in constraints.first_come(rows, ["a", "b"]).collect()) == list(range(0, count, 2))
+
+
+def test_whole_rows_are_shuffled_once_to_drop_the_refused(spark, tiny_dir, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        constraints._enforce(ShopTables.read(spark, tiny_dir).users, "users", {}).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"Exchange *\nInput \[\d+\]: \[[^\n]*\bphone#", capsys.readouterr().out)) == 1
