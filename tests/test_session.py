@@ -16,6 +16,7 @@ WIDE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.adaptive.advisor
     "seller_performance",
     "best_sellers",
     "sales_by_category",
+    "frequently_bought_together",
 ])
 def test_tasks_hold_little_in_any_session(spark, tiny_dir, name):
     for key, value in WIDE.items():
