@@ -7,8 +7,8 @@ sides are plain multinomials of that size and no vocabulary is kept.  Every
 document at or above the threshold stays; nothing is drawn at random.
 
 Both sides count every document they have.  Everything is built from Spark SQL
-functions; a document is read twice, and its text is shuffled only where the
-trusted ids are too many for Spark to broadcast them.
+functions; a document is read twice and its text is shuffled once, to meet the
+trusted ids.  Those grow with the corpus, so they are never broadcast.
 
 Defined cases: null and empty texts have no words, fail the word count rule and
 score 0; repeated words count each time; without trusted documents every score
@@ -42,13 +42,15 @@ def repeated_words(words: Column) -> Column:
     neighbour.  Each repeated window covers five words, less where the next begins.
     """
     last = F.size(words) - REPEAT_WINDOW
-    windows = F.array_sort(F.transform(
-        F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(REPEAT_WINDOW)]).alias("h"), i.alias("at"))))
+
+    def windows(hashes: Column) -> Column:
+        return F.sort_array(F.transform(
+            F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")),
+            lambda i: F.struct(F.xxhash64(*[F.get(hashes, i + k) for k in range(REPEAT_WINDOW)]).alias("h"), i.alias("at"))))
 
     def starts(found: Column) -> Column:
         equal = F.filter(found, lambda x, i: (x["h"] == F.get(found, i - 1)["h"]) | (x["h"] == F.get(found, i + 1)["h"]))
-        return F.array_sort(F.transform(equal, lambda x: x["at"]))
+        return F.sort_array(F.transform(equal, lambda x: x["at"]))
 
     def covered(at: Column) -> Column:
         return F.aggregate(F.transform(at, lambda x, i: F.least(F.lit(REPEAT_WINDOW),
@@ -56,7 +58,8 @@ def repeated_words(words: Column) -> Column:
                            F.lit(0), lambda total, x: total + x)
 
     # Wrapped in one-element arrays so that each list is computed once and then named.
-    return F.get(F.transform(F.transform(F.array(windows), starts), covered), 0).cast("long")
+    hashes = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.get(F.transform(F.transform(F.transform(hashes, windows), starts), covered), 0).cast("long")
 
 
 def with_rules(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -81,15 +84,20 @@ def _bin(*words: Column) -> Column:
 
 def _bins(words: Column) -> Column:
     """The bin of every word and of every pair of neighbours."""
-    pairs = F.filter(F.transform(words, lambda w, i: F.when(i > 0, _bin(F.get(words, i - 1), w))), lambda x: x.isNotNull())
+    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda w, i: _bin(F.get(words, i), w))
     return F.concat(F.transform(words, lambda w: _bin(w)), pairs)
 
 
+def mark_trusted(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text as ``__text``, with 1 in ``__trusted`` where its id is a trusted one and null elsewhere."""
+    chosen = trusted_ids.select(id_col).where(F.col(id_col).isNotNull()).distinct().withColumn("__trusted", F.lit(1))
+    # Only the ids are held in memory; a merge join would sort the texts, and spill them where they are many.
+    return docs.select(id_col, F.col(text_col).alias("__text")).join(chosen.hint("shuffle_hash"), id_col, "left")
+
+
 def learn_weights(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log-likelihood ratio of each bin: trusted against all documents, each bin counted once more."""
-    chosen = trusted_ids.select(id_col).where(F.col(id_col).isNotNull()).distinct().withColumn("__trusted", F.lit(1))
-    marked = docs.select(id_col, F.col(text_col).alias("__text")).join(chosen, id_col, "left")
-    words = marked.select("__trusted", split_words(F.col("__text")).alias("words"))
+    words = mark_trusted(docs, trusted_ids, id_col, text_col).select("__trusted", split_words(F.col("__text")).alias("words"))
     bins = words.select("__trusted", F.explode(_bins(F.col("words"))).alias("bin"))
     counts = cut_lineage(bins.groupBy("bin").agg(F.count("*").alias("raw"), F.count("__trusted").alias("trusted")))
     every = docs.sparkSession.range(BINS).select(F.col("id").cast("int").alias("bin")).join(counts, "bin", "left").select(

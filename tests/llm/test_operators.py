@@ -190,6 +190,14 @@ def test_weights_equal_plain_counts(spark):
     assert np.allclose(quality_rules.learn_weights(docs, trusted), want)
 
 
+def test_trusted_ids_are_never_broadcast(spark, capsys):
+    docs = documents(spark, ["a b", "c d", None])
+    marked = quality_rules.mark_trusted(docs, docs.where("doc_id = 1").select("doc_id"))
+    marked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r["__text"], r["__trusted"]) for r in marked.collect()} == {("a b", None), ("c d", 1), (None, None)}
+
+
 def test_rule_counts_and_verdict(spark):
     texts = [*ODD, "a b c d e f a b c d e g", "x #\nx #\n\n y"]
     rows = quality_rules.with_rules(documents(spark, texts), ["doc_id"]).collect()
