@@ -162,7 +162,8 @@ def reveal(places: DataFrame) -> DataFrame:
             F.max("vote")["kind"].alias("kind")))
         if found.isEmpty():
             return known
-        known = cut_lineage(known.union(found))
+        # Both parts are stored already; storing them together again would write ever more small files.
+        known = known.union(found)
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ import corpus_pipeline
 from kirana.llm import (components, decontamination, licences, personal_data, quality_classifier, quality_rules, queries,
                         repeats, sharding, simhash, token_store)
 from kirana.llm.bpe import PrefixBpe
-from kirana.session import scratch_path
+from kirana.session import cut_lineage, scratch_path
 
 SCHEMA = "doc_id long, text string, shard string, n_words string"
 
@@ -217,6 +217,23 @@ def test_unlabelled_junk_scores_below_trusted_text(spark):
     assert min(scores[i] for i in range(100, 200)) > max(scores[i] for i in range(200, 260))
 
 
+def test_rounds_store_only_what_they_add(spark, monkeypatch):
+    # Invented values: those of kind "phone" make one pattern good, and its other value the next.
+    known = [(f"v{i}", ["call"], "phone") for i in range(4)]
+    chain = [("w", ["call", "ring"], None), *[(f"v{i}", ["ring"], None) for i in range(3)], ("x", ["ring"], None)]
+    places = spark.createDataFrame(known + chain, "value string, patterns array<string>, kind string")
+    stored = []
+
+    def store(rows):
+        stored.append(cut_lineage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(personal_data, "cut_lineage", store)
+    values = [r.value for r in personal_data.reveal(places).collect()]
+    assert sorted(values) == ["v0", "v1", "v2", "v3", "w", "x"]
+    assert sum(s.where("value = 'v0'").count() for s in stored if "pattern" not in s.columns) == 1
+
+
 def test_labels_reveal_identifiers_without_known_form(spark):
     # Invented contact details.
     known = [f"Contact: user{i}@mail.example.com ok" for i in range(5)]
