@@ -23,7 +23,7 @@ from kirana.plans import (baskets, batches, changes, checkout, constraints, cust
 from kirana.plans.results import JobResult
 from kirana.session import scratch_path, size_tasks
 from kirana.sources import loader
-from kirana.sources.tables import ShopTables
+from kirana.sources.tables import ShopTables, table_bytes
 from kirana.streaming import feeds
 
 Report = Callable[[ShopTables], DataFrame]
@@ -31,7 +31,7 @@ Job = Callable[[ShopTables], JobResult]
 
 
 def _tables(spark: SparkSession, root: str) -> ShopTables:
-    size_tasks(spark)
+    size_tasks(spark, table_bytes(spark, root))
     return ShopTables.read(spark, root)
 
 

@@ -29,11 +29,19 @@ TASK_SIZES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
+#: Stored bytes of the tables for each partition that a shuffle begins with; Spark joins small partitions afterwards.
+PARTITION_BYTES = 4 * 2**20
 
-def size_tasks(spark: SparkSession) -> None:
-    """Let the session cut its work into tasks that hold little at a time, however large the tables are."""
+
+def size_tasks(spark: SparkSession, table_bytes: int = 0) -> None:
+    """Let the session cut its work into tasks that hold little at a time, however large the tables are.
+
+    A fixed number of shuffle partitions would grow with the tables, so larger ones begin with more.
+    """
     for key, value in TASK_SIZES.items():
         spark.conf.set(key, value)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), table_bytes // PARTITION_BYTES)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
 
 
 def build_session(

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return files.exists(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of a file, or of all that a folder holds; 0 if it doesn't exist."""
+    path, files = _path(spark, folder)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
+
 def folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders in ``folder``, sorted; none if it doesn't exist."""
     path, files = _path(spark, folder)

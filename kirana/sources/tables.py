@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.sources.schemas import IMPORT_SCHEMAS, SHOP_SCHEMAS
+from kirana.sources.storage import stored_bytes
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, root: str) -> int:
+    """Stored size of all shop tables in ``root``."""
+    return sum(stored_bytes(spark, f"{root.rstrip('/')}/{name}.parquet") for name in SHOP_SCHEMAS | IMPORT_SCHEMAS)
+
+
 class ShopTables:
     """The shop tables of one snapshot, read lazily and cached per name."""
 
