@@ -25,7 +25,7 @@ def test_tasks_hold_little_in_any_session(spark, tiny_dir, name):
     assert [int(spark.conf.get(key).rstrip("m")) <= 16 for key in WIDE] == [True, True]
 
 
-@pytest.mark.parametrize("name", ["frequently_bought_together", "best_sellers"])
+@pytest.mark.parametrize("name", ["frequently_bought_together", "best_sellers", "sales_by_category"])
 def test_shuffles_of_larger_tables_begin_with_more_partitions(spark, tiny_dir, monkeypatch, name):
     def partitions():
         getattr(entrypoints, f"run_{name}")(spark, tiny_dir)
