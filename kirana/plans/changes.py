@@ -51,6 +51,12 @@ def orders_by_id(t: ShopTables) -> DataFrame:
     return t.shop_order.groupBy("order_id").agg(F.min(F.struct(*cols)).alias("__o")).select("order_id", "__o.*")
 
 
+def order_owners(t: ShopTables) -> DataFrame:
+    """The user of each order id, as in ``orders_by_id``, without shuffling whole orders."""
+    filled = F.count("user_id") == F.count(F.lit(1))
+    return t.shop_order.groupBy("order_id").agg(F.when(filled, F.min("user_id")).alias("user_id"))
+
+
 def notifications(df: DataFrame, event_type: str, message: Column, at: Column,
                   seq: Column | None = None) -> DataFrame:
     """Notification rows (user, order, seq, type, message, time, unread) for ``df``."""
@@ -337,9 +343,12 @@ def apply_payments(t: ShopTables) -> JobResult:
     Every such move emits 'Payment received for order #<id>', even when the
     order is not pending any more.
     """
-    changes = cut_lineage(_payment_changes(t))
-    orders = orders_by_id(t).select("order_id", "user_id", F.col("order_status").alias("__stored"))
-    fired = changes.filter("fires").join(orders, "order_id", "left")
+    # Rows are compared column by column, so the last one, updated_at, can't change which user and status come first.
+    orders = orders_by_id(t.replace(shop_order=t.shop_order.drop("updated_at"))).select(
+        "order_id", "user_id", F.col("order_status").alias("__stored"))
+    # All outputs need the orders, so they are looked up once.
+    changes = cut_lineage(_payment_changes(t).join(orders, "order_id", "left"))
+    fired = changes.filter("fires")
     after = F.when(F.col("__stored") == F.lit("pending"), F.lit("confirmed")).otherwise(F.col("__stored"))
     report = fired.select("seq", "order_id", "user_id", payment_message().alias("message"),
                           after.alias("order_status_after"), "ts")
@@ -422,8 +431,9 @@ FROM chosen c, snap
 def dispatch_shipments(t: ShopTables, as_of: dt.datetime | Column | None = None) -> JobResult:
     """Move every pending shipment of an existing order to 'in_transit', with a notification."""
     stamp = _stamp(as_of, snapshot_time((t.shipment, "created_at"), (t.shop_order, "order_date")))
-    owners = orders_by_id(t).select("order_id", "user_id")
-    pending = t.shipment.filter(F.col("shipment_status") == F.lit("pending")).join(owners, "order_id")
+    owners = order_owners(t)
+    pending = cut_lineage(t.shipment.filter(F.col("shipment_status") == F.lit("pending")).select(
+        "shipment_id", "order_id", "tracking_number").join(owners, "order_id"))
     message = dispatched_message("order_id", "tracking_number")
     report = pending.select("shipment_id", "order_id", "user_id", F.lit("shipment_dispatched").alias("event_type"),
                             message.alias("message"), stamp.alias("notified_at"))
@@ -482,9 +492,8 @@ def apply_deliveries(t: ShopTables) -> JobResult:
     else the change time.  Unknown statuses are refused.
     """
     changes, rejected = _shipment_changes(t)
-    changes = cut_lineage(changes)
-    owners = orders_by_id(t).select("order_id", "user_id")
-    fired = changes.filter("fires").join(owners, "order_id", "left")
+    changes = cut_lineage(changes.join(order_owners(t), "order_id", "left"))
+    fired = changes.filter("fires")
     report = fired.select("seq", "order_id", "user_id", F.col("row_delivery_after").alias("delivery_date"),
                           delivered_message().alias("message"))
     final = changes.groupBy("order_id").agg(
@@ -697,8 +706,8 @@ def add_reviews(t: ShopTables) -> JobResult:
     judged = t.review.join(products, "product_id", "left").join(users, "user_id", "left").withColumn("__r0", r0)
     firsts = judged.filter(F.col("__r0").isNull()).groupBy("product_id", "user_id").agg(
         F.min("review_id").alias("__first"))
-    judged = judged.join(firsts, ["product_id", "user_id"], "left").withColumn(
-        "reason", F.coalesce(F.col("__r0"), F.when(F.col("review_id") != F.col("__first"), F.lit("duplicate"))))
+    judged = cut_lineage(judged.join(firsts, ["product_id", "user_id"], "left").withColumn(
+        "reason", F.coalesce(F.col("__r0"), F.when(F.col("review_id") != F.col("__first"), F.lit("duplicate")))))
     report = judged.select("review_id", F.col("reason").isNull().alias("accepted"), "reason")
     return JobResult(report, {
         "review": judged.filter(F.col("reason").isNull()).select(*t.review.columns),

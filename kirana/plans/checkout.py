@@ -40,8 +40,8 @@ INSUFFICIENT_STOCK = "insufficient_stock"
 INVALID_ORDER = "invalid_order"
 INVALID_PAYMENT_METHOD = "invalid_payment_method"
 
-def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(user's cart, per-cart product needs, per-cart line stats).
+def _cart_lines(t: ShopTables, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(user's cart, per-cart product needs, per-cart line stats) of the users who check out.
 
     A user's cart is their cart with the smallest id; lines whose product
     does not exist are ignored.  ``need`` is the largest running quantity of
@@ -49,7 +49,8 @@ def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     the stock left after earlier lines does not cover it); ``total`` is the
     quantity consumed on acceptance.
     """
-    user_cart = t.cart.groupBy("user_id").agg(F.min("cart_id").alias("cart_id"))
+    user_cart = t.cart.groupBy("user_id").agg(F.min("cart_id").alias("cart_id")).join(
+        requests.select("user_id"), "user_id", "left_semi")
     products = t.product.groupBy("product_id").agg(
         F.min("stock_quantity").alias("stock"), F.min("price").alias("price"))
     lines = (
@@ -74,7 +75,7 @@ def _cart_lines(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def place_orders(t: ShopTables) -> JobResult:
     """Decide every checkout request and build the orders of the accepted ones."""
     requests = feed_events(t.change_feed, "checkout", "user_id", "payment_method", "courier_name")
-    user_cart, needs, stats = _cart_lines(t)
+    user_cart, needs, stats = _cart_lines(t, requests)
     req = requests.join(user_cart, "user_id", "left").join(stats, "cart_id", "left")
     method_ok = F.col("payment_method").isin(*PAYMENT_METHODS)
     viable = F.col("cart_id").isNotNull() & F.col("n_lines").isNotNull() & ~F.col("invalid_line") & method_ok

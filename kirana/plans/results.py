@@ -23,9 +23,9 @@ WRITES = 4
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write every table to its own folder in ``folder``."""
+    """Write every table to its own folder in ``folder``, packed like the tables that jobs read."""
     with ThreadPoolExecutor(WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(df.sparkSession)(df.write.parquet), f"{folder}/{name}")
+        writes = [pool.submit(inheritable_thread_target(df.sparkSession)(df.write.option("compression", "zstd").parquet), f"{folder}/{name}")
                   for name, df in tables.items()]
         for write in writes:
             write.result()

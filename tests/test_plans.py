@@ -6,7 +6,7 @@ import pytest
 
 from kirana.functions import metrics
 from kirana.operators import quality
-from kirana.plans import operational, reports, views
+from kirana.plans import changes, operational, reports, views
 from kirana.sources.tables import ShopTables
 
 
@@ -31,3 +31,11 @@ def test_no_all_pairs_joins(spark, sf_dir, capsys, fn):
     plan = _plan(fn(ShopTables.read(spark, sf_dir)), capsys)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [changes.apply_payments, changes.dispatch_shipments, changes.apply_deliveries], ids=lambda f: f.__name__)
+def test_orders_are_looked_up_once_for_all_outputs(spark, tiny_dir, capsys, job):
+    result = job(ShopTables.read(spark, tiny_dir))
+    for output in ("report", "notification"):
+        assert "order_status:string" not in _plan(result[output], capsys)
+        assert "Aggregate" not in _plan(result[output].select("order_id", "user_id"), capsys)
